@@ -5,7 +5,7 @@ own id; each round a node takes the smallest label among itself and its neighbou
 then jumps to its label's label. Labels only decrease and always name a node of the
 same component, so at the fixed point every node carries its component's smallest id.
 Pointer jumping collapses long chains in a logarithmic number of rounds. Each round is
-checkpointed; the loop ends when a round changes no label.
+checkpointed to the shared checkpoint folder; the loop ends when a round changes no label.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capstan.session import checkpoint_dir
+from capstan.session import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, id_col: str = "id",
@@ -24,12 +24,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, id_col: str = "id",
     ``component`` is the smallest id of the node's connected group. Edges whose ends
     are not both nodes should be removed by the caller.
     """
-    checkpoint_dir(nodes.sparkSession)
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .filter(F.col("a") != F.col("b")).distinct().checkpoint())
+            .filter(F.col("a") != F.col("b")).distinct())
+    both = materialize(both, "edges")
     labels = nodes.select(F.col(id_col).alias("v")).distinct().withColumn("label", F.col("v"))
-    labels = labels.checkpoint()
+    labels = materialize(labels, "labels")
     for _ in range(max_rounds):
         offers = (both.join(labels.withColumnRenamed("v", "a"), "a")
                   .groupBy(F.col("b").alias("v")).agg(F.min("label").alias("offer")))
@@ -41,7 +41,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, id_col: str = "id",
                   .select("v", F.least(F.col("l1"), F.coalesce("l2", "l1")).alias("new"),
                           "label"))
         nxt = jumped.select("v", F.col("new").alias("label"),
-                            (F.col("new") != F.col("label")).alias("changed")).checkpoint()
+                            (F.col("new") != F.col("label")).alias("changed"))
+        nxt = materialize(nxt, "labels")
         labels = nxt.select("v", "label")
         if nxt.filter("changed").isEmpty():
             break

@@ -1,10 +1,10 @@
 """Parent-child hierarchies: walking a forest from its roots and flattening the paths.
 
-The walk is a frontier loop: level ``d + 1`` is one join of the edge table with the
-nodes found at level ``d``. Each level is checkpointed to the shared checkpoint folder,
-so lineage stays one level deep and a lost executor recomputes at most one level.
-Work per level is proportional to the frontier and a join on the parent key, which
-adaptive execution splits when one parent has a large share of the children.
+The walk uses path doubling, so a forest of depth ``d`` needs about ``log2(d) + 1``
+rounds, each one join keyed by ancestor id. Each round is checkpointed to the
+shared checkpoint folder, so lineage stays one round deep and a lost executor recomputes at
+most one round. When one ancestor has a large share of the descendants, adaptive
+execution splits that skewed join partition.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capstan.session import checkpoint_dir
+from capstan.session import materialize
 
 ROOT = "root"
 DEPTH = "depth"
@@ -45,9 +45,8 @@ def walk_forest(nodes: DataFrame, id_col: str, parent_col: str,
     segment. A forest of depth ``d`` takes about ``log2(d) + 1`` rounds. Rows whose
     segment repeats an id are on a cycle and are dropped; rows whose ancestor is not a
     node drop out of the join. Every round is checkpointed to the shared checkpoint
-    folder, so lineage stays one round deep.
+    folder (:func:`capstan.session.materialize`), so lineage stays one round deep.
     """
-    checkpoint_dir(nodes.sparkSession)
     label = F.col(label_col) if label_col else F.col(id_col).cast("string")
     start = F.coalesce(roots if roots is not None else F.col(parent_col).isNull(),
                        F.lit(False))
@@ -63,7 +62,7 @@ def walk_forest(nodes: DataFrame, id_col: str, parent_col: str,
                      F.concat(F.lit(sep), F.col("__label")).alias(PATH),
                      F.array(F.col(id_col)).alias(LINEAGE)))
     while True:
-        state = state.checkpoint()
+        state = materialize(state, "walk")
         summary = state.agg(
             F.count(F.when(~F.col("__done"), 1)).alias("pending"),
             F.max(F.when(F.col("__done"), F.col(DEPTH))).alias("deepest")).first()

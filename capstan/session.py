@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for every job in the library: adaptive execution re-plans joins
 # from measured sizes (a side is broadcast only when its runtime size is under the
@@ -55,3 +55,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the checkpoint folder for job-owned intermediate data."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Run ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The rows land in the shared checkpoint folder (``spark.checkpoint.dir``), which
+    survives the loss of an executor, and the returned DataFrame reads them back.
+    Iterative jobs call this once per round so that plans stay one round deep.
+    ``label`` names the stage in error messages only.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
