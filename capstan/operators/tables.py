@@ -25,7 +25,21 @@ def quote(name: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
+    """Create ``database`` if it is missing.
+
+    With Spark's in-memory catalog the catalog lives only as long as the application,
+    so the database gets a location of its own under the warehouse folder, named by
+    application id; a later application never collides with folders left by an
+    earlier one. A persistent catalog keeps its default locations.
+    """
+    if spark.catalog.databaseExists(database):
+        return
+    location = ""
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        app = spark.sparkContext.applicationId
+        location = f" LOCATION '{warehouse}/{app}/{database}.db'"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}{location}")
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:

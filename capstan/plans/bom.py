@@ -9,7 +9,7 @@ Aggregated views on top report installed value, price coverage and attribute cou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capstan.functions.expressions import (
@@ -63,18 +63,22 @@ def latest_bom_items(stpo: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def live_bom_status_rows(stas: DataFrame) -> DataFrame:
+    """Status records of equipment BOM items in product layout, counter read as a number."""
+    return (stas.filter(F.col("stlty") == ITEM_CATEGORY)
+            .select(F.col("stlty").alias("bom_category"), F.col("stlnr").alias("bill_of_material"),
+                    F.col("stlal").alias("alternative_bom"),
+                    F.col("stlkn").alias("bom_item_node_number"),
+                    as_whole_number("stasz").alias("internal_counter_stas"),
+                    F.col("lkenz").alias("stas_deletion_indicator"),
+                    F.concat("stlkn", "stlnr", "stlty").alias("stat_key")))
+
+
 def live_bom_status(stas: DataFrame) -> DataFrame:
     """Latest numeric status per item alternative, only when not flagged for deletion."""
-    status = (stas.filter(F.col("stlty") == ITEM_CATEGORY)
-              .withColumn("__counter", as_whole_number("stasz")))
-    live = live_records(status, ["stlty", "stlnr", "stlal", "stlkn"], "__counter", "lkenz")
-    return live.select(
-        F.col("stlty").alias("bom_category"), F.col("stlnr").alias("bill_of_material"),
-        F.col("stlal").alias("alternative_bom"), F.col("stlkn").alias("bom_item_node_number"),
-        F.col("__counter").alias("internal_counter_stas"),
-        F.col("lkenz").alias("stas_deletion_indicator"),
-        F.concat("stlkn", "stlnr", "stlty").alias("stat_key"),
-    ).distinct()
+    keys = ["bom_category", "bill_of_material", "alternative_bom", "bom_item_node_number"]
+    return live_records(live_bom_status_rows(stas), keys, "internal_counter_stas",
+                        "stas_deletion_indicator").distinct()
 
 
 def current_prices(a909: DataFrame, konp: DataFrame, sales_org: str | None = SALES_ORG
@@ -271,7 +275,6 @@ def top_materials(latest: DataFrame, n: int = 20) -> DataFrame:
     counts = (latest.select("material", *ITEM_KEY).distinct()
               .groupBy("material").agg(F.count(F.lit(1)).alias("n_items")))
     top = counts.orderBy(F.col("n_items").desc(), F.col("material").asc()).limit(n)
-    from pyspark.sql import Window
     order = Window.orderBy(F.col("n_items").desc(), F.col("material").asc())
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "material",
                       "n_items")

@@ -52,9 +52,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path under the checkpoint folder for job-owned intermediate data."""
-    return os.path.join(checkpoint_dir(spark), name)
+def checkpoint_root(spark: SparkSession) -> str:
+    """The configured shared checkpoint folder itself (SparkContext adds a random
+    subfolder to it); streaming queries keep their progress under it."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    return os.path.dirname(checkpoint_dir(spark).rstrip("/"))
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
