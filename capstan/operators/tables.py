@@ -59,6 +59,7 @@ def _swap_in(spark: SparkSession, staging: str, target: str) -> None:
             spark.sql(f"ALTER TABLE {quote(previous)} RENAME TO {quote(target)}")
         raise
     spark.sql(f"DROP TABLE IF EXISTS {quote(previous)}")
+    spark.catalog.refreshTable(target)
 
 
 def replace_table(df: DataFrame, target: str,

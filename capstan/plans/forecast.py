@@ -312,3 +312,46 @@ def pooled_lmic_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return pooled_lmic_trend(_history(spark, source_dir))
 
 
+
+
+# ---------------------------------------------------------------- order volume forecast
+
+def nation_order_forecast(orders: DataFrame, customer: DataFrame, first: int = 1995,
+                          last: int = 2000, horizon: int = FORECAST_YEARS,
+                          limit_share: float = 1.5) -> DataFrame:
+    """Orders per nation and year, a linear forecast for the following ``horizon`` years,
+    capped from the first forecast year at ``limit_share`` times the nation's customers.
+
+    Orders are counted per (customer, year) before joining customers, so the join
+    carries one row per customer and year and a customer with a large share of the
+    orders is collapsed map-side. The date range is a plain comparison on the order
+    date, which Parquet filter pushdown applies at the scan.
+    """
+    date = F.col("o_orderdate")
+    per_customer = (orders
+                    .filter((date >= F.lit(f"{first}-01-01").cast("timestamp_ntz"))
+                            & (date < F.lit(f"{last + 1}-01-01").cast("timestamp_ntz")))
+                    .groupBy("o_custkey", F.year(date).alias("year"))
+                    .agg(F.count(F.lit(1)).alias("n")))
+    nations = customer.select(F.col("c_custkey").alias("o_custkey"),
+                              F.col("c_nationkey").cast("bigint").alias("c_nationkey"))
+    series = (per_customer.join(nations, "o_custkey")
+              .groupBy("c_nationkey", "year")
+              .agg(F.sum("n").cast("double").alias("order_count")))
+    limits = (nations.groupBy("c_nationkey")
+              .agg(round_half_away(F.lit(limit_share) * F.count(F.lit(1))).cast("double")
+                   .alias("cap_limit")))
+    projected = project_lines(fit_lines(series, ["c_nationkey"], "year", "order_count"),
+                              last + 1, horizon, value="order_count")
+    rows = (series.withColumn("is_forecast", F.lit(False))
+            .unionByName(projected.select("c_nationkey", "year", "order_count",
+                                          F.lit(True).alias("is_forecast")))
+            .join(limits, "c_nationkey"))
+    capped = cap_series(rows, ["c_nationkey"], "year", "order_count", "cap_limit", last + 1)
+    return capped.select("c_nationkey", F.col("year").cast("int").alias("year"),
+                         "order_count", "cap_limit", "is_forecast")
+
+
+def nation_order_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return nation_order_forecast(read_table(spark, source_dir, "orders"),
+                                 read_table(spark, source_dir, "customer"))

@@ -48,6 +48,11 @@ def _arrow_type_name(t) -> str:
     return str(t)
 
 
+def canonical_path(path: str) -> str:
+    """One spelling per file: ``file:///x`` and ``file:/x`` both become ``file:/x``."""
+    return "file:/" + path[len("file:///"):] if path.startswith("file:///") else path
+
+
 def _open_uri(uri: str):
     from pyarrow import fs
     if uri.startswith("file:") and not uri.startswith("file://"):
@@ -116,11 +121,13 @@ def ingest_landing(spark: SparkSession, source_dir: str, database: str = DATABAS
         paths = accepted.get(name, [])
         loaded: set[str] = set()
         if table_exists(spark, target):
-            loaded = {r[0] for r in spark.table(target).select(SOURCE_FILE).distinct().collect()}
-        new = [p for p in paths if p not in loaded]
+            loaded = {canonical_path(r[0]) for r in
+                      spark.table(target).select(SOURCE_FILE).distinct().collect()}
+        new = [p for p in paths if canonical_path(p) not in loaded]
         if new or not table_exists(spark, target):
             rows = (spark.read.schema(DECLARED_SCHEMAS[name]).parquet(*new)
-                    .withColumn(SOURCE_FILE, F.input_file_name())) if new else (
+                    .withColumn(SOURCE_FILE, F.regexp_replace(F.input_file_name(),
+                                                              "^file:///", "file:/"))) if new else (
                 spark.createDataFrame([], DECLARED_SCHEMAS[name].add(SOURCE_FILE, T.StringType())))
             rows.write.mode("append").format("parquet").saveAsTable(target)
         summary.append(name)

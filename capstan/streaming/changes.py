@@ -68,11 +68,20 @@ def _merge_into(target: str, merge):
     """foreachBatch handler: state' = merge(state or None, batch), stored with a staged swap."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = spark.table(target) if table_exists(spark, target) else None
+        current = None
+        if table_exists(spark, target):
+            spark.catalog.refreshTable(target)
+            current = spark.table(target)
         replace_table(merge(current, batch), target)
     return handle
 
 
+def _fresh(spark: SparkSession, table: str) -> DataFrame:
+    """Read a table the stream's own session has just rewritten."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def _run(stream: DataFrame, name: str, target: str, handler, output_mode: str = "append"):
     spark = stream.sparkSession
     query = (stream.writeStream.outputMode(output_mode)
@@ -121,7 +130,7 @@ def stream_latest_bom_items(spark: SparkSession, folder: str, database: str = DA
     target = f"{database}.latest_bom_items"
     _run(read_changes(spark, folder, "stpo", max_files_per_trigger), "latest_bom_items",
          target, _merge_into(target, latest_items_merge))
-    return spark.table(target)
+    return _fresh(spark, target)
 
 
 def stream_live_bom_status(spark: SparkSession, folder: str, database: str = DATABASE,
@@ -133,12 +142,13 @@ def stream_live_bom_status(spark: SparkSession, folder: str, database: str = DAT
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _merge_into(state, status_merge)(batch, batch_id)
-        live = spark.table(state).filter(F.trim("stas_deletion_indicator") == "")
+        session = batch.sparkSession
+        live = session.table(state).filter(F.trim("stas_deletion_indicator") == "")
         replace_table(live, target)
 
     _run(read_changes(spark, folder, "stas", max_files_per_trigger), "live_bom_status",
          target, handle)
-    return spark.table(target)
+    return _fresh(spark, target)
 
 
 def stream_equipment_current(spark: SparkSession, folder: str, database: str = DATABASE,
@@ -147,7 +157,7 @@ def stream_equipment_current(spark: SparkSession, folder: str, database: str = D
     target = f"{database}.equipment_current"
     _run(read_changes(spark, folder, "equz", max_files_per_trigger), "equipment_current",
          target, _merge_into(target, equipment_merge))
-    return spark.table(target)
+    return _fresh(spark, target)
 
 
 def change_volume_by_day(spark: SparkSession, folder: str, database: str = DATABASE,
@@ -177,7 +187,7 @@ def change_volume_by_day(spark: SparkSession, folder: str, database: str = DATAB
         return current.join(batch, cond, "left_anti").unionByName(batch)
 
     _run(counts, "change_volume_by_day", target, _merge_into(target, merge), "update")
-    return (spark.table(target).groupBy("source", "day")
+    return (_fresh(spark, target).groupBy("source", "day")
             .agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_items")))
 
