@@ -51,13 +51,14 @@ def read_changes(spark: SparkSession, folder: str, table: str,
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
-def stream_checkpoint(spark: SparkSession, name: str, target: str) -> str:
-    """Progress folder of one stream.
+def stream_checkpoint(spark: SparkSession, name: str, source: str, target: str) -> str:
+    """Progress folder of one stream from ``source`` into ``target``.
 
     With the in-memory catalog the target table lives only as long as the application,
-    so progress is kept per application; a persistent catalog keeps it per target.
+    so progress is kept per application; a persistent catalog keeps it per source and
+    target.
     """
-    scope = target
+    scope = f"{os.path.abspath(source)}->{target}"
     if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
         scope = f"{target}@{spark.sparkContext.applicationId}"
     digest = hashlib.sha1(scope.encode()).hexdigest()[:16]
@@ -82,10 +83,11 @@ def _fresh(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def _run(stream: DataFrame, name: str, target: str, handler, output_mode: str = "append"):
+def _run(stream: DataFrame, name: str, source: str, target: str, handler,
+         output_mode: str = "append"):
     spark = stream.sparkSession
     query = (stream.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", stream_checkpoint(spark, name, target))
+             .option("checkpointLocation", stream_checkpoint(spark, name, source, target))
              .foreachBatch(handler).trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
@@ -129,7 +131,7 @@ def stream_latest_bom_items(spark: SparkSession, folder: str, database: str = DA
     ensure_database(spark, database)
     target = f"{database}.latest_bom_items"
     _run(read_changes(spark, folder, "stpo", max_files_per_trigger), "latest_bom_items",
-         target, _merge_into(target, latest_items_merge))
+         folder, target, _merge_into(target, latest_items_merge))
     return _fresh(spark, target)
 
 
@@ -147,7 +149,7 @@ def stream_live_bom_status(spark: SparkSession, folder: str, database: str = DAT
         replace_table(live, target)
 
     _run(read_changes(spark, folder, "stas", max_files_per_trigger), "live_bom_status",
-         target, handle)
+         folder, target, handle)
     return _fresh(spark, target)
 
 
@@ -156,7 +158,7 @@ def stream_equipment_current(spark: SparkSession, folder: str, database: str = D
     ensure_database(spark, database)
     target = f"{database}.equipment_current"
     _run(read_changes(spark, folder, "equz", max_files_per_trigger), "equipment_current",
-         target, _merge_into(target, equipment_merge))
+         folder, target, _merge_into(target, equipment_merge))
     return _fresh(spark, target)
 
 
@@ -186,23 +188,30 @@ def change_volume_by_day(spark: SparkSession, folder: str, database: str = DATAB
         cond = [current[k].eqNullSafe(batch[k]) for k in keys]
         return current.join(batch, cond, "left_anti").unionByName(batch)
 
-    _run(counts, "change_volume_by_day", target, _merge_into(target, merge), "update")
+    _run(counts, "change_volume_by_day", folder, target, _merge_into(target, merge), "update")
     return (_fresh(spark, target).groupBy("source", "day")
             .agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_items")))
 
 
+def feed_database(source_dir: str) -> str:
+    """Database of the products maintained from one source feed; each feed keeps its own
+    state tables, so feeds never merge into each other's state."""
+    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    return f"{DATABASE}_{digest}"
+
+
 def stream_latest_bom_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_latest_bom_items(spark, source_dir)
+    return stream_latest_bom_items(spark, source_dir, feed_database(source_dir))
 
 
 def stream_live_bom_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_live_bom_status(spark, source_dir)
+    return stream_live_bom_status(spark, source_dir, feed_database(source_dir))
 
 
 def stream_equipment_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_equipment_current(spark, source_dir)
+    return stream_equipment_current(spark, source_dir, feed_database(source_dir))
 
 
 def change_volume_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return change_volume_by_day(spark, source_dir)
+    return change_volume_by_day(spark, source_dir, feed_database(source_dir))
