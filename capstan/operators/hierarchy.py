@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from capstan.session import materialize
@@ -62,10 +62,13 @@ def walk_forest(nodes: DataFrame, id_col: str, parent_col: str,
                      F.concat(F.lit(sep), F.col("__label")).alias(PATH),
                      F.array(F.col(id_col)).alias(LINEAGE)))
     while True:
-        state = materialize(state, "walk")
-        summary = state.agg(
-            F.count(F.when(~F.col("__done"), 1)).alias("pending"),
-            F.max(F.when(F.col("__done"), F.col(DEPTH))).alias("deepest")).first()
+        # The round's counters are collected while the checkpoint runs, not by a
+        # second pass over the data.
+        progress = Observation()
+        state = materialize(state.observe(
+            progress, F.count(F.when(~F.col("__done"), 1)).alias("pending"),
+            F.max(F.when(F.col("__done"), F.col(DEPTH))).alias("deepest")), "walk")
+        summary = progress.get
         if summary["deepest"] is not None and summary["deepest"] > max_depth:
             raise HierarchyTooDeep(f"hierarchy walk exceeds {max_depth} levels")
         if summary["pending"] == 0:

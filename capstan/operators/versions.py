@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capstan.functions.expressions import is_blank
@@ -18,14 +18,17 @@ def current_records(df: DataFrame, valid_to: str, open_end: str = "99991231") ->
 def latest_rows(df: DataFrame, keys: Sequence[str], counter: Column | str) -> DataFrame:
     """Keep every row tied at the greatest ``counter`` of its key; NULL counters never win.
 
-    Planned as a rank filter, which Spark turns into a group limit applied before
-    the shuffle as well as after it, so only each partition's leading rows per key
-    cross the network, however many versions a key has.
+    The greatest counter per key is a partially aggregated ``max`` (one small row per
+    key and partition crosses the network), and rows are kept with a semi join on
+    (key, counter). Nothing gathers a key's rows in one task: when one key holds a
+    large share of the rows, or many tied copies, adaptive execution splits that
+    partition of the semi join, and copies collapse map-side in the caller's
+    de-duplication.
     """
     c = F.col(counter) if isinstance(counter, str) else counter
-    ranked = (df.filter(c.isNotNull())
-              .withColumn("__rank", F.rank().over(Window.partitionBy(*keys).orderBy(c.desc()))))
-    return ranked.filter(F.col("__rank") == 1).drop("__rank")
+    rows = df.withColumn("__counter", c).filter(F.col("__counter").isNotNull())
+    tops = rows.groupBy(*keys).agg(F.max("__counter").alias("__counter"))
+    return rows.join(tops, [*keys, "__counter"], "left_semi").drop("__counter")
 
 
 def live_records(df: DataFrame, keys: Sequence[str], counter: Column | str,
