@@ -265,6 +265,31 @@ def subtree_material_quantities(items: DataFrame, structure: DataFrame) -> DataF
                  F.countDistinct("equnr").alias("n_equipment")))
 
 
+def tree_bom_coverage(structure: DataFrame, links: DataFrame, items: DataFrame) -> DataFrame:
+    """Per qualifying tree: equipment, equipment with a maintenance BOM, live BOM items
+    and how many of those items have a current sales price.
+
+    Items are reduced to one flag per (equipment, BOM, item) before the join to the
+    tree, so the join carries one row per item rather than per enrichment row.
+    """
+    trees = structure.select(F.col("equip_limiter").alias("equnr"), "level1").distinct()
+    linked = links.select("equnr").distinct().withColumn("__linked", F.lit(1))
+    per_item = (items.groupBy("equnr", "bill_of_material", "bom_item_node_number")
+                .agg(F.max(F.col("amount_price").isNotNull().cast("int")).alias("__priced")))
+    equipment = (trees.join(linked, "equnr", "left")
+                 .groupBy("level1")
+                 .agg(F.count(F.lit(1)).alias("n_equipment"),
+                      F.count("__linked").alias("n_with_bom")))
+    item_counts = (per_item.join(trees, "equnr")
+                   .groupBy("level1")
+                   .agg(F.count(F.lit(1)).alias("n_items"),
+                        F.sum("__priced").cast("bigint").alias("n_priced")))
+    return (equipment.join(item_counts, "level1", "left")
+            .select("level1", "n_equipment", "n_with_bom",
+                    F.coalesce("n_items", F.lit(0)).alias("n_items"),
+                    F.coalesce("n_priced", F.lit(0)).cast("bigint").alias("n_priced")))
+
+
 def top_materials(latest: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` materials used by the most latest stock items.
 
@@ -457,6 +482,15 @@ def subtree_material_quantities_job(spark: SparkSession, source_dir: str) -> Dat
     return subtree_material_quantities(sp.items(), sp.structure())
 
 
+def tree_bom_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    sp = SpareParts(spark, source_dir)
+    structure = sp.structure()
+    links = bom_links(sp.eqst, structure)
+    items = bom_items(links, sp.latest(), live_bom_status(sp.stas), sp.a909, sp.konp,
+                      sp.inob, sp.ausp, sp.mbew)
+    return tree_bom_coverage(structure, links, items)
+
+
 def top_materials_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_materials(latest_bom_items(read_table(spark, source_dir, "stpo")))
 

@@ -222,6 +222,21 @@ def forecast_wide(capped: DataFrame, start: int = FORECAST_START,
                    for y in years]))
 
 
+def need_reached_year(capped: DataFrame, start: int = FORECAST_START,
+                      n: int = FORECAST_YEARS) -> DataFrame:
+    """Per attribute tuple: the first forecast year in which the capped forecast reaches
+    the centres needed (NULL when it never does within the horizon) and the capped
+    value in the last forecast year. One partially aggregated ``groupBy``."""
+    year = F.col("year").cast("int")
+    fc = capped.filter(year.between(start, start + n - 1))
+    reached = F.col("hospitals") >= F.col("number_of_stroke_centers_needed")
+    return (fc.groupBy(*TUPLE_COLS)
+            .agg(F.max("number_of_stroke_centers_needed").alias("need"),
+                 F.min(F.when(reached, year)).alias("first_year_reached"),
+                 F.max(F.when(year == start + n - 1, F.col("hospitals")))
+                 .alias("final_hospitals")))
+
+
 # ---------------------------------------------------------------- stored forecast
 
 def forecast_table_name(database: str = DATABASE) -> str:
@@ -288,6 +303,11 @@ def forecast_wide_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                       FORECAST_START))
 
 
+def need_reached_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return need_reached_year(cap_forecast(forecast_rows(_history(spark, source_dir)),
+                                          FORECAST_START))
+
+
 def need_gap_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return need_gap(_history(spark, source_dir))
 
