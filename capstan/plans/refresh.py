@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from capstan.operators.tables import ensure_database, quote, refresh_keys, replace_table
 from capstan.plans import bom as B
 from capstan.plans import equipment as EQ
-from capstan.sources.tables import read_table
 
 DATABASE = "spare_parts"
 # Class types that mark spare-part classification (written with and without padding).
@@ -143,7 +142,3 @@ def bom_items_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
     items = B.bom_items_job(spark, source_dir).select(*EXPORT_COLUMNS)
     return export_partitioned(items, export_root(spark, "bom_items"),
                               f"{DATABASE}.bom_items_export", "plant")
-
-
-def landing(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {n: read_table(spark, source_dir, n) for n in names}
