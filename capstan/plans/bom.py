@@ -409,7 +409,7 @@ class SpareParts:
 
 
 def bom_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SpareParts(spark, source_dir).items()
+    return EQ.publish_view(SpareParts(spark, source_dir).items(), "bom_items")
 
 
 def bom_links_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -195,8 +195,14 @@ def _walk(spark: SparkSession, source_dir: str) -> DataFrame:
     return hierarchy_walk(equipment_master(*_tables(spark, source_dir)))
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Make a product readable by name in the session's SQL as well."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def equipment_master_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return equipment_master(*_tables(spark, source_dir))
+    return publish_view(equipment_master(*_tables(spark, source_dir)), "equipment_master")
 
 
 def current_equipment_periods_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,7 +241,8 @@ def tree_sizes_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def equipment_structure_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return structure_from_tables(*_tables(spark, source_dir))
+    return publish_view(structure_from_tables(*_tables(spark, source_dir)),
+                        "equipment_structure")
 
 
 def equipment_depth_overflow_job(spark: SparkSession, source_dir: str) -> DataFrame:
