@@ -61,6 +61,7 @@ def walk_forest(nodes: DataFrame, id_col: str, parent_col: str,
                      F.lit(1).alias(DEPTH),
                      F.concat(F.lit(sep), F.col("__label")).alias(PATH),
                      F.array(F.col(id_col)).alias(LINEAGE)))
+    resolved: list[DataFrame] = []
     while True:
         # The round's counters are collected while the checkpoint runs, not by a
         # second pass over the data.
@@ -71,26 +72,34 @@ def walk_forest(nodes: DataFrame, id_col: str, parent_col: str,
         summary = progress.get
         if summary["deepest"] is not None and summary["deepest"] > max_depth:
             raise HierarchyTooDeep(f"hierarchy walk exceeds {max_depth} levels")
+        # Rows resolved in this round are kept as they are; only pending rows move on,
+        # so no round rewrites the rows finished before it.
+        resolved.append(state.filter(F.col("__done")))
         if summary["pending"] == 0:
             break
-        above = state.select(F.col(id_col).alias("__at"), F.col("__done").alias("__up_done"),
+        pending = state.filter(~F.col("__done"))
+        known = pending
+        for part in resolved:
+            known = known.unionByName(part)
+        above = known.select(F.col(id_col).alias("__at"), F.col("__done").alias("__up_done"),
                              F.col("__anc").alias("__up_anc"), F.col(ROOT).alias("__up_root"),
                              F.col(DEPTH).alias("__up_depth"), F.col(PATH).alias("__up_path"),
                              F.col(LINEAGE).alias("__up_lineage"))
-        pending = state.filter(~F.col("__done"))
         lineage = F.concat(F.col("__up_lineage"), F.col(LINEAGE))
-        extended = (pending.join(above, pending["__anc"] == above["__at"])
-                    .select(id_col, parent_col, *extra,
-                            F.col("__up_done").alias("__done"),
-                            F.col("__up_anc").alias("__anc"),
-                            F.col("__up_root").alias(ROOT),
-                            (F.col("__up_depth") + F.col(DEPTH)).alias(DEPTH),
-                            F.concat(F.col("__up_path"), F.col(PATH)).alias(PATH),
-                            lineage.alias(LINEAGE))
-                    .filter(F.col("__done")
-                            | (F.size(F.array_distinct(LINEAGE)) == F.size(LINEAGE))))
-        state = state.filter(F.col("__done")).unionByName(extended)
-    return state.drop("__done", "__anc")
+        state = (pending.join(above, pending["__anc"] == above["__at"])
+                 .select(id_col, parent_col, *extra,
+                         F.col("__up_done").alias("__done"),
+                         F.col("__up_anc").alias("__anc"),
+                         F.col("__up_root").alias(ROOT),
+                         (F.col("__up_depth") + F.col(DEPTH)).alias(DEPTH),
+                         F.concat(F.col("__up_path"), F.col(PATH)).alias(PATH),
+                         lineage.alias(LINEAGE))
+                 .filter(F.col("__done")
+                         | (F.size(F.array_distinct(LINEAGE)) == F.size(LINEAGE))))
+    out = resolved[0]
+    for part in resolved[1:]:
+        out = out.unionByName(part)
+    return out.drop("__done", "__anc")
 
 
 def path_parts(path: Column | str, sep: str = "/") -> Column:
