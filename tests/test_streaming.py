@@ -60,3 +60,29 @@ def test_equipment_and_day_counts(spark):
     want = spark.read.parquet(os.path.join(folder, "equz.parquet")).filter(
         "datbi = '99991231'").distinct()
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_day_counts_survive_restart_without_doubling(spark):
+    from pyspark.sql import functions as F
+    folder = _split_files("stpo", 4)
+    stas = _split_files("stas", 2)
+    os.rename(os.path.join(stas, "stas.parquet"), os.path.join(folder, "stas.parquet"))
+    db = f"s_{uuid.uuid4().hex[:8]}"
+    held = os.path.join(folder, "held")
+    os.makedirs(held)
+    files = sorted(os.listdir(os.path.join(folder, "stpo.parquet")))
+    for name in files[1:]:
+        os.rename(os.path.join(folder, "stpo.parquet", name), os.path.join(held, name))
+    changes.change_volume_by_day(spark, folder, db, 1)
+    for name in files[1:]:
+        os.rename(os.path.join(held, name), os.path.join(folder, "stpo.parquet", name))
+    got = changes.change_volume_by_day(spark, folder, db, 1)
+    want = None
+    for table in ("stpo", "stas"):
+        df = spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
+        one = (df.groupBy(F.to_date("recordstamp").alias("day"))
+               .agg(F.count(F.lit(1)).alias("n_rows"),
+                    F.countDistinct("stlty", "stlnr", "stlkn").alias("n_items"))
+               .select(F.lit(table).alias("source"), "day", "n_rows", "n_items"))
+        want = one if want is None else want.unionByName(one)
+    assert rows_of_spark(got) == rows_of_spark(want)
