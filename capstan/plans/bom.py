@@ -386,11 +386,14 @@ class SpareParts:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark, self.source_dir = spark, source_dir
         self._structure: DataFrame | None = None
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.source_dir, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.source_dir, name)
+        return self._tables[name]
 
     def structure(self) -> DataFrame:
         """The equipment structure, computed once and stored for reuse."""
