@@ -42,6 +42,8 @@ def refresh_spare_parts(spark: SparkSession, source_dir: str,
                         database: str = DATABASE) -> DataFrame:
     """Rebuild and publish the four spare-parts products in dependency order.
 
+    The class-type seed also gets a read view, ``class_type_seed_view``.
+
     Each product is staged and swapped in on success, so a failure leaves every
     previously published product readable; a rerun rebuilds the same products.
     """
@@ -55,6 +57,8 @@ def refresh_spare_parts(spark: SparkSession, source_dir: str,
         return stored
 
     publish("class_type_seed", class_type_seed(spark))
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(f'{database}.class_type_seed_view')} AS "
+              f"SELECT * FROM {quote(f'{database}.class_type_seed')}")
     master = publish("equipment_master", EQ.equipment_master(sp.equz, sp.eqkt, sp.equi))
     structure = publish("equipment_structure",
                         EQ.equipment_structure(EQ.hierarchy_walk(master), sp.eqkt, sp.equi))
