@@ -2,19 +2,24 @@
 
 Change rows arrive as Parquet files, in any order and batching. Each stream reads its
 files with the declared schema and keeps its progress in a checkpoint under the shared
-checkpoint folder. Every micro-batch is merged into a state table with a staged
-rewrite, and every merge is idempotent (latest-version selection and keyed upserts
-give the same table when a batch is applied twice), so a restart that replays the last
-batch neither loses nor doubles rows.
+checkpoint folder.
 
-Day-level change counts use Spark's own streaming aggregation state; the per-batch
-output carries absolute counts, which are upserted by key.
+Every micro-batch is first reduced on its own (for example to its latest rows per
+item) and appended to a change log table, tagged with its batch id. An append commits
+all of its files or none, and the reductions are idempotent, so a batch replayed after
+a restart neither loses nor doubles anything. Per-batch work is proportional to the
+batch, not to the accumulated state. When a run ends, the log is compacted to the
+current state once and the product table is republished with a staged swap.
+
+Day-level change counts use Spark's own streaming aggregation state; each batch
+appends the updated absolute counts, and compaction keeps the newest count per key.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +31,7 @@ from capstan.session import checkpoint_root
 from capstan.sources.tables import DECLARED_SCHEMAS
 
 DATABASE = "spare_parts_stream"
+BATCH = "_batch_id"
 
 LATEST_ITEM_COLUMNS = ["bom_category", "bill_of_material", "bom_item_node_number",
                        "internal_counter_stpo", "valid_from", "material", "installed_qty",
@@ -33,6 +39,7 @@ LATEST_ITEM_COLUMNS = ["bom_category", "bill_of_material", "bom_item_node_number
 STATUS_COLUMNS = ["bom_category", "bill_of_material", "alternative_bom",
                   "bom_item_node_number", "internal_counter_stas", "stas_deletion_indicator",
                   "stat_key"]
+STATUS_KEY = ["bom_category", "bill_of_material", "alternative_bom", "bom_item_node_number"]
 
 
 def read_changes(spark: SparkSession, folder: str, table: str,
@@ -65,24 +72,20 @@ def stream_checkpoint(spark: SparkSession, name: str, source: str, target: str)
     return os.path.join(checkpoint_root(spark), "streams", f"{name}-{digest}")
 
 
-def _merge_into(target: str, merge):
-    """foreachBatch handler: state' = merge(state or None, batch), stored with a staged swap."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = None
-        if table_exists(spark, target):
-            spark.catalog.refreshTable(target)
-            current = spark.table(target)
-        replace_table(merge(current, batch), target)
-    return handle
-
-
 def _fresh(spark: SparkSession, table: str) -> DataFrame:
-    """Read a table the stream's own session has just rewritten."""
+    """Read a table that another session (the stream's) has just rewritten."""
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
+def _append_to_log(log: str, reduce: Callable[[DataFrame], DataFrame]):
+    """foreachBatch handler: reduce the batch on its own and append it to the log."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = reduce(batch).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        rows.write.mode("append").format("parquet").saveAsTable(log)
+    return handle
+
+
 def _run(stream: DataFrame, name: str, source: str, target: str, handler,
          output_mode: str = "append"):
     spark = stream.sparkSession
@@ -94,84 +97,112 @@ def _run(stream: DataFrame, name: str, source: str, target: str, handler,
         raise RuntimeError(str(query.exception()))
 
 
-def latest_items_merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest stock item versions of (state ∪ batch); rows below a new top counter go."""
+def _maintain(stream: DataFrame, name: str, source: str, database: str,
+              reduce: Callable[[DataFrame], DataFrame],
+              compact: Callable[[DataFrame], DataFrame], output_mode: str = "append"
+              ) -> DataFrame | None:
+    """Run the stream into ``<database>.<name>_log`` and compact the log once.
+
+    Returns the compacted state (with the batch-id column), or None when no batch has
+    ever arrived.
+    """
+    spark = stream.sparkSession
+    log = f"{database}.{name}_log"
+    _run(stream, name, source, log, _append_to_log(log, reduce), output_mode)
+    if not table_exists(spark, log):
+        return None
+    return replace_table(compact(_fresh(spark, log)), log)
+
+
+def _newest_copy(rows: DataFrame) -> DataFrame:
+    """Distinct rows of the data columns, each tagged with its newest batch id."""
+    data = [c for c in rows.columns if c != BATCH]
+    return rows.groupBy(*data).agg(F.max(BATCH).alias(BATCH))
+
+
+def latest_item_rows(batch: DataFrame) -> DataFrame:
+    """Stock items of equipment BOMs in product layout."""
     items = batch.filter((F.col("stlty") == B.ITEM_CATEGORY) & (F.col("postp") == B.STOCK_ITEM))
-    rows = items.select(
+    return items.select(
         F.col("stlty").alias("bom_category"), F.col("stlnr").alias("bill_of_material"),
         F.col("stlkn").alias("bom_item_node_number"),
         F.col("stpoz").alias("internal_counter_stpo"), F.col("datuv").alias("valid_from"),
         F.col("idnrk").alias("material"), F.col("menge").alias("installed_qty"),
         F.col("potx1").alias("item_text"), F.col("clszu").alias("classification_number"))
-    if current is not None:
-        rows = current.select(*LATEST_ITEM_COLUMNS).unionByName(rows)
-    return latest_rows(rows, B.ITEM_KEY, "internal_counter_stpo").distinct()
 
 
-def status_merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest numeric status rows per item alternative, deleted ones included."""
-    rows = B.live_bom_status_rows(batch)
-    if current is not None:
-        rows = current.select(*STATUS_COLUMNS).unionByName(rows)
-    keys = ["bom_category", "bill_of_material", "alternative_bom", "bom_item_node_number"]
-    return latest_rows(rows, keys, "internal_counter_stas").distinct()
+def _latest_items(rows: DataFrame) -> DataFrame:
+    return latest_rows(rows, B.ITEM_KEY, "internal_counter_stpo")
+
+
+def _latest_status(rows: DataFrame) -> DataFrame:
+    return latest_rows(rows, STATUS_KEY, "internal_counter_stas")
 
 
-def equipment_merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert open-ended segments by equnr."""
-    fresh = batch.filter(F.col("datbi") == "99991231").distinct()
-    if current is None:
-        return fresh
-    kept = current.join(fresh.select("equnr").distinct(), "equnr", "left_anti")
-    return kept.unionByName(fresh.select(*current.columns)).distinct()
+def _empty(spark: SparkSession, target: str, schema) -> DataFrame:
+    return replace_table(spark.createDataFrame([], schema), target)
 
 
 def stream_latest_bom_items(spark: SparkSession, folder: str, database: str = DATABASE,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Latest stock item versions (ties kept) of every item, from a stream of changes."""
     ensure_database(spark, database)
     target = f"{database}.latest_bom_items"
-    _run(read_changes(spark, folder, "stpo", max_files_per_trigger), "latest_bom_items",
-         folder, target, _merge_into(target, latest_items_merge))
-    return _fresh(spark, target)
+    stream = read_changes(spark, folder, "stpo", max_files_per_trigger)
+    state = _maintain(stream, "latest_bom_items", folder, database,
+                      lambda b: _latest_items(latest_item_rows(b)).distinct(),
+                      lambda log: _newest_copy(_latest_items(log)))
+    if state is None:
+        return _empty(spark, target, latest_item_rows(stream).schema)
+    return replace_table(state.select(*LATEST_ITEM_COLUMNS), target)
 
 
 def stream_live_bom_status(spark: SparkSession, folder: str, database: str = DATABASE,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keeps the latest status rows as state and the live ones as the result table."""
+    """Live item alternatives from a stream of status records.
+
+    The compacted log keeps the latest status rows per alternative, deleted ones
+    included, so a later record at a higher counter can revive or remove an
+    alternative; the published table holds the live ones.
+    """
     ensure_database(spark, database)
-    state = f"{database}.bom_status_latest"
     target = f"{database}.live_bom_status"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_into(state, status_merge)(batch, batch_id)
-        session = batch.sparkSession
-        live = session.table(state).filter(F.trim("stas_deletion_indicator") == "")
-        replace_table(live, target)
-
-    _run(read_changes(spark, folder, "stas", max_files_per_trigger), "live_bom_status",
-         folder, target, handle)
-    return _fresh(spark, target)
+    stream = read_changes(spark, folder, "stas", max_files_per_trigger)
+    state = _maintain(stream, "bom_status", folder, database,
+                      lambda b: _latest_status(B.live_bom_status_rows(b)).distinct(),
+                      lambda log: _newest_copy(_latest_status(log)))
+    if state is None:
+        return _empty(spark, target, B.live_bom_status_rows(stream).schema)
+    live = state.filter(F.trim("stas_deletion_indicator") == "").select(*STATUS_COLUMNS)
+    return replace_table(live, target)
 
 
 def stream_equipment_current(spark: SparkSession, folder: str, database: str = DATABASE,
                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current segment of every equipment, upserted by equnr from a stream of segments."""
     ensure_database(spark, database)
     target = f"{database}.equipment_current"
-    _run(read_changes(spark, folder, "equz", max_files_per_trigger), "equipment_current",
-         folder, target, _merge_into(target, equipment_merge))
-    return _fresh(spark, target)
+    stream = read_changes(spark, folder, "equz", max_files_per_trigger)
+    state = _maintain(stream, "equipment_current", folder, database,
+                      lambda b: b.filter(F.col("datbi") == "99991231").distinct(),
+                      _newest_copy)
+    columns = [f.name for f in DECLARED_SCHEMAS["equz"].fields]
+    if state is None:
+        return _empty(spark, target, DECLARED_SCHEMAS["equz"])
+    return replace_table(state.select(*columns), target)
 
 
 def change_volume_by_day(spark: SparkSession, folder: str, database: str = DATABASE,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows and distinct items changed per source table and day.
 
-    A streaming aggregation counts rows per (source, day, item) in the state store; each
-    batch upserts the updated absolute counts, and the result rolls them up per day.
+    A streaming aggregation counts rows per (source, day, item) in the state store;
+    each batch appends the updated absolute counts, compaction keeps the newest count
+    per key, and the result rolls them up per day.
     """
     ensure_database(spark, database)
-    target = f"{database}.change_counts"
     item = ["stlty", "stlnr", "stlkn"]
+    keys = ["source", "day", *item]
 
     def tagged(table: str) -> DataFrame:
         return (read_changes(spark, folder, table, max_files_per_trigger)
@@ -179,19 +210,21 @@ def change_volume_by_day(spark: SparkSession, folder: str, database: str = DATAB
                         F.to_date("recordstamp").alias("day"), *item))
 
     counts = (tagged("stpo").unionByName(tagged("stas"))
-              .groupBy("source", "day", *item).agg(F.count(F.lit(1)).alias("n_rows")))
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return batch
-        keys = ["source", "day", *item]
-        cond = [current[k].eqNullSafe(batch[k]) for k in keys]
-        return current.join(batch, cond, "left_anti").unionByName(batch)
-
-    _run(counts, "change_volume_by_day", folder, target, _merge_into(target, merge), "update")
-    return (_fresh(spark, target).groupBy("source", "day")
-            .agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
-                 F.count(F.lit(1)).alias("n_items")))
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")))
+    def newest(log: DataFrame) -> DataFrame:
+        return log.groupBy(*keys).agg(F.max_by("n_rows", BATCH).alias("n_rows"),
+                                      F.max(BATCH).alias(BATCH))
+
+    state = _maintain(counts, "change_counts", folder, database, lambda b: b, newest,
+                      "update")
+    target = f"{database}.change_volume_by_day"
+    if state is None:
+        schema = "source string, day date, n_rows bigint, n_items bigint"
+        return _empty(spark, target, schema)
+    return replace_table(
+        state.groupBy("source", "day")
+        .agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
+             F.count(F.lit(1)).alias("n_items")), target)
 
 
 def feed_database(source_dir: str) -> str:

@@ -86,3 +86,20 @@ def test_day_counts_survive_restart_without_doubling(spark):
                .select(F.lit(table).alias("source"), "day", "n_rows", "n_items"))
         want = one if want is None else want.unionByName(one)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_replayed_batch_changes_nothing(spark):
+    from capstan.operators.tables import ensure_database
+    stpo = spark.read.parquet(os.path.join(data_dir("odd"), "stpo.parquet"))
+    db = f"s_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, db)
+    log = f"{db}.items_log"
+    def reduce(batch):
+        return changes._latest_items(changes.latest_item_rows(batch)).distinct()
+
+    handler = changes._append_to_log(log, reduce)
+    handler(stpo, 0)
+    handler(stpo, 0)
+    compacted = changes._newest_copy(changes._latest_items(spark.table(log)))
+    want = B.latest_bom_items(stpo).select(*changes.LATEST_ITEM_COLUMNS).distinct()
+    assert rows_of_spark(compacted.select(*changes.LATEST_ITEM_COLUMNS)) == rows_of_spark(want)
