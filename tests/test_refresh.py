@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 import uuid
 
 from pyspark.sql import functions as F
@@ -18,7 +17,15 @@ from capstan.plans.refresh import (
 )
 from tests.conftest import data_dir, rows_of_spark
 
-CUT = datetime.datetime(2025, 7, 1)
+CUT = "2025-07-01 00:00:00"
+
+
+def _before(df):
+    return df.filter(F.col("recordstamp") < F.lit(CUT).cast("timestamp_ntz"))
+
+
+def _after(df):
+    return df.filter(F.col("recordstamp") >= F.lit(CUT).cast("timestamp_ntz"))
 
 
 def test_equipment_merge_equals_rebuild_and_is_idempotent(spark):
@@ -27,7 +34,7 @@ def test_equipment_merge_equals_rebuild_and_is_idempotent(spark):
     db = f"merge_{uuid.uuid4().hex[:8]}"
     ensure_database(spark, db)
     target = f"{db}.equipment_master"
-    base, late = equz.filter(F.col("recordstamp") < F.lit(CUT)), equz.filter(F.col("recordstamp") >= F.lit(CUT))
+    base, late = _before(equz), _after(equz)
     replace_table(EQ.equipment_master(base, eqkt, equi).select(*MASTER_UPSERT_COLUMNS), target)
     merge_equipment_changes(spark, target, equz, eqkt, equi, late)
     once = rows_of_spark(spark.table(target))
@@ -48,8 +55,8 @@ def test_bom_merge_equals_rebuild_and_is_idempotent(spark):
         return B.bom_items(B.bom_links(tables["eqst"], structure), B.latest_bom_items(stpo),
                            B.live_bom_status(stas), tables["a909"], tables["konp"],
                            tables["inob"], tables["ausp"], tables["mbew"]).select(*BOM_UPSERT_COLUMNS)
-    early = [tables[t].filter(F.col("recordstamp") < F.lit(CUT)) for t in ("stpo", "stas")]
-    late = [tables[t].filter(F.col("recordstamp") >= F.lit(CUT)) for t in ("stpo", "stas")]
+    early = [_before(tables[t]) for t in ("stpo", "stas")]
+    late = [_after(tables[t]) for t in ("stpo", "stas")]
     replace_table(items(*early), target)
     merge_bom_changes(spark, target, structure, tables, *late)
     once = rows_of_spark(spark.table(target))
