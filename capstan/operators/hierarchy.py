@@ -1,10 +1,10 @@
 """Parent-child hierarchies: walking a forest from its roots and flattening the paths.
 
 The walk uses path doubling, so a forest of depth ``d`` needs about ``log2(d) + 1``
-rounds, each one join keyed by ancestor id. Each round is checkpointed to the
-shared checkpoint folder, so lineage stays one round deep and a lost executor recomputes at
-most one round. When one ancestor has a large share of the descendants, adaptive
-execution splits that skewed join partition.
+rounds, each one join keyed by ancestor id. The rows produced in a round are
+checkpointed to the shared checkpoint folder, so lineage stays one round deep and a
+lost executor recomputes at most one round. When one ancestor has a large share of the
+descendants, adaptive execution splits that skewed join partition.
 """
 
 from __future__ import annotations
