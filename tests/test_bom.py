@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from capstan.plans import bom as B
 
 STPO = ("stlty string, stlnr string, stlkn string, stpoz string, datuv string, idnrk string, "
@@ -43,3 +45,33 @@ def test_attribute_decode_and_class_type_text_match(spark):
     got = sorted((r.attribute or "", r.spc_qty_recommended)
                  for r in B.bom_item_attributes(keys, inob, ausp).collect())
     assert got == [("", 2.0), ("Spare Parts Attribute 1 = Operation Consumables", 2.0)]
+
+
+def test_prices_keep_materials_without_general_amount(spark):
+    materials = spark.createDataFrame([("M1",), ("M2",), ("M3",)], "material string")
+    a909 = spark.createDataFrame(
+        [("V", "PR00", "1100", "M1", "99991231", "20240101", "K1"),
+         ("V", "PR00", "1100", "M2", "99991231", "20240101", "K2"),
+         ("V", "PR00", "2800", "M3", "99991231", "20240101", "K3"),
+         ("V", "PR00", "1100", "M3", "20231231", "20230101", "K4")],
+        "kappl string, kschl string, vkorg string, matnr string, datbi string, datab string, knumh string")
+    konp = spark.createDataFrame(
+        [("K1", "01", "PR00", 12.5, "EUR", ""), ("K2", "01", "PR00", 9.0, "EUR", "0000001234")],
+        "knumh string, kopos string, kschl string, kbetr double, konwa string, kunnr string"
+    ).withColumn("kbetr", F.col("kbetr").cast("decimal(11,2)"))
+    got = {r.material: (r.condition_key, None if r.amount_price is None else float(r.amount_price))
+           for r in B.bom_item_prices(materials, a909, konp).collect()}
+    assert got == {"M1": ("K1", 12.5), "M2": ("K2", None), "M3": (None, None)}
+
+
+def test_valuation_in_both_plants_multiplies_rows(spark):
+    materials = spark.createDataFrame([("M1",)], "material string")
+    mbew = spark.createDataFrame(
+        [("M1", "1100", "", "S", 1.0, 1.0, None, None, "20240101"),
+         ("M1", "2800", "", "S", 2.0, 2.0, None, None, "20240101"),
+         ("M1", "3100", "", "S", 3.0, 3.0, None, None, "20240101"),
+         ("M1", "1100", "NEW", "S", 4.0, 4.0, None, None, "20240101")],
+        "matnr string, bwkey string, bwtar string, vprsv string, stprs double, verpr double, "
+        "lplpr double, zplp1 double, laepr string")
+    got = sorted(r.plant for r in B.bom_item_valuation(materials, mbew).collect())
+    assert got == ["1100", "2800"]

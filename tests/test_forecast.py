@@ -120,3 +120,12 @@ def test_pooled_trend_matches_numpy(spark):
         assert abs(got[lmic].intercept - coef[0]) < 1e-6 * max(1, abs(coef[0]))
         assert abs(got[lmic].year_coef - coef[1]) < 1e-6
         assert abs(got[lmic].log_pop_coef - coef[2]) < 1e-6 * max(1, abs(coef[2]))
+
+
+def test_area_with_two_income_groups_gets_one_forecast_per_line(spark):
+    rows = [("F", None, "No", 1000, 100.0, 10.0, y, float(y - 2015)) for y in (2016, 2017)]
+    rows += [("F", None, "Yes", 1100, 100.0, 10.0, y, float(2 * (y - 2017))) for y in (2018, 2019)]
+    fc = forecast.forecast_rows(_history(spark, rows)).filter("year = '2023'").collect()
+    # Two attribute tuples, each with a forecast from both lines.
+    assert len(fc) == 4
+    assert sorted(r.hospitals for r in fc) == [8.0, 8.0, 12.0, 12.0]

@@ -71,3 +71,14 @@ def test_reload_casts_by_position_and_rejects_wrong_width(spark, db):
     with pytest.raises(Exception):
         reload_table(spark.createDataFrame([("not a number", "y")], "p string, q string"), target)
     assert sorted(map(tuple, spark.table(target).collect())) == [(1, "x"), (1, "x")]
+
+
+def test_view_that_gains_a_column_fails_and_keeps_report(spark, db):
+    publish_reports(spark, db, "ESG").collect()
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(f'{db}.VW_ESG_B')} AS "
+              f"SELECT k * 10 AS k, v FROM {quote(f'{db}.base')}")
+    got = _status(publish_reports(spark, db, "ESG"))
+    assert got["vw_esg_a"][2] == "ok"
+    assert got["vw_esg_b"][2].startswith("error: ")
+    assert spark.table(f"{db}.rpt_esg_b").columns == ["k"]
+    assert spark.table(f"{db}.rpt_esg_b").count() == 3
