@@ -92,8 +92,10 @@ def current_prices(a909: DataFrame, konp: DataFrame, sales_org: str | None = SAL
     return cond, amounts
 
 
-def bom_item_prices(materials: DataFrame, a909: DataFrame, konp: DataFrame) -> DataFrame:
-    """Current general sales price rows per material (outer on both matches)."""
+def price_rows(a909: DataFrame, konp: DataFrame) -> DataFrame:
+    """Current general sales prices keyed by material: each current PR00 condition of
+    the sales organisation with its general amounts (outer, so a condition without a
+    general amount keeps NULLs)."""
     cond, amounts = current_prices(a909, konp)
     cond = cond.select(F.col("matnr").alias("material"),
                        F.col("datab").alias("valid_from_a909"),
@@ -103,10 +105,16 @@ def bom_item_prices(materials: DataFrame, a909: DataFrame, konp: DataFrame) -> D
     amounts = amounts.select(F.col("knumh").alias("condition_key"),
                              F.col("kbetr").alias("amount_price"),
                              F.col("kunnr").alias("land_key"))
-    return (materials.join(cond, "material", "left")
-            .join(amounts, "condition_key", "left")
-            .select("material", "valid_from_a909", "condition_key", "condition_type",
-                    "sales_organization", "amount_price", "land_key"))
+    return cond.join(amounts, "condition_key", "left")
+
+
+PRICE_COLUMNS = ["material", "valid_from_a909", "condition_key", "condition_type",
+                 "sales_organization", "amount_price", "land_key"]
+
+
+def bom_item_prices(materials: DataFrame, a909: DataFrame, konp: DataFrame) -> DataFrame:
+    """Current general sales price rows per material (outer on both matches)."""
+    return materials.join(price_rows(a909, konp), "material", "left").select(*PRICE_COLUMNS)
 
 
 def attribute_values(ausp: DataFrame) -> DataFrame:
@@ -118,28 +126,39 @@ def attribute_values(ausp: DataFrame) -> DataFrame:
             .distinct())
 
 
-def bom_item_attributes(keys: DataFrame, inob: DataFrame, ausp: DataFrame) -> DataFrame:
-    """Classification links and decoded attributes per item key (outer on both)."""
+def attribute_rows(inob: DataFrame, ausp: DataFrame) -> DataFrame:
+    """Classification links of BOM items keyed by ``stpo_key``, with decoded values
+    (outer, so a link without a matching value keeps NULLs)."""
     links = (inob.filter((as_number("klart") == CLASS_TYPE) & F.col("objek").startswith("E"))
              .select(F.col("objek").alias("stpo_key"), F.col("cuobj").alias("nyckel"),
                      "klart", F.col("objek").alias("inob_objek")))
-    return (keys.join(links, "stpo_key", "left")
-            .join(attribute_values(ausp), ["nyckel", "klart"], "left")
-            .select("stpo_key", "nyckel", "klart", "inob_objek", "attribute",
-                    "spc_qty_recommended"))
+    return links.join(attribute_values(ausp), ["nyckel", "klart"], "left")
+
+
+ATTRIBUTE_COLUMNS = ["stpo_key", "nyckel", "klart", "inob_objek", "attribute",
+                     "spc_qty_recommended"]
+
+
+def bom_item_attributes(keys: DataFrame, inob: DataFrame, ausp: DataFrame) -> DataFrame:
+    """Classification links and decoded attributes per item key (outer on both)."""
+    return keys.join(attribute_rows(inob, ausp), "stpo_key", "left").select(*ATTRIBUTE_COLUMNS)
+
+
+def valuation_rows(mbew: DataFrame) -> DataFrame:
+    """Valuations without valuation type in the two plants, keyed by material."""
+    return (mbew.filter((F.col("bwtar") == "") & F.col("bwkey").isin(*VALUATION_PLANTS))
+            .select(F.col("matnr").alias("material"),
+                    F.col("laepr").alias("date_of_last_price_change"),
+                    F.col("bwkey").alias("plant"), F.col("lplpr").alias("current_planned_price"),
+                    F.col("stprs").alias("standard_price"),
+                    F.col("verpr").alias("moving_average_price"),
+                    F.col("vprsv").alias("price_control_indicator"),
+                    F.col("zplp1").alias("planned_future_price_1")))
 
 
 def bom_item_valuation(materials: DataFrame, mbew: DataFrame) -> DataFrame:
     """Valuation rows in the two plants per material, NULLs when none."""
-    val = (mbew.filter((F.col("bwtar") == "") & F.col("bwkey").isin(*VALUATION_PLANTS))
-           .select(F.col("matnr").alias("material"),
-                   F.col("laepr").alias("date_of_last_price_change"),
-                   F.col("bwkey").alias("plant"), F.col("lplpr").alias("current_planned_price"),
-                   F.col("stprs").alias("standard_price"),
-                   F.col("verpr").alias("moving_average_price"),
-                   F.col("vprsv").alias("price_control_indicator"),
-                   F.col("zplp1").alias("planned_future_price_1")))
-    return materials.join(val, "material", "left")
+    return materials.join(valuation_rows(mbew), "material", "left")
 
 
 BOM_ITEM_COLUMNS = [
@@ -158,24 +177,20 @@ def bom_items(links: DataFrame, latest: DataFrame, live: DataFrame, a909: DataFr
               konp: DataFrame, inob: DataFrame, ausp: DataFrame, mbew: DataFrame) -> DataFrame:
     """Live BOM items of the linked BOMs, priced, classified and valued.
 
-    Prices, attributes and valuations are looked up once per distinct material or item
-    key and then joined to the items, so a material used by a large share of the items
-    costs one lookup; adaptive execution broadcasts those lookups when their measured
-    size allows and otherwise splits skewed partitions of the item side.
+    Items are joined directly to the price, attribute and valuation rows built from
+    their own (much smaller) tables, so the BOM item table is scanned once. A material
+    or item key used by a large share of the items meets few lookup rows; adaptive
+    execution broadcasts a lookup when its measured size allows and otherwise splits
+    the skewed partitions of the item side.
     """
     items = (links.join(latest, "bill_of_material")
              .join(live.select(*ITEM_KEY, "stat_key", "alternative_bom",
                                "stas_deletion_indicator"), ITEM_KEY + ["stat_key"]))
-    materials = latest.select("material").distinct()
-    keys = latest.select("stpo_key").distinct()
-    prices = bom_item_prices(materials, a909, konp)
-    attrs = bom_item_attributes(keys, inob, ausp)
-    valuation = bom_item_valuation(materials, mbew)
-    enriched = (items.join(prices, "material", "left")
-                .join(attrs, "stpo_key", "left")
-                .withColumn("amount_key", F.col("material"))
-                .withColumn("price_key", F.col("material"))
-                .withColumn("date_key", F.col("material")))
+    enriched = (items.join(price_rows(a909, konp), "material", "left")
+                .join(attribute_rows(inob, ausp), "stpo_key", "left")
+                .withColumns({"amount_key": F.col("material"), "price_key": F.col("material"),
+                              "date_key": F.col("material")}))
+    valuation = valuation_rows(mbew)
     before_valuation = [c for c in BOM_ITEM_COLUMNS if c not in valuation.columns or c == "material"]
     return (enriched.select(*before_valuation).distinct()
             .join(valuation, "material", "left")
