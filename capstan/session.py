@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for every job in the library: adaptive execution re-plans joins
 # from measured sizes (a side is broadcast only when its runtime size is under the
-# threshold) and splits skewed shuffle partitions.
+# threshold) and splits skewed shuffle partitions. Many joins here feed a
+# de-duplication or aggregate on a superset of the join keys; adaptive execution only
+# splits a skewed partition of such a join when it may add the shuffle that the split
+# then requires, hence forceOptimizeSkewedJoin.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
