@@ -427,80 +427,99 @@ class SpareParts:
 
 
 def bom_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live BOM items of qualifying trees, priced, classified and valued; published as a
+    session view."""
     return EQ.publish_view(SpareParts(spark, source_dir).items(), "bom_items")
 
 
 def bom_links_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintenance BOMs linked to equipment of qualifying trees."""
     sp = SpareParts(spark, source_dir)
     return bom_links(sp.eqst, sp.structure())
 
 
 def latest_bom_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest version of every equipment BOM stock item, ties kept."""
     return latest_bom_items(read_table(spark, source_dir, "stpo"))
 
 
 def live_bom_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest status of every item alternative when not flagged deleted."""
     return live_bom_status(read_table(spark, source_dir, "stas"))
 
 
 def bom_item_prices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current general sales prices of the materials of latest items."""
     sp = SpareParts(spark, source_dir)
     return bom_item_prices(sp.latest().select("material").distinct(), sp.a909, sp.konp)
 
 
 def bom_item_attributes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decoded classification attributes of the latest items."""
     sp = SpareParts(spark, source_dir)
     return bom_item_attributes(sp.latest().select("stpo_key").distinct(), sp.inob, sp.ausp)
 
 
 def bom_item_valuation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valuations in the two plants of the materials of latest items."""
     sp = SpareParts(spark, source_dir)
     return bom_item_valuation(sp.latest().select("material").distinct(), sp.mbew)
 
 
 def attribute_decode_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every class-23 characteristic value with its attribute name."""
     return attribute_decode(read_table(spark, source_dir, "ausp"))
 
 
 def current_price_conditions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open-ended general PR00 prices of every material and organisation."""
     return current_price_conditions(read_table(spark, source_dir, "a909"),
                                     read_table(spark, source_dir, "konp"))
 
 
 def bom_item_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Version history summary of every BOM item."""
     return bom_item_versions(read_table(spark, source_dir, "stpo"))
 
 
 def equipment_bom_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Installed value at current sales prices per equipment."""
     return equipment_bom_value(bom_items_job(spark, source_dir))
 
 
 def plant_spare_parts_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standard-price value of installed spare parts per plant."""
     return plant_spare_parts_value(bom_items_job(spark, source_dir))
 
 
 def attribute_item_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live items and recommended quantity per spare-part attribute."""
     return attribute_item_counts(bom_items_job(spark, source_dir))
 
 
 def price_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of live items with a current sales price per BOM."""
     return price_coverage(bom_items_job(spark, source_dir))
 
 
 def materials_without_price_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Materials of live items that have no current sales price."""
     return materials_without_price(bom_items_job(spark, source_dir))
 
 
 def recommended_vs_installed_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live items whose recommended quantity exceeds the installed one."""
     return recommended_vs_installed(bom_items_job(spark, source_dir))
 
 
 def subtree_material_quantities_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Installed quantity of each material per qualifying tree."""
     sp = SpareParts(spark, source_dir)
     return subtree_material_quantities(sp.items(), sp.structure())
 
 
 def tree_bom_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Equipment, BOM links, live items and priced items per qualifying tree."""
     sp = SpareParts(spark, source_dir)
     structure = sp.structure()
     links = bom_links(sp.eqst, structure)
@@ -510,17 +529,21 @@ def tree_bom_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_materials_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty materials used by the most latest stock items."""
     return top_materials(latest_bom_items(read_table(spark, source_dir, "stpo")))
 
 
 def status_deletions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live and deleted item alternatives per BOM."""
     return status_deletions(read_table(spark, source_dir, "stas"))
 
 
 def valuation_price_spread_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standard versus moving-average price per material valuation."""
     return valuation_price_spread(read_table(spark, source_dir, "mbew"))
 
 
 def class_type_mismatches_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class-23 links and values written differently, so never joined."""
     return class_type_mismatches(read_table(spark, source_dir, "inob"),
                                  read_table(spark, source_dir, "ausp"))

@@ -202,73 +202,89 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def equipment_master_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current equipment of the planning plants, published as a session view."""
     return publish_view(equipment_master(*_tables(spark, source_dir)), "equipment_master")
 
 
 def current_equipment_periods_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The open-ended segment of every equipment, repeats once."""
     return current_segments(read_table(spark, source_dir, "equz")).distinct()
 
 
 def equipment_text_lookup_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current equipment of the two plants with their English texts."""
     return equipment_text_lookup(read_table(spark, source_dir, "equz"),
                                  read_table(spark, source_dir, "eqkt"))
 
 
 def model_family_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model family of every equipment from its model designation."""
     return read_table(spark, source_dir, "equi").select(
         "equnr", "typbz", model_family("typbz").alias("top_model"))
 
 
 def hierarchy_paths_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Root, depth and label path of every equipment reachable from a root."""
     return hierarchy_paths(_walk(spark, source_dir))
 
 
 def hierarchy_levels_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every reachable equipment's path spread over sixteen level columns."""
     return hierarchy_levels(_walk(spark, source_dir)).drop("node_desc", "parent", H.PATH)
 
 
 def path_elements_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per element of every equipment path, with its position."""
     return H.path_elements(_walk(spark, source_dir), "equnr", sep=SEPARATOR)
 
 
 def tree_filter_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size of every equipment tree and whether it is a spare-part tree."""
     return tree_filter(hierarchy_levels(_walk(spark, source_dir)))
 
 
 def tree_sizes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Node count, depth and leaves of every equipment tree."""
     return (H.tree_sizes(_walk(spark, source_dir), "equnr", "parent")
             .withColumnRenamed(H.ROOT, "root_equnr"))
 
 
 def equipment_structure_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flattened qualifying spare-part trees, published as a session view."""
     return publish_view(structure_from_tables(*_tables(spark, source_dir)),
                         "equipment_structure")
 
 
 def equipment_depth_overflow_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Structure rows deeper than the sixteen level columns."""
     return depth_overflow(structure_from_tables(*_tables(spark, source_dir)))
 
 
 def descendant_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Descendants and subtree height of every reachable equipment."""
     return H.descendant_counts(_walk(spark, source_dir), "equnr")
 
 
 def unreachable_equipment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Equipment no root reaches, with the reason."""
     master = equipment_master(*_tables(spark, source_dir))
     nodes = master.select("equnr", "parent").distinct()
     return H.unreachable_nodes(nodes, hierarchy_walk(master), "equnr", "parent")
 
 
 def equipment_components_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected groups of current equipment over parent links."""
     return equipment_components(read_table(spark, source_dir, "equz"))
 
 
 def equipment_plant_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current equipment, roots and equipment with English text per plant."""
     return equipment_plant_counts(read_table(spark, source_dir, "equz"),
                                   read_table(spark, source_dir, "eqkt"))
 
 
 def equipment_text_issues_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """English equipment texts that would make odd labels."""
     return equipment_text_issues(read_table(spark, source_dir, "eqkt"))
 
 

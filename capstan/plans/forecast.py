@@ -266,18 +266,22 @@ def refresh_forecast_cap(spark: SparkSession, database: str = DATABASE,
 # ---------------------------------------------------------------- jobs
 
 def required_capacity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand and centres needed for every history row, unrounded."""
     return required_capacity(_history(spark, source_dir))
 
 
 def trend_fit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares line of hospitals on year per area and income group."""
     return trend_fit(_history(spark, source_dir))
 
 
 def period_grid_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct area attribute tuple paired with each forecast year."""
     return forecast_period_grid(_history(spark, source_dir))
 
 
 def trend_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rounded projection of every area line over the forecast years."""
     return trend_forecast(_history(spark, source_dir))
 
 
@@ -299,36 +303,44 @@ def capacity_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_wide_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capped forecast with one column per forecast year, one row per area tuple."""
     return forecast_wide(cap_forecast(forecast_rows(_history(spark, source_dir)),
                                       FORECAST_START))
 
 
 def need_reached_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First forecast year in which each area's capped forecast reaches its need."""
     return need_reached_year(cap_forecast(forecast_rows(_history(spark, source_dir)),
                                           FORECAST_START))
 
 
 def need_gap_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shortfall of centres against need per distinct reported row."""
     return need_gap(_history(spark, source_dir))
 
 
 def history_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Area-years delivered more than once, with row and value counts."""
     return history_conflicts(_history(spark, source_dir))
 
 
 def series_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Years missing inside each area's reported span."""
     return series_gaps(_history(spark, source_dir))
 
 
 def lmic_year_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Areas, centres, need and coverage per income group and year."""
     return lmic_year_summary(_history(spark, source_dir))
 
 
 def forecast_backtest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error of trends fitted up to 2019 on the years 2020-2022."""
     return forecast_backtest(_history(spark, source_dir))
 
 
 def pooled_lmic_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One fitted model of centres on year and log population per income group."""
     return pooled_lmic_trend(_history(spark, source_dir))
 
 
@@ -373,5 +385,6 @@ def nation_order_forecast(orders: DataFrame, customer: DataFrame, first: int = 1
 
 
 def nation_order_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per nation and year with a capped linear forecast."""
     return nation_order_forecast(read_table(spark, source_dir, "orders"),
                                  read_table(spark, source_dir, "customer"))

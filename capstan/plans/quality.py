@@ -146,19 +146,23 @@ def _tables(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame]
 
 
 def key_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, repeats and conflicting natural keys per landing table."""
     return key_duplicates(_tables(spark, source_dir, NATURAL_KEYS))
 
 
 def reference_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that point at nothing across the spare-parts landing tables."""
     return reference_checks(_tables(spark, source_dir, [
         "equz", "eqst", "stpo", "stas", "a909", "konp", "inob", "ausp"]))
 
 
 def stpo_landing_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate raw BOM item rows; return the quarantined ones."""
     bad = validate_stpo(read_table(spark, source_dir, "stpo"))
     return bad.select("stlty", "stlnr", "stlkn", "stpoz", "datuv", "idnrk", "menge", "potx1",
                       "reasons")
 
 
 def late_change_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """BOM item versions stamped earlier than a lower version."""
     return late_changes(read_table(spark, source_dir, "stpo"))

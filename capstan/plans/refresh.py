@@ -132,6 +132,7 @@ def merge_bom_changes(spark: SparkSession, target: str, structure: DataFrame,
 # ---------------------------------------------------------------- jobs
 
 def spare_parts_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild and publish the spare-parts products in dependency order."""
     return refresh_spare_parts(spark, source_dir)
 
 

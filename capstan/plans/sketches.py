@@ -47,12 +47,15 @@ def heavy_materials(stpo: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
 
 
 def approx_distinct_materials_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct materials per BOM."""
     return approx_distinct_materials(read_table(spark, source_dir, "stpo"))
 
 
 def approx_quantity_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quantity percentiles per unit of measure."""
     return approx_quantity_quantiles(read_table(spark, source_dir, "stpo"))
 
 
 def approx_top_materials_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Materials making up at least one percent of BOM item rows."""
     return heavy_materials(read_table(spark, source_dir, "stpo"))

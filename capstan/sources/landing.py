@@ -150,4 +150,5 @@ def ingest_landing(spark: SparkSession, source_dir: str, database: str = DATABAS
 
 
 def landing_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every landing table's files with its declared schema."""
     return ingest_landing(spark, source_dir)

@@ -235,16 +235,20 @@ def feed_database(source_dir: str) -> str:
 
 
 def stream_latest_bom_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest BOM stock items maintained from a change stream."""
     return stream_latest_bom_items(spark, source_dir, feed_database(source_dir))
 
 
 def stream_live_bom_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live item alternatives maintained from a status stream."""
     return stream_live_bom_status(spark, source_dir, feed_database(source_dir))
 
 
 def stream_equipment_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current equipment segments upserted from a segment stream."""
     return stream_equipment_current(spark, source_dir, feed_database(source_dir))
 
 
 def change_volume_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily BOM item and status changes from the change streams."""
     return change_volume_by_day(spark, source_dir, feed_database(source_dir))
