@@ -86,32 +86,43 @@ def _append_to_log(log: str, reduce: Callable[[DataFrame], DataFrame]):
     return handle
 
 
-def _run(stream: DataFrame, name: str, source: str, target: str, handler,
-         output_mode: str = "append"):
-    spark = stream.sparkSession
-    query = (stream.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", stream_checkpoint(spark, name, source, target))
-             .foreachBatch(handler).trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
 def _maintain(stream: DataFrame, name: str, source: str, database: str,
               reduce: Callable[[DataFrame], DataFrame],
-              compact: Callable[[DataFrame], DataFrame], output_mode: str = "append"
-              ) -> DataFrame | None:
-    """Run the stream into ``<database>.<name>_log`` and compact the log once.
-
-    Returns the compacted state (with the batch-id column), or None when no batch has
-    ever arrived.
+              compact: Callable[[DataFrame], DataFrame],
+              publish: Callable[[DataFrame], DataFrame], output_mode: str = "append",
+              interval: str | None = None, compact_every: int | None = None):
+    """Run the stream into ``<database>.<name>_log``, compacting and publishing.
+
+    Without ``interval`` the stream processes everything available, compacts the log
+    once and returns the published product (None when no batch ever arrived). With
+    ``interval`` (for example ``"1 minute"``) it keeps running on that processing-time
+    trigger and the started query is returned; ``compact_every`` then compacts the log
+    and republishes the product after every that many batches.
     """
     spark = stream.sparkSession
     log = f"{database}.{name}_log"
-    _run(stream, name, source, log, _append_to_log(log, reduce), output_mode)
+    append = _append_to_log(log, reduce)
+
+    def compact_and_publish(session: SparkSession):
+        return publish(replace_table(compact(_fresh(session, log)), log))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_and_publish(batch.sparkSession)
+
+    writer = (stream.writeStream.outputMode(output_mode)
+              .option("checkpointLocation", stream_checkpoint(spark, name, source, log))
+              .foreachBatch(handle))
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
     if not table_exists(spark, log):
         return None
-    return replace_table(compact(_fresh(spark, log)), log)
+    return compact_and_publish(spark)
 
 
 def _newest_copy(rows: DataFrame) -> DataFrame:
@@ -144,21 +155,25 @@ def _empty(spark: SparkSession, target: str, schema) -> DataFrame:
 
 
 def stream_latest_bom_items(spark: SparkSession, folder: str, database: str = DATABASE,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            interval: str | None = None, compact_every: int | None = None):
     """Latest stock item versions (ties kept) of every item, from a stream of changes."""
     ensure_database(spark, database)
     target = f"{database}.latest_bom_items"
     stream = read_changes(spark, folder, "stpo", max_files_per_trigger)
-    state = _maintain(stream, "latest_bom_items", folder, database,
-                      lambda b: _latest_items(latest_item_rows(b)).distinct(),
-                      lambda log: _newest_copy(_latest_items(log)))
-    if state is None:
+    result = _maintain(stream, "latest_bom_items", folder, database,
+                       lambda b: _latest_items(latest_item_rows(b)).distinct(),
+                       lambda log: _newest_copy(_latest_items(log)),
+                       lambda state: replace_table(state.select(*LATEST_ITEM_COLUMNS), target),
+                       interval=interval, compact_every=compact_every)
+    if result is None:
         return _empty(spark, target, latest_item_rows(stream).schema)
-    return replace_table(state.select(*LATEST_ITEM_COLUMNS), target)
+    return result
 
 
 def stream_live_bom_status(spark: SparkSession, folder: str, database: str = DATABASE,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           interval: str | None = None, compact_every: int | None = None):
     """Live item alternatives from a stream of status records.
 
     The compacted log keeps the latest status rows per alternative, deleted ones
@@ -168,41 +183,51 @@ def stream_live_bom_status(spark: SparkSession, folder: str, database: str = DAT
     ensure_database(spark, database)
     target = f"{database}.live_bom_status"
     stream = read_changes(spark, folder, "stas", max_files_per_trigger)
-    state = _maintain(stream, "bom_status", folder, database,
-                      lambda b: _latest_status(B.live_bom_status_rows(b)).distinct(),
-                      lambda log: _newest_copy(_latest_status(log)))
-    if state is None:
+
+    def publish(state: DataFrame) -> DataFrame:
+        live = state.filter(F.trim("stas_deletion_indicator") == "").select(*STATUS_COLUMNS)
+        return replace_table(live, target)
+
+    result = _maintain(stream, "bom_status", folder, database,
+                       lambda b: _latest_status(B.live_bom_status_rows(b)).distinct(),
+                       lambda log: _newest_copy(_latest_status(log)), publish,
+                       interval=interval, compact_every=compact_every)
+    if result is None:
         return _empty(spark, target, B.live_bom_status_rows(stream).schema)
-    live = state.filter(F.trim("stas_deletion_indicator") == "").select(*STATUS_COLUMNS)
-    return replace_table(live, target)
+    return result
 
 
 def stream_equipment_current(spark: SparkSession, folder: str, database: str = DATABASE,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             interval: str | None = None, compact_every: int | None = None):
     """Current segment of every equipment, upserted by equnr from a stream of segments."""
     ensure_database(spark, database)
     target = f"{database}.equipment_current"
     stream = read_changes(spark, folder, "equz", max_files_per_trigger)
-    state = _maintain(stream, "equipment_current", folder, database,
-                      lambda b: b.filter(F.col("datbi") == "99991231").distinct(),
-                      _newest_copy)
     columns = [f.name for f in DECLARED_SCHEMAS["equz"].fields]
-    if state is None:
+    result = _maintain(stream, "equipment_current", folder, database,
+                       lambda b: b.filter(F.col("datbi") == "99991231").distinct(),
+                       _newest_copy,
+                       lambda state: replace_table(state.select(*columns), target),
+                       interval=interval, compact_every=compact_every)
+    if result is None:
         return _empty(spark, target, DECLARED_SCHEMAS["equz"])
-    return replace_table(state.select(*columns), target)
+    return result
 
 
 def change_volume_by_day(spark: SparkSession, folder: str, database: str = DATABASE,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         interval: str | None = None, compact_every: int | None = None):
     """Rows and distinct items changed per source table and day.
 
     A streaming aggregation counts rows per (source, day, item) in the state store;
     each batch appends the updated absolute counts, compaction keeps the newest count
-    per key, and the result rolls them up per day.
+    per key, and the published table rolls them up per day.
     """
     ensure_database(spark, database)
     item = ["stlty", "stlnr", "stlkn"]
     keys = ["source", "day", *item]
+    target = f"{database}.change_volume_by_day"
 
     def tagged(table: str) -> DataFrame:
         return (read_changes(spark, folder, table, max_files_per_trigger)
@@ -211,20 +236,22 @@ def change_volume_by_day(spark: SparkSession, folder: str, database: str = DATAB
 
     counts = (tagged("stpo").unionByName(tagged("stas"))
               .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")))
+
     def newest(log: DataFrame) -> DataFrame:
         return log.groupBy(*keys).agg(F.max_by("n_rows", BATCH).alias("n_rows"),
                                       F.max(BATCH).alias(BATCH))
 
-    state = _maintain(counts, "change_counts", folder, database, lambda b: b, newest,
-                      "update")
-    target = f"{database}.change_volume_by_day"
-    if state is None:
-        schema = "source string, day date, n_rows bigint, n_items bigint"
-        return _empty(spark, target, schema)
-    return replace_table(
-        state.groupBy("source", "day")
-        .agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
-             F.count(F.lit(1)).alias("n_items")), target)
+    def publish(state: DataFrame) -> DataFrame:
+        return replace_table(
+            state.groupBy("source", "day")
+            .agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
+                 F.count(F.lit(1)).alias("n_items")), target)
+
+    result = _maintain(counts, "change_counts", folder, database, lambda b: b, newest,
+                       publish, "update", interval=interval, compact_every=compact_every)
+    if result is None:
+        return _empty(spark, target, "source string, day date, n_rows bigint, n_items bigint")
+    return result
 
 
 def feed_database(source_dir: str) -> str:

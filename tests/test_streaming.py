@@ -103,3 +103,19 @@ def test_replayed_batch_changes_nothing(spark):
     compacted = changes._newest_copy(changes._latest_items(spark.table(log)))
     want = B.latest_bom_items(stpo).select(*changes.LATEST_ITEM_COLUMNS).distinct()
     assert rows_of_spark(compacted.select(*changes.LATEST_ITEM_COLUMNS)) == rows_of_spark(want)
+
+
+def test_running_stream_compacts_every_few_batches(spark):
+    folder = _split_files("equz", 4)
+    db = f"s_{uuid.uuid4().hex[:8]}"
+    query = changes.stream_equipment_current(spark, folder, db, max_files_per_trigger=1,
+                                             interval="1 second", compact_every=2)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    spark.catalog.refreshTable(f"{db}.equipment_current")
+    got = spark.table(f"{db}.equipment_current")
+    want = spark.read.parquet(os.path.join(folder, "equz.parquet")).filter(
+        "datbi = '99991231'").distinct()
+    assert rows_of_spark(got) == rows_of_spark(want)
