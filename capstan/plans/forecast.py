@@ -239,24 +239,25 @@ def need_reached_year(capped: DataFrame, start: int = FORECAST_START,
 
 # ---------------------------------------------------------------- stored forecast
 
-def forecast_table_name(database: str = DATABASE) -> str:
-    return f"{database}.{FORECAST_TABLE}"
+def forecast_table_name(database: str = DATABASE, table: str = FORECAST_TABLE) -> str:
+    return f"{database}.{table}"
 
 
-def build_forecast_table(history: DataFrame, database: str = DATABASE) -> DataFrame:
+def build_forecast_table(history: DataFrame, database: str = DATABASE,
+                         table: str = FORECAST_TABLE) -> DataFrame:
     """Store the uncapped forecast, replacing the previous table only on success."""
     ensure_database(history.sparkSession, database)
-    return replace_table(forecast_rows(history), forecast_table_name(database))
+    return replace_table(forecast_rows(history), forecast_table_name(database, table))
 
 
 def refresh_forecast_cap(spark: SparkSession, database: str = DATABASE,
-                         cap_from: int | None = None) -> DataFrame:
+                         cap_from: int | None = None, table: str = FORECAST_TABLE) -> DataFrame:
     """Cap the stored forecast table in place; the new rows are staged first.
 
     Capping is idempotent, so running it again changes nothing. Failures are raised
     with a message prefixed ``'Failed:'``.
     """
-    name = forecast_table_name(database)
+    name = forecast_table_name(database, table)
     try:
         return replace_table(cap_forecast(spark.table(name), cap_from), name)
     except Exception as err:
@@ -286,14 +287,15 @@ def trend_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_table_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the uncapped forecast table and return it."""
-    return build_forecast_table(_history(spark, source_dir))
+    """Store the uncapped forecast table (``forecasting_uncapped``) and return it."""
+    return build_forecast_table(_history(spark, source_dir), table="forecasting_uncapped")
 
 
 def forecast_cap_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the forecast table, then cap it in place from the first forecast year."""
-    build_forecast_table(_history(spark, source_dir))
-    return refresh_forecast_cap(spark, cap_from=FORECAST_START)
+    """Store a forecast table (``forecasting_refreshed``), then cap it in place from the
+    first forecast year."""
+    build_forecast_table(_history(spark, source_dir), table="forecasting_refreshed")
+    return refresh_forecast_cap(spark, cap_from=FORECAST_START, table="forecasting_refreshed")
 
 
 def capacity_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:

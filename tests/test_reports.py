@@ -82,3 +82,16 @@ def test_view_that_gains_a_column_fails_and_keeps_report(spark, db):
     assert got["vw_esg_b"][2].startswith("error: ")
     assert spark.table(f"{db}.rpt_esg_b").columns == ["k"]
     assert spark.table(f"{db}.rpt_esg_b").count() == 3
+
+
+def test_failed_replace_keeps_previous_table(spark, db):
+    from pyspark.sql import functions as F
+    target = f"{db}.kept"
+    replace_table(spark.createDataFrame([(1,), (2,)], "k int"), target)
+    failing = spark.range(5).select(F.col("id").cast("int").alias("k"),
+                                    F.assert_true(F.col("id") < 3).alias("check")).select("k")
+    with pytest.raises(Exception):
+        replace_table(failing, target)
+    assert sorted(r.k for r in spark.table(target).collect()) == [1, 2]
+    replace_table(spark.createDataFrame([(3,)], "k int"), target)
+    assert [r.k for r in spark.table(target).collect()] == [3]
