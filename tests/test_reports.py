@@ -88,8 +88,8 @@ def test_failed_replace_keeps_previous_table(spark, db):
     from pyspark.sql import functions as F
     target = f"{db}.kept"
     replace_table(spark.createDataFrame([(1,), (2,)], "k int"), target)
-    failing = spark.range(5).select(F.col("id").cast("int").alias("k"),
-                                    F.assert_true(F.col("id") < 3).alias("check")).select("k")
+    failing = (spark.range(5).filter(F.assert_true(F.col("id") < 3).isNull())
+               .select(F.col("id").cast("int").alias("k")))
     with pytest.raises(Exception):
         replace_table(failing, target)
     assert sorted(r.k for r in spark.table(target).collect()) == [1, 2]
