@@ -161,6 +161,10 @@ def bom_item_valuation(materials: DataFrame, mbew: DataFrame) -> DataFrame:
     return materials.join(valuation_rows(mbew), "material", "left")
 
 
+VALUATION_COLUMNS = ["date_of_last_price_change", "plant", "current_planned_price",
+                     "standard_price", "moving_average_price", "price_control_indicator",
+                     "planned_future_price_1"]
+
 BOM_ITEM_COLUMNS = [
     "equnr", "stlnr", "bill_of_material", "valid_from", "installed_qty", "item_text", "posnr",
     "bom_category", "bom_item_node_number", "amount_key", "price_key", "date_key", "material",
@@ -173,15 +177,15 @@ BOM_ITEM_COLUMNS = [
 ]
 
 
-def bom_items(links: DataFrame, latest: DataFrame, live: DataFrame, a909: DataFrame,
-              konp: DataFrame, inob: DataFrame, ausp: DataFrame, mbew: DataFrame) -> DataFrame:
-    """Live BOM items of the linked BOMs, priced, classified and valued.
+def bom_items_core(links: DataFrame, latest: DataFrame, live: DataFrame, a909: DataFrame,
+                   konp: DataFrame, inob: DataFrame, ausp: DataFrame) -> DataFrame:
+    """Live BOM items of the linked BOMs with prices and attributes, before valuation.
 
-    Items are joined directly to the price, attribute and valuation rows built from
-    their own (much smaller) tables, so the BOM item table is scanned once. A material
-    or item key used by a large share of the items meets few lookup rows; adaptive
-    execution broadcasts a lookup when its measured size allows and otherwise splits
-    the skewed partitions of the item side.
+    Items are joined directly to the price and attribute rows built from their own
+    (much smaller) tables, so the BOM item table is scanned once. A material or item
+    key used by a large share of the items meets few lookup rows; adaptive execution
+    broadcasts a lookup when its measured size allows and otherwise splits the skewed
+    partitions of the item side. Identical rows appear once.
     """
     items = (links.join(latest, "bill_of_material")
              .join(live.select(*ITEM_KEY, "stat_key", "alternative_bom",
@@ -190,15 +194,25 @@ def bom_items(links: DataFrame, latest: DataFrame, live: DataFrame, a909: DataFr
                 .join(attribute_rows(inob, ausp), "stpo_key", "left")
                 .withColumns({"amount_key": F.col("material"), "price_key": F.col("material"),
                               "date_key": F.col("material")}))
-    valuation = valuation_rows(mbew)
-    before_valuation = [c for c in BOM_ITEM_COLUMNS if c not in valuation.columns or c == "material"]
-    return (enriched.select(*before_valuation).distinct()
-            .join(valuation, "material", "left")
-            .select(*BOM_ITEM_COLUMNS))
+    return enriched.select(*CORE_COLUMNS).distinct()
+
+
+def add_valuation(core: DataFrame, mbew: DataFrame) -> DataFrame:
+    """One row per valuation plant of the item's material, NULL columns when none."""
+    return core.join(valuation_rows(mbew), "material", "left").select(*BOM_ITEM_COLUMNS)
+
+
+def bom_items(links: DataFrame, latest: DataFrame, live: DataFrame, a909: DataFrame,
+              konp: DataFrame, inob: DataFrame, ausp: DataFrame, mbew: DataFrame) -> DataFrame:
+    """Live BOM items of the linked BOMs, priced, classified and valued."""
+    return add_valuation(bom_items_core(links, latest, live, a909, konp, inob, ausp), mbew)
 
 
 # ---------------------------------------------------------------- reports on bom_items
 
+CORE_COLUMNS = [c for c in BOM_ITEM_COLUMNS if c not in VALUATION_COLUMNS]
+
+
 def _reduced(items: DataFrame, *cols: str) -> DataFrame:
     return items.select(*cols).distinct()
 
@@ -420,10 +434,13 @@ class SpareParts:
     def latest(self) -> DataFrame:
         return latest_bom_items(self.stpo)
 
-    def items(self) -> DataFrame:
-        return bom_items(bom_links(self.eqst, self.structure()), self.latest(),
-                         live_bom_status(self.stas), self.a909, self.konp, self.inob,
-                         self.ausp, self.mbew)
+    def items(self, valued: bool = True) -> DataFrame:
+        """BOM items; ``valued=False`` leaves out the per-plant valuation join, for
+        reports that reduce to distinct item values and never read its columns."""
+        core = bom_items_core(bom_links(self.eqst, self.structure()), self.latest(),
+                              live_bom_status(self.stas), self.a909, self.konp, self.inob,
+                              self.ausp)
+        return add_valuation(core, self.mbew) if valued else core
 
 
 def bom_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -484,7 +501,7 @@ def bom_item_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def equipment_bom_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Installed value at current sales prices per equipment."""
-    return equipment_bom_value(bom_items_job(spark, source_dir))
+    return equipment_bom_value(SpareParts(spark, source_dir).items(valued=False))
 
 
 def plant_spare_parts_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -494,28 +511,28 @@ def plant_spare_parts_value_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def attribute_item_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live items and recommended quantity per spare-part attribute."""
-    return attribute_item_counts(bom_items_job(spark, source_dir))
+    return attribute_item_counts(SpareParts(spark, source_dir).items(valued=False))
 
 
 def price_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of live items with a current sales price per BOM."""
-    return price_coverage(bom_items_job(spark, source_dir))
+    return price_coverage(SpareParts(spark, source_dir).items(valued=False))
 
 
 def materials_without_price_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Materials of live items that have no current sales price."""
-    return materials_without_price(bom_items_job(spark, source_dir))
+    return materials_without_price(SpareParts(spark, source_dir).items(valued=False))
 
 
 def recommended_vs_installed_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live items whose recommended quantity exceeds the installed one."""
-    return recommended_vs_installed(bom_items_job(spark, source_dir))
+    return recommended_vs_installed(SpareParts(spark, source_dir).items(valued=False))
 
 
 def subtree_material_quantities_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Installed quantity of each material per qualifying tree."""
     sp = SpareParts(spark, source_dir)
-    return subtree_material_quantities(sp.items(), sp.structure())
+    return subtree_material_quantities(sp.items(valued=False), sp.structure())
 
 
 def tree_bom_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -523,8 +540,8 @@ def tree_bom_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     sp = SpareParts(spark, source_dir)
     structure = sp.structure()
     links = bom_links(sp.eqst, structure)
-    items = bom_items(links, sp.latest(), live_bom_status(sp.stas), sp.a909, sp.konp,
-                      sp.inob, sp.ausp, sp.mbew)
+    items = bom_items_core(links, sp.latest(), live_bom_status(sp.stas), sp.a909, sp.konp,
+                           sp.inob, sp.ausp)
     return tree_bom_coverage(structure, links, items)
 
 
