@@ -10,7 +10,7 @@ checkpointed to the shared checkpoint folder; the loop ends when a round changes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from capstan.session import materialize
@@ -40,11 +40,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, id_col: str = "id",
         jumped = (step.join(target, step["l1"] == target["t"], "left")
                   .select("v", F.least(F.col("l1"), F.coalesce("l2", "l1")).alias("new"),
                           "label"))
+        progress = Observation()
         nxt = jumped.select("v", F.col("new").alias("label"),
                             (F.col("new") != F.col("label")).alias("changed"))
-        nxt = materialize(nxt, "labels")
+        nxt = materialize(nxt.observe(progress, F.count(F.when(F.col("changed"), 1))
+                                      .alias("changed")), "labels")
         labels = nxt.select("v", "label")
-        if nxt.filter("changed").isEmpty():
+        if progress.get["changed"] == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
