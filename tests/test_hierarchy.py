@@ -134,3 +134,39 @@ def test_model_family_cases(spark):
     df = spark.createDataFrame([("SGT 800 B1",), ("",), ("X1",), (None,), ("sgt 800",)], "typbz string")
     got = [r.m for r in df.select(EQ.model_family("typbz").alias("m")).collect()]
     assert got == ["SGT800B", "", "Other", "Other", "Other"]
+
+
+def classify_by_walking_up(rows):
+    """Reference: follow parents upward from every node no root reaches."""
+    parent = {i: p for i, p, _ in rows}
+    reached = set(dfs_paths(rows))
+    out = {}
+    for i, p, _ in rows:
+        if i in reached:
+            continue
+        seen, cur = {i}, p
+        while True:
+            if cur not in parent:
+                out[i] = ("missing_parent", cur)
+                break
+            if cur in seen:
+                out[i] = ("cycle", None)
+                break
+            seen.add(cur)
+            cur = parent[cur]
+    return out
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_unreachable_matches_walking_up(spark, seed):
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(1, 250):
+        r = rnd.random()
+        parent = None if r < 0.05 else str(rnd.randrange(1, 320))
+        rows.append((str(i), parent, f"n{i}"))
+    nodes = spark.createDataFrame(rows, NODES)
+    walk = H.walk_forest(nodes, "equnr", "parent", "node_desc")
+    got = {r.equnr: (r.reason, r.first_missing) for r in H.unreachable_nodes(
+        nodes.select("equnr", "parent"), walk, "equnr", "parent").collect()}
+    assert got == classify_by_walking_up(rows)
