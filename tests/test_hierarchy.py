@@ -170,3 +170,41 @@ def test_unreachable_matches_walking_up(spark, seed):
     got = {r.equnr: (r.reason, r.first_missing) for r in H.unreachable_nodes(
         nodes.select("equnr", "parent"), walk, "equnr", "parent").collect()}
     assert got == classify_by_walking_up(rows)
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_descendants_match_brute_force(spark, seed):
+    rnd = random.Random(seed)
+    rows = [(str(i), None if i < 4 or rnd.random() < 0.03 else str(rnd.randrange(0, i)), f"n{i}")
+            for i in range(0, 200)]
+    walk = H.walk_forest(spark.createDataFrame(rows, NODES), "equnr", "parent", "node_desc")
+    got = {r.equnr: (r.n_descendants, r.height) for r in H.descendant_counts(walk, "equnr").collect()}
+    children = {}
+    for i, p, _ in rows:
+        children.setdefault(p, []).append(i)
+
+    def below(i):
+        n, h = 0, 0
+        for c in children.get(i, []):
+            cn, ch = below(c)
+            n, h = n + cn + 1, max(h, ch + 1)
+        return n, h
+    assert got == {i: below(i) for i in got}
+    assert set(got) == set(dfs_paths(rows))
+
+
+def test_level_columns_equal_explode_and_pivot(spark):
+    rnd = random.Random(8)
+    paths = []
+    for i in range(120):
+        parts = ["".join(rnd.choice("ab /") for _ in range(rnd.randrange(0, 4)))
+                 for _ in range(rnd.randrange(1, 20))]
+        paths.append((str(i), "/" + "/".join(parts)))
+    df = spark.createDataFrame(paths, "equnr string, path string")
+    spread = H.level_columns(df, n=16)
+    pivoted = (df.select("equnr", F.posexplode(F.split("path", "/")).alias("pos", "v"))
+               .filter((F.col("pos") >= 1) & (F.col("pos") <= 16))
+               .groupBy("equnr").pivot("pos", list(range(1, 17))).agg(F.first("v")))
+    a = {r.equnr: tuple(r[f"level{i}"] for i in range(1, 17)) for r in spread.collect()}
+    b = {r.equnr: tuple(r[str(i)] for i in range(1, 17)) for r in pivoted.collect()}
+    assert a == b
