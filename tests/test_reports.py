@@ -95,3 +95,19 @@ def test_failed_replace_keeps_previous_table(spark, db):
     assert sorted(r.k for r in spark.table(target).collect()) == [1, 2]
     replace_table(spark.createDataFrame([(3,)], "k int"), target)
     assert [r.k for r in spark.table(target).collect()] == [3]
+
+
+def test_rerun_after_a_kill_between_renames(spark, db):
+    publish_reports(spark, db, "ESG").collect()
+    report = f"{db}.rpt_esg_a"
+    # The state a run killed between its two renames leaves behind.
+    spark.sql(f"ALTER TABLE {quote(report)} RENAME TO {quote(report + '__previous')}")
+    replace_table(spark.createDataFrame([(7, "z")], "k int, v string"), report + "__staging_x")
+    spark.sql(f"ALTER TABLE {quote(report + '__staging_x')} RENAME TO {quote(report + '__staging')}")
+    assert not spark.catalog.tableExists(report)
+    got = _status(publish_reports(spark, db, "ESG"))
+    assert got["vw_esg_a"][2] == "ok" and got["vw_esg_b"][2] == "ok"
+    assert all(r.rows_match and r.read_view_ok
+               for r in report_sync_status(spark, db, "ESG").collect())
+    assert not spark.catalog.tableExists(report + "__previous")
+    assert not spark.catalog.tableExists(report + "__staging")
