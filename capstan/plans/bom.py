@@ -319,6 +319,29 @@ def tree_bom_coverage(structure: DataFrame, links: DataFrame, items: DataFrame)
                     F.coalesce("n_priced", F.lit(0)).cast("bigint").alias("n_priced")))
 
 
+def material_where_used(items: DataFrame, structure: DataFrame) -> DataFrame:
+    """Where each material is used: live items, equipment, BOMs and qualifying trees,
+    with the total installed quantity over distinct items.
+
+    Items are reduced to one row per (equipment, BOM, item, counter, material,
+    quantity) and joined to one tree per equipment; every count is then a partially
+    aggregated distinct count per material.
+    """
+    rows = _reduced(items, "equnr", "bill_of_material", "bom_item_node_number",
+                    "internal_counter_stpo", "material", "installed_qty")
+    trees = structure.select(F.col("equip_limiter").alias("equnr"), "level1").distinct()
+    per_item = (rows.groupBy("material", "equnr", "bill_of_material", "bom_item_node_number")
+                .agg(F.sum("installed_qty").alias("__qty")))
+    return (per_item.join(trees, "equnr", "left")
+            .groupBy("material")
+            .agg(F.countDistinct("equnr", "bill_of_material", "bom_item_node_number")
+                 .alias("n_items"),
+                 F.countDistinct("equnr").alias("n_equipment"),
+                 F.countDistinct("bill_of_material").alias("n_boms"),
+                 F.countDistinct("level1").alias("n_trees"),
+                 F.sum("__qty").cast("decimal(38,3)").alias("total_installed_qty")))
+
+
 def top_materials(latest: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` materials used by the most latest stock items.
 
@@ -545,6 +568,12 @@ def tree_bom_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return tree_bom_coverage(structure, links, items)
 
 
+def material_where_used_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each material of live BOM items is used, with total installed quantity."""
+    sp = SpareParts(spark, source_dir)
+    return material_where_used(sp.items(valued=False), sp.structure())
+
+
 def top_materials_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty materials used by the most latest stock items."""
     return top_materials(latest_bom_items(read_table(spark, source_dir, "stpo")))
