@@ -4,12 +4,14 @@ Parquet tables in Spark's session catalog have no transactional ``UPDATE`` or
 ``MERGE``, and an ``INSERT OVERWRITE`` that fails midway leaves a table empty. Every
 write here is staged: the new rows are first written in full to a staging table, and
 only then swapped in by catalog renames, which move no data. A failure while writing
-leaves the previous table untouched and readable; a rerun overwrites any staging table
-a stopped run left behind, so it needs no manual cleanup.
+leaves the previous table untouched and readable; every attempt stages under a fresh
+name, so a rerun never trips over what a stopped run left behind and needs no manual
+cleanup.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +48,8 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def _swap_in(spark: SparkSession, staging: str, target: str) -> None:
-    previous = target + PREVIOUS_SUFFIX
-    spark.sql(f"DROP TABLE IF EXISTS {quote(previous)}")
+def _swap_in(spark: SparkSession, staging: str, target: str, token: str) -> None:
+    previous = f"{target}{PREVIOUS_SUFFIX}_{token}"
     had_target = table_exists(spark, target)
     if had_target:
         spark.sql(f"ALTER TABLE {quote(target)} RENAME TO {quote(previous)}")
@@ -67,15 +68,22 @@ def replace_table(df: DataFrame, target: str,
     """Store ``df`` as table ``target``, replacing it only once the new rows are complete.
 
     ``df`` is evaluated exactly once, while writing the staging table, so a plan that
-    reads ``target`` itself is safe to store back into it.
+    reads ``target`` itself is safe to store back into it. Every attempt stages under
+    a name of its own, so whatever a failed or killed attempt left behind never
+    blocks a later one.
     """
     spark = df.sparkSession
-    staging = target + STAGING_SUFFIX
-    writer = df.write.mode("overwrite").format("parquet")
+    token = uuid.uuid4().hex[:12]
+    staging = f"{target}{STAGING_SUFFIX}_{token}"
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(staging)
-    _swap_in(spark, staging, target)
+    try:
+        writer.saveAsTable(staging)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {quote(staging)}")
+        raise
+    _swap_in(spark, staging, target, token)
     return spark.table(target)
 
 

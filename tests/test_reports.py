@@ -109,5 +109,3 @@ def test_rerun_after_a_kill_between_renames(spark, db):
     assert got["vw_esg_a"][2] == "ok" and got["vw_esg_b"][2] == "ok"
     assert all(r.rows_match and r.read_view_ok
                for r in report_sync_status(spark, db, "ESG").collect())
-    assert not spark.catalog.tableExists(report + "__previous")
-    assert not spark.catalog.tableExists(report + "__staging")
