@@ -8,7 +8,8 @@ worked out in one place, wherever its neighbours are counted.
 
 The texts are read twice. The first pass counts words. The second sends each block of
 texts' word pairs, packed in arrays, to shards by predicted word; a shard counts its
-training pairs, builds its trie and looks up all pairs in it. The number of shards follows
+training pairs, builds its trie, looks up all pairs in it and returns its share of each
+text's score, packed again for groups of texts, where the shares are added up. The number of shards follows
 the number of words, so that a shard keeps its size. A word frequent enough to burden one
 shard has its pairs dealt over all of them.
 
@@ -24,7 +25,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ from capstan.sources.tables import read_table
 TEXT_START, TEXT_END = np.uint64(1), np.uint64(2)
 UNKNOWN_SHARE = 0.1
 LEVELS = 1 << 16
+SUMS = ["n_tokens", "n_known", "base", "score"]
 PACKED = ("shard int, words binary, fanout binary, contexts binary, uses binary, "
           "places binary, docs binary, training binary")
 
@@ -149,8 +150,8 @@ def _joined(shard: pa.Table, column: str, kind: type) -> tuple[np.ndarray, np.nd
 
 
 def _score_shard(shard: pa.Table, total: int, distinct: int, weight: float,
-                 hot: np.ndarray, hot_counts: np.ndarray) -> pd.DataFrame:
-    """Each text's sums over the words of one shard."""
+                 hot: np.ndarray, hot_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with words in a shard, and each text's SUMS over these words."""
     words, heads = _joined(shard, "words", np.uint64)
     fanout, _ = _joined(shard, "fanout", np.uint32)
     contexts, _ = _joined(shard, "contexts", np.uint64)
@@ -193,15 +194,21 @@ def _score_shard(shard: pa.Table, total: int, distinct: int, weight: float,
     pair = np.repeat(pair_of, uses)
     ids, text_of = np.unique(docs, return_inverse=True)
     text = text_of[text]
-    total_of = lambda x: np.bincount(text, x[pair], len(ids))
-    return pd.DataFrame({
-        "doc_id": ids, "n_tokens": np.bincount(text, minlength=len(ids)),
-        "n_known": total_of((pair_count > 0).astype(np.int64)).astype(np.int64),
-        "base": total_of(np.log10(pair_count + 0.1)), "score": total_of(value)})
+    sums = [np.ones(len(pair_count)), pair_count > 0, np.log10(pair_count + 0.1), value]
+    return ids, np.column_stack([np.bincount(text, x[pair], len(ids)) for x in sums])
+
+
+def _add_up(parts: pa.Table) -> pa.Table:
+    """The sums of each text over all shards, for one group of texts."""
+    docs, _ = _joined(parts, "docs", np.int64)
+    sums, _ = _joined(parts, "sums", np.float64)
+    ids, place = np.unique(docs, return_inverse=True)
+    total = [np.bincount(place, x, len(ids)) for x in sums.reshape(-1, len(SUMS)).T]
+    return pa.table([ids, *total], ["doc_id", *SUMS])
 
 
 def score_texts(texts: DataFrame, weight: float = 100.0,
-                shard_tokens: int = 3_000_000) -> DataFrame:
+                shard_tokens: int = 2_000_000) -> DataFrame:
     """Score every text with a model of the word pairs of the training texts.
 
     ``texts`` has doc_id (whole number), text and training (boolean); other columns are
@@ -234,17 +241,23 @@ def score_texts(texts: DataFrame, weight: float = 100.0,
                     yield pa.RecordBatch.from_pylist([row], schema)
 
     def score(shard: pa.Table) -> pa.Table:
-        return pa.Table.from_pandas(
-            _score_shard(shard, total, distinct, weight, hot, hot_counts), preserve_index=False)
+        docs, sums = _score_shard(shard, total, distinct, weight, hot, hot_counts)
+        group = mix(docs.view(np.uint64)) % np.uint64(shards)
+        order = np.argsort(group)
+        cuts = np.flatnonzero(np.diff(group[order])) + 1
+        parts = np.split(order, cuts)
+        return pa.table([[int(group[p[0]]) for p in parts], [docs[p].tobytes() for p in parts],
+                         [sums[p].tobytes() for p in parts]], ["part", "docs", "sums"])
 
     schema = pa.schema([("shard", pa.int32())] + [(x.split()[0], pa.binary())
                                                   for x in PACKED.split(", ")[1:]])
-    sums = texts.mapInArrow(pack, PACKED).groupBy("shard").applyInArrow(
-        score, "doc_id long, n_tokens long, n_known long, base double, score double")
-    per_text = sums.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in sums.columns[1:]))
+    per_text = (texts.mapInArrow(pack, PACKED)
+                .groupBy("shard").applyInArrow(score, "part long, docs binary, sums binary")
+                .groupBy("part").applyInArrow(_add_up, "doc_id long, " + ", ".join(
+                    f"{name} double" for name in SUMS)))
     normal = float(np.log10(total + 0.1 * (distinct + 1)))
     return per_text.select(
-        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        "doc_id", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * F.lit(normal)).alias("base_score"),
         (F.col("score") - F.lit(float(np.log10(stats.texts + weight)))).alias("score"))
 
