@@ -135,4 +135,4 @@ def document_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
     mixed = mix_documents(read_table(spark, source_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken",
                         F.get("positions", F.lit(0)).alias("first_position")).orderBy(
-        F.asc_nulls_last("first_position"))
+        F.asc_nulls_last("first_position"), "doc_id")
