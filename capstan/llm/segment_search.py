@@ -82,7 +82,11 @@ class QueryBlock:
                 query, row = query[on], row[on]
         other = self.ids[query] != ids[row]
         query, row = query[other], row[other]
-        score = np.einsum("ij,ij->i", self.vectors[query], vectors[row])
+        if len(query) * 8 > slack.size:
+            score = (self.vectors.astype(float) @ vectors.T.astype(float))[query, row]
+            score = score.astype(np.int64)
+        else:
+            score = np.einsum("ij,ij->i", self.vectors[query], vectors[row])
         on = score >= self.floor[query]
         query, row, score = query[on], row[on], score[on]
         cuts = np.searchsorted(query, np.arange(len(self.ids) + 1))
