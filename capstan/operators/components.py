@@ -17,8 +17,7 @@ from capstan.session import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, id_col: str = "id",
-                         src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
+                         src: str = "src", dst: str = "dst") -> DataFrame:
     """Returns ``(id_col, component, component_size)`` for every node.
 
     ``component`` is the smallest id of the node's connected group. Edges whose ends
@@ -30,7 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, id_col: str = "id",
     both = materialize(both, "edges")
     labels = nodes.select(F.col(id_col).alias("v")).distinct().withColumn("label", F.col("v"))
     labels = materialize(labels, "labels")
-    for _ in range(max_rounds):
+    while True:
         offers = (both.join(labels.withColumnRenamed("v", "a"), "a")
                   .groupBy(F.col("b").alias("v")).agg(F.min("label").alias("offer")))
         step = (labels.join(offers, "v", "left")
@@ -48,8 +47,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, id_col: str = "id",
         labels = nxt.select("v", "label")
         if progress.get["changed"] == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select(F.col("v").alias(id_col), F.col("label").alias("component"),

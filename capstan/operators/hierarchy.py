@@ -28,7 +28,7 @@ class HierarchyTooDeep(RuntimeError):
 
 def walk_forest(nodes: DataFrame, id_col: str, parent_col: str,
                 label_col: str | None = None, roots: Column | None = None,
-                max_depth: int = 100, sep: str = "/") -> DataFrame:
+                max_depth: int | None = None, sep: str = "/") -> DataFrame:
     """One row per root-to-node path reachable from a root.
 
     ``roots`` selects the starting nodes (default: NULL parent); roots are not extended
@@ -70,7 +70,7 @@ def walk_forest(nodes: DataFrame, id_col: str, parent_col: str,
             progress, F.count(F.when(~F.col("__done"), 1)).alias("pending"),
             F.max(F.when(F.col("__done"), F.col(DEPTH))).alias("deepest")), "walk")
         summary = progress.get
-        if summary["deepest"] is not None and summary["deepest"] > max_depth:
+        if max_depth is not None and (summary["deepest"] or 0) > max_depth:
             raise HierarchyTooDeep(f"hierarchy walk exceeds {max_depth} levels")
         # Rows resolved in this round are kept as they are; only pending rows move on,
         # so no round rewrites the rows finished before it.
@@ -170,8 +170,7 @@ def unreachable_nodes(nodes: DataFrame, reached: DataFrame, id_col: str,
     lost = nodes.join(reached.select(id_col).distinct(), id_col, "left_anti")
     flagged = (lost.join(ids, lost[parent_col] == ids["__id"], "left")
                .withColumn("__head", F.col("__id").isNull()).drop("__id"))
-    chains = walk_forest(flagged, id_col, parent_col, roots=F.col("__head"),
-                         max_depth=1 << 30)
+    chains = walk_forest(flagged, id_col, parent_col, roots=F.col("__head"),)
     heads = flagged.filter("__head").select(F.col(id_col).alias(ROOT),
                                             F.col(parent_col).alias("first_missing"))
     missing = chains.select(id_col, ROOT).join(heads, ROOT).select(id_col, "first_missing")

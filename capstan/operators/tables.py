@@ -14,8 +14,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 STAGING_SUFFIX = "__staging"
 PREVIOUS_SUFFIX = "__previous"
@@ -87,11 +88,19 @@ def replace_table(df: DataFrame, target: str,
     return spark.table(target)
 
 
+def _strict_cast(value: Column, field: StructField) -> Column:
+    """Cast to the type of ``field``; a value that does not fit fails the job, whether or
+    not the session uses ANSI rules."""
+    cast = value.try_cast(field.dataType)
+    problem = F.raise_error(F.concat(F.lit(f"{field.name} can't hold "), value.cast("string")))
+    return F.when(value.isNotNull() & cast.isNull(), problem).otherwise(cast)
+
+
 def reload_table(source: DataFrame, target: str) -> DataFrame:
     """Fully reload an existing table from ``source``, keeping the table's own schema.
 
-    Columns are matched by position and cast to the table's types with ANSI casts, so a
-    value that does not fit fails the job. A different column count also fails. The
+    Columns are matched by position and cast to the table's types; a value that does
+    not fit fails the job. A different column count also fails. The
     rows are staged before the swap, so any failure leaves the old rows readable.
     """
     spark = source.sparkSession
@@ -100,7 +109,7 @@ def reload_table(source: DataFrame, target: str) -> DataFrame:
     if len(source.columns) != len(fields):
         raise ValueError(
             f"{target} has {len(fields)} columns but the source has {len(source.columns)}")
-    aligned = source.select(*[F.col(f"`{src}`").cast(f.dataType).alias(f.name)
+    aligned = source.select(*[_strict_cast(F.col(f"`{src}`"), f).alias(f.name)
                               for src, f in zip(source.columns, fields)])
     return replace_table(aligned, target)
 

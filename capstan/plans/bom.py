@@ -457,11 +457,18 @@ class SpareParts:
     def latest(self) -> DataFrame:
         return latest_bom_items(self.stpo)
 
+    def linked(self, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Latest items and live statuses of the linked BOMs alone. Both keys hold the BOM,
+        so the other BOMs' rows can go before the latest ones are found."""
+        boms = links.select("stlnr").distinct()
+        return (latest_bom_items(self.stpo.join(boms, "stlnr", "left_semi")),
+                live_bom_status(self.stas.join(boms, "stlnr", "left_semi")))
+
     def items(self, valued: bool = True) -> DataFrame:
         """BOM items; ``valued=False`` leaves out the per-plant valuation join, for
         reports that reduce to distinct item values and never read its columns."""
-        core = bom_items_core(bom_links(self.eqst, self.structure()), self.latest(),
-                              live_bom_status(self.stas), self.a909, self.konp, self.inob,
+        links = materialize(bom_links(self.eqst, self.structure()), "links")
+        core = bom_items_core(links, *self.linked(links), self.a909, self.konp, self.inob,
                               self.ausp)
         return add_valuation(core, self.mbew) if valued else core
 

@@ -73,7 +73,7 @@ def hierarchy_nodes(master: DataFrame) -> DataFrame:
     return master.select("equnr", "parent", "node_desc").distinct()
 
 
-def hierarchy_walk(master: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def hierarchy_walk(master: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Root-to-node walk of the master forest, with root, depth, path and lineage."""
     return H.walk_forest(hierarchy_nodes(master), "equnr", "parent", "node_desc",
                          max_depth=max_depth, sep=SEPARATOR)
@@ -126,7 +126,8 @@ def equipment_structure(walk: DataFrame, eqkt: DataFrame, equi: DataFrame) -> Da
 
 
 def structure_from_tables(equz: DataFrame, eqkt: DataFrame, equi: DataFrame) -> DataFrame:
-    return equipment_structure(hierarchy_walk(equipment_master(equz, eqkt, equi)), eqkt, equi)
+    return equipment_structure(
+        hierarchy_walk(equipment_master(equz, eqkt, equi), MAX_DEPTH), eqkt, equi)
 
 
 def depth_overflow(structure: DataFrame) -> DataFrame:

@@ -131,12 +131,12 @@ def late_changes(stpo: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1)
     prior = per_counter.select(*item, "__counter",
                                F.max("__stamp").over(lower).alias("prior_max_stamp"))
-    seconds = (F.unix_micros(F.to_timestamp("prior_max_stamp"))
-               - F.unix_micros(F.to_timestamp("recordstamp")))
+    # The stamps have no time zone, so their difference must not pass through one.
+    lag = (F.col("prior_max_stamp") - F.col("recordstamp")).cast("interval second")
     return (rows.join(prior, item + ["__counter"])
             .filter(F.col("recordstamp") < F.col("prior_max_stamp"))
             .select(*item, "stpoz", "recordstamp", "prior_max_stamp",
-                    F.floor(seconds / 1_000_000).cast("bigint").alias("lag_seconds")))
+                    lag.cast("bigint").alias("lag_seconds")))
 
 
 # ---------------------------------------------------------------- jobs

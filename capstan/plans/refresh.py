@@ -61,9 +61,10 @@ def refresh_spare_parts(spark: SparkSession, source_dir: str,
               f"SELECT * FROM {quote(f'{database}.class_type_seed')}")
     master = publish("equipment_master", EQ.equipment_master(sp.equz, sp.eqkt, sp.equi))
     structure = publish("equipment_structure",
-                        EQ.equipment_structure(EQ.hierarchy_walk(master), sp.eqkt, sp.equi))
-    publish("bom_items", B.bom_items(B.bom_links(sp.eqst, structure), sp.latest(),
-                                     B.live_bom_status(sp.stas), sp.a909, sp.konp, sp.inob,
+                        EQ.equipment_structure(EQ.hierarchy_walk(master, EQ.MAX_DEPTH), sp.eqkt,
+                                               sp.equi))
+    links = B.bom_links(sp.eqst, structure)
+    publish("bom_items", B.bom_items(links, *sp.linked(links), sp.a909, sp.konp, sp.inob,
                                      sp.ausp, sp.mbew))
     schema = T.StructType([T.StructField("object_name", T.StringType()),
                            T.StructField("n_rows", T.LongType())])

@@ -12,7 +12,6 @@ landing table are skipped, which makes loading the same files again a no-op.
 
 from __future__ import annotations
 
-import os
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capstan.operators.tables import ensure_database, replace_table, table_exists
-from capstan.sources.tables import DECLARED_SCHEMAS
+from capstan.sources.tables import DECLARED_SCHEMAS, qualified_path, table_path
 
 DATABASE = "landing"
 SOURCE_FILE = "_source_file"
@@ -86,9 +85,9 @@ def check_footers(batches):
 
 
 def list_files(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    path = os.path.join(source_dir, f"{table}.parquet")
+    path = table_path(source_dir, table)
     reader = spark.read.format("binaryFile")
-    if os.path.isdir(path):
+    if qualified_path(spark, path)[1]:
         files = reader.option("recursiveFileLookup", "true").option(
             "pathGlobFilter", "*.parquet").load(path)
     else:

@@ -60,6 +60,15 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def qualified_path(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """The full URI of a path in any file system that Spark can read, and whether it is a
+    folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    uri = system.makeQualified(place)
+    return uri.toString(), system.exists(uri) and system.getFileStatus(uri).isDirectory()
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one table of a source folder; Parquet column pruning and filter pushdown apply."""
     return spark.read.parquet(table_path(source_dir, name))

@@ -28,7 +28,7 @@ from capstan.operators.tables import ensure_database, replace_table, table_exist
 from capstan.operators.versions import latest_rows
 from capstan.plans import bom as B
 from capstan.session import checkpoint_root
-from capstan.sources.tables import DECLARED_SCHEMAS
+from capstan.sources.tables import DECLARED_SCHEMAS, qualified_path, table_path
 
 DATABASE = "spare_parts_stream"
 BATCH = "_batch_id"
@@ -52,8 +52,8 @@ def read_changes(spark: SparkSession, folder: str, table: str,
     reader = spark.readStream.schema(DECLARED_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = os.path.join(folder, f"{table}.parquet")
-    if os.path.isdir(path):
+    path = table_path(folder, table)
+    if qualified_path(spark, path)[1]:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
@@ -65,7 +65,7 @@ def stream_checkpoint(spark: SparkSession, name: str, source: str, target: str)
     so progress is kept per application; a persistent catalog keeps it per source and
     target.
     """
-    scope = f"{os.path.abspath(source)}->{target}"
+    scope = f"{qualified_path(spark, source)[0]}->{target}"
     if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
         scope = f"{target}@{spark.sparkContext.applicationId}"
     digest = hashlib.sha1(scope.encode()).hexdigest()[:16]
@@ -254,28 +254,28 @@ def change_volume_by_day(spark: SparkSession, folder: str, database: str = DATAB
     return result
 
 
-def feed_database(source_dir: str) -> str:
+def feed_database(spark: SparkSession, source_dir: str) -> str:
     """Database of the products maintained from one source feed; each feed keeps its own
     state tables, so feeds never merge into each other's state."""
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    digest = hashlib.sha1(qualified_path(spark, source_dir)[0].encode()).hexdigest()[:10]
     return f"{DATABASE}_{digest}"
 
 
 def stream_latest_bom_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest BOM stock items maintained from a change stream."""
-    return stream_latest_bom_items(spark, source_dir, feed_database(source_dir))
+    return stream_latest_bom_items(spark, source_dir, feed_database(spark, source_dir))
 
 
 def stream_live_bom_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live item alternatives maintained from a status stream."""
-    return stream_live_bom_status(spark, source_dir, feed_database(source_dir))
+    return stream_live_bom_status(spark, source_dir, feed_database(spark, source_dir))
 
 
 def stream_equipment_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current equipment segments upserted from a segment stream."""
-    return stream_equipment_current(spark, source_dir, feed_database(source_dir))
+    return stream_equipment_current(spark, source_dir, feed_database(spark, source_dir))
 
 
 def change_volume_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily BOM item and status changes from the change streams."""
-    return change_volume_by_day(spark, source_dir, feed_database(source_dir))
+    return change_volume_by_day(spark, source_dir, feed_database(spark, source_dir))
