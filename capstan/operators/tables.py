@@ -1,12 +1,14 @@
 """Failure-safe table writes for the session catalog.
 
 Parquet tables in Spark's session catalog have no transactional ``UPDATE`` or
-``MERGE``, and an ``INSERT OVERWRITE`` that fails midway leaves a table empty. Every
-write here is staged: the new rows are first written in full to a staging table, and
-only then swapped in by catalog renames, which move no data. A failure while writing
-leaves the previous table untouched and readable; every attempt stages under a fresh
-name, so a rerun never trips over what a stopped run left behind and needs no manual
-cleanup.
+``MERGE``, and an ``INSERT OVERWRITE`` that fails midway leaves a table empty. Here every
+version of a table is written in full to a folder of its own, and one catalog call then
+points the table at that folder. No data moves, and whoever reads the table finds the old
+rows or the new ones, wherever a run stops. A rerun needs no manual cleanup.
+
+Folders that a run wrote and no longer needs are removed by that run. The folder that an
+earlier application left behind stays, for readers still using it and for its owner to
+delete.
 """
 
 from __future__ import annotations
@@ -16,10 +18,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
-STAGING_SUFFIX = "__staging"
-PREVIOUS_SUFFIX = "__previous"
+# Folder of the current version of each table that this process wrote, by application.
+_written: dict[tuple[str, str], str] = {}
 
 
 def quote(name: str) -> str:
@@ -49,42 +51,67 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def _swap_in(spark: SparkSession, staging: str, target: str, token: str) -> None:
-    previous = f"{target}{PREVIOUS_SUFFIX}_{token}"
-    had_target = table_exists(spark, target)
-    if had_target:
-        spark.sql(f"ALTER TABLE {quote(target)} RENAME TO {quote(previous)}")
-    try:
-        spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(target)}")
-    except Exception:
-        if had_target:
-            spark.sql(f"ALTER TABLE {quote(previous)} RENAME TO {quote(target)}")
-        raise
-    spark.sql(f"DROP TABLE IF EXISTS {quote(previous)}")
-    spark.catalog.refreshTable(target)
+def version_folder(spark: SparkSession, target: str) -> str:
+    """A fresh folder for one version of ``target``, beside the database's other tables."""
+    database, _, table = target.rpartition(".")
+    place = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{place.rstrip('/')}/{table}-{uuid.uuid4().hex}"
+
+
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def keep_only_version(spark: SparkSession, target: str, folder: str) -> None:
+    """Note ``folder`` as the current version of ``target`` and remove the version before it,
+    if this process wrote that one."""
+    before = _written.get((spark.sparkContext.applicationId, target.lower()))
+    _written[spark.sparkContext.applicationId, target.lower()] = folder
+    if before:
+        _remove_folder(spark, before)
+
+
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
+def _can_switch(spark: SparkSession, target: str, schema: StructType) -> bool:
+    """Whether a folder of Parquet files with ``schema`` can serve ``target`` as it is."""
+    details = {r["col_name"]: r["data_type"]
+               for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote(target)}").collect()}
+    return (details.get("Provider", "").lower() == "parquet"
+            and "# Partition Information" not in details
+            and _columns(spark.table(target).schema) == _columns(schema))
+
+
+def _point_at(spark: SparkSession, target: str, folder: str, schema: StructType) -> None:
+    if table_exists(spark, target):
+        if _can_switch(spark, target, schema):
+            spark.sql(f"ALTER TABLE {quote(target)} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(target)
+            return
+        spark.sql(f"DROP TABLE {quote(target)}")
+    spark.catalog.createTable(target, path=folder, source="parquet", schema=schema)
 
 
-def replace_table(df: DataFrame, target: str,
-                  partition_by: Sequence[str] | None = None) -> DataFrame:
+def replace_table(df: DataFrame, target: str) -> DataFrame:
     """Store ``df`` as table ``target``, replacing it only once the new rows are complete.
 
-    ``df`` is evaluated exactly once, while writing the staging table, so a plan that
-    reads ``target`` itself is safe to store back into it. Every attempt stages under
-    a name of its own, so whatever a failed or killed attempt left behind never
-    blocks a later one.
+    ``df`` is evaluated exactly once, while its rows are written, so a plan that reads
+    ``target`` itself is safe to store back into it. A table whose columns change can't be
+    switched in one call: it is dropped and created again, and after a stop between the two
+    a rerun creates it.
     """
     spark = df.sparkSession
-    token = uuid.uuid4().hex[:12]
-    staging = f"{target}{STAGING_SUFFIX}_{token}"
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    folder = version_folder(spark, target)
     try:
-        writer.saveAsTable(staging)
+        df.write.mode("errorifexists").parquet(folder)
     except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {quote(staging)}")
+        _remove_folder(spark, folder)
         raise
-    _swap_in(spark, staging, target, token)
+    _point_at(spark, target, folder, df.schema)
+    keep_only_version(spark, target, folder)
     return spark.table(target)
 
 
@@ -101,7 +128,7 @@ def reload_table(source: DataFrame, target: str) -> DataFrame:
 
     Columns are matched by position and cast to the table's types; a value that does
     not fit fails the job. A different column count also fails. The
-    rows are staged before the swap, so any failure leaves the old rows readable.
+    rows are complete before the table changes, so any failure leaves the old ones readable.
     """
     spark = source.sparkSession
     existing = spark.table(target)

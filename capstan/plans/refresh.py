@@ -9,14 +9,19 @@ change batches to stored products by key instead of rebuilding them.
 
 from __future__ import annotations
 
-import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from capstan.operators.tables import ensure_database, quote, refresh_keys, replace_table
+from capstan.operators.tables import (
+    ensure_database,
+    keep_only_version,
+    quote,
+    refresh_keys,
+    replace_table,
+)
 from capstan.plans import bom as B
 from capstan.plans import equipment as EQ
 
@@ -72,24 +77,27 @@ def refresh_spare_parts(spark: SparkSession, source_dir: str,
 
 
 def export_partitioned(df: DataFrame, root: str, table: str, partition_by: str) -> DataFrame:
-    """Write ``df`` as a Parquet folder partitioned by ``partition_by`` and publish it.
+    """Write ``df`` as a Parquet folder partitioned by ``partition_by`` and publish it as the
+    view ``table``.
 
-    Every export goes to a new version folder under ``root``; only after the write has
-    committed is ``table`` pointed at it, so readers of the table never see a partly
-    written export and a rerun replaces the table's contents rather than adding to
-    them. Earlier version folders are left for readers still using them; retention of
-    old versions is the storage owner's decision.
+    Every export has a folder of its own, named after ``root``. Once it is complete, one
+    catalog call points the view at it, so readers see the export before or this one, whole,
+    and a rerun replaces rows instead of adding to them. The folder before is removed if this
+    process wrote it; older ones are left for readers still using them.
     """
     spark = df.sparkSession
-    stamp = datetime.datetime.now(datetime.UTC).strftime("%Y%m%dT%H%M%S")
-    location = f"{root.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").partitionBy(partition_by).parquet(location)
+    export = uuid.uuid4().hex
+    folder = f"{root.rstrip('/')}-{export}"
+    df.write.mode("errorifexists").partitionBy(partition_by).parquet(folder)
+    version = f"{table}_{export}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
-    spark.sql(f"CREATE TABLE {quote(table)} ({columns}) USING parquet "
-              f"PARTITIONED BY (`{partition_by}`) LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {quote(table)} RECOVER PARTITIONS")
-    return spark.table(table).select(*df.columns)
+    spark.sql(f"CREATE TABLE {quote(version)} ({columns}) USING parquet "
+              f"PARTITIONED BY (`{partition_by}`) LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {quote(version)} RECOVER PARTITIONS")
+    names = ", ".join(f"`{name}`" for name in df.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(table)} AS SELECT {names} FROM {quote(version)}")
+    keep_only_version(spark, table, folder)
+    return spark.table(table)
 
 
 def merge_equipment_changes(spark: SparkSession, target: str, equz: DataFrame,

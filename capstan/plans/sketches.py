@@ -1,9 +1,9 @@
 """Approximate statistics of BOM items for large tables.
 
-Distinct materials per BOM use HyperLogLog++ (``approx_count_distinct``); quantity
-quantiles use Spark's mergeable quantile summaries (``percentile_approx``). Both
-aggregate map-side in fixed memory per group, so a BOM or unit holding a large share
-of the rows costs no more memory than any other.
+Quantity quantiles use Spark's mergeable quantile summaries (``percentile_approx``), which
+aggregate map-side in fixed memory per group. Distinct materials and heavy materials are
+counted by partial aggregation, so a BOM, unit or material holding a large share of the
+rows costs no more memory than any other.
 """
 
 from __future__ import annotations
@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from capstan.sources.tables import read_table
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
 
 
-def approx_distinct_materials(stpo: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return (stpo.groupBy("stlnr")
-            .agg(F.approx_count_distinct("idnrk", rsd).alias("n_materials")))
+def approx_distinct_materials(stpo: DataFrame) -> DataFrame:
+    """Distinct materials per BOM. Most BOMs have a handful of rows, for which a sketch would
+    take far more memory than the materials themselves, so distinct pairs are counted."""
+    return (stpo.select("stlnr", "idnrk").distinct()
+            .groupBy("stlnr").agg(F.count("idnrk").alias("n_materials")))
 
 
 def approx_quantity_quantiles(stpo: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -5,14 +5,11 @@ files with the declared schema and keeps its progress in a checkpoint under the
 checkpoint folder.
 
 Every micro-batch is first reduced on its own (for example to its latest rows per
-item) and appended to a change log table, tagged with its batch id. An append commits
-all of its files or none, and the reductions are idempotent, so a batch replayed after
-a restart neither loses nor doubles anything. Per-batch work is proportional to the
-batch, not to the accumulated state. When a run ends, the log is compacted to the
-current state once and the product table is republished with a staged swap.
-
-Day-level change counts use Spark's own streaming aggregation state; each batch
-appends the updated absolute counts, and compaction keeps the newest count per key.
+item) and appended to a change log table, tagged with its batch id. A batch replayed after
+a restart neither loses nor doubles anything: its rows are equal, or its counts carry the
+same batch id. Per-batch work is proportional to the batch, not to the accumulated state,
+and no state is kept in executor memory. When a run ends, the log is compacted to the
+current state once, and one catalog call publishes the product table.
 """
 
 from __future__ import annotations
@@ -32,6 +29,7 @@ from capstan.sources.tables import DECLARED_SCHEMAS, qualified_path, table_path
 
 DATABASE = "spare_parts_stream"
 BATCH = "_batch_id"
+COMPACTED = "_compacted"
 
 LATEST_ITEM_COLUMNS = ["bom_category", "bill_of_material", "bom_item_node_number",
                        "internal_counter_stpo", "valid_from", "material", "installed_qty",
@@ -89,8 +87,8 @@ def _append_to_log(log: str, reduce: Callable[[DataFrame], DataFrame]):
 def _maintain(stream: DataFrame, name: str, source: str, database: str,
               reduce: Callable[[DataFrame], DataFrame],
               compact: Callable[[DataFrame], DataFrame],
-              publish: Callable[[DataFrame], DataFrame], output_mode: str = "append",
-              interval: str | None = None, compact_every: int | None = None):
+              publish: Callable[[DataFrame], DataFrame], interval: str | None = None,
+              compact_every: int | None = None):
     """Run the stream into ``<database>.<name>_log``, compacting and publishing.
 
     Without ``interval`` the stream processes everything available, compacts the log
@@ -111,7 +109,7 @@ def _maintain(stream: DataFrame, name: str, source: str, database: str,
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_and_publish(batch.sparkSession)
 
-    writer = (stream.writeStream.outputMode(output_mode)
+    writer = (stream.writeStream
               .option("checkpointLocation", stream_checkpoint(spark, name, source, log))
               .foreachBatch(handle))
     if interval:
@@ -131,19 +129,9 @@ def _newest_copy(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*data).agg(F.max(BATCH).alias(BATCH))
 
 
-def latest_item_rows(batch: DataFrame) -> DataFrame:
-    """Stock items of equipment BOMs in product layout."""
-    items = batch.filter((F.col("stlty") == B.ITEM_CATEGORY) & (F.col("postp") == B.STOCK_ITEM))
-    return items.select(
-        F.col("stlty").alias("bom_category"), F.col("stlnr").alias("bill_of_material"),
-        F.col("stlkn").alias("bom_item_node_number"),
-        F.col("stpoz").alias("internal_counter_stpo"), F.col("datuv").alias("valid_from"),
-        F.col("idnrk").alias("material"), F.col("menge").alias("installed_qty"),
-        F.col("potx1").alias("item_text"), F.col("clszu").alias("classification_number"))
-
-
-def _latest_items(rows: DataFrame) -> DataFrame:
-    return latest_rows(rows, B.ITEM_KEY, "internal_counter_stpo")
+def latest_logged_items(log: DataFrame) -> DataFrame:
+    """The latest versions among the logged items, each distinct row once."""
+    return _newest_copy(latest_rows(log, B.ITEM_KEY, "internal_counter_stpo"))
 
 
 def _latest_status(rows: DataFrame) -> DataFrame:
@@ -161,13 +149,14 @@ def stream_latest_bom_items(spark: SparkSession, folder: str, database: str = DA
     ensure_database(spark, database)
     target = f"{database}.latest_bom_items"
     stream = read_changes(spark, folder, "stpo", max_files_per_trigger)
-    result = _maintain(stream, "latest_bom_items", folder, database,
-                       lambda b: _latest_items(latest_item_rows(b)).distinct(),
-                       lambda log: _newest_copy(_latest_items(log)),
+    result = _maintain(stream, "bom_item_versions", folder, database, B.latest_bom_items,
+                       latest_logged_items,
                        lambda state: replace_table(state.select(*LATEST_ITEM_COLUMNS), target),
                        interval=interval, compact_every=compact_every)
     if result is None:
-        return _empty(spark, target, latest_item_rows(stream).schema)
+        none = spark.createDataFrame([], DECLARED_SCHEMAS["stpo"])
+        return _empty(spark, target,
+                      B.latest_bom_items(none).select(*LATEST_ITEM_COLUMNS).schema)
     return result
 
 
@@ -197,6 +186,14 @@ def stream_live_bom_status(spark: SparkSession, folder: str, database: str = DAT
     return result
 
 
+def merge_segments(rows: DataFrame) -> DataFrame:
+    """One row per equipment: the segment stamped last. Equal stamps are decided by the
+    newest batch, then by the other columns, so any arrival order gives the same row."""
+    order = ["recordstamp", *[c for c in rows.columns if c == BATCH]]
+    row = F.struct(*order, *[c for c in rows.columns if c not in order])
+    return rows.groupBy("equnr").agg(F.max(row).alias("row")).select("row.*").select(*rows.columns)
+
+
 def stream_equipment_current(spark: SparkSession, folder: str, database: str = DATABASE,
                              max_files_per_trigger: int | None = None,
                              interval: str | None = None, compact_every: int | None = None):
@@ -206,8 +203,8 @@ def stream_equipment_current(spark: SparkSession, folder: str, database: str = D
     stream = read_changes(spark, folder, "equz", max_files_per_trigger)
     columns = [f.name for f in DECLARED_SCHEMAS["equz"].fields]
     result = _maintain(stream, "equipment_current", folder, database,
-                       lambda b: b.filter(F.col("datbi") == "99991231").distinct(),
-                       _newest_copy,
+                       lambda b: merge_segments(b.filter(F.col("datbi") == "99991231")),
+                       merge_segments,
                        lambda state: replace_table(state.select(*columns), target),
                        interval=interval, compact_every=compact_every)
     if result is None:
@@ -220,9 +217,8 @@ def change_volume_by_day(spark: SparkSession, folder: str, database: str = DATAB
                          interval: str | None = None, compact_every: int | None = None):
     """Rows and distinct items changed per source table and day.
 
-    A streaming aggregation counts rows per (source, day, item) in the state store;
-    each batch appends the updated absolute counts, compaction keeps the newest count
-    per key, and the published table rolls them up per day.
+    Each batch logs its rows per (source, day, item); compaction adds them up per item, and
+    the published table rolls them up per day.
     """
     ensure_database(spark, database)
     item = ["stlty", "stlnr", "stlkn"]
@@ -234,12 +230,9 @@ def change_volume_by_day(spark: SparkSession, folder: str, database: str = DATAB
                 .select(F.lit(table).alias("source"),
                         F.to_date("recordstamp").alias("day"), *item))
 
-    counts = (tagged("stpo").unionByName(tagged("stas"))
-              .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")))
-
-    def newest(log: DataFrame) -> DataFrame:
-        return log.groupBy(*keys).agg(F.max_by("n_rows", BATCH).alias("n_rows"),
-                                      F.max(BATCH).alias(BATCH))
+    def count(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+                .withColumn(COMPACTED, F.lit(False)))
 
     def publish(state: DataFrame) -> DataFrame:
         return replace_table(
@@ -247,13 +240,28 @@ def change_volume_by_day(spark: SparkSession, folder: str, database: str = DATAB
             .agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_items")), target)
 
-    result = _maintain(counts, "change_counts", folder, database, lambda b: b, newest,
-                       publish, "update", interval=interval, compact_every=compact_every)
+    result = _maintain(tagged("stpo").unionByName(tagged("stas")), "item_change_counts", folder,
+                       database, count, lambda log: add_up_counts(log, keys), publish,
+                       interval=interval, compact_every=compact_every)
     if result is None:
         return _empty(spark, target, "source string, day date, n_rows bigint, n_items bigint")
     return result
 
 
+def add_up_counts(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Total ``n_rows`` per key over all logged batches, each batch counted once.
+
+    Compacted rows carry the newest batch id that they include. A batch up to that id that
+    appears again was replayed after the compaction, and a batch logged twice has equal rows.
+    """
+    newest, included = log.agg(F.max(BATCH), F.max(F.when(F.col(COMPACTED), F.col(BATCH)))).first()
+    pending = F.col(BATCH) > F.lit(-1 if included is None else included)
+    return (log.filter(F.col(COMPACTED) | pending)
+            .groupBy(*keys, BATCH, COMPACTED).agg(F.max("n_rows").alias("n_rows"))
+            .groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"))
+            .withColumns({COMPACTED: F.lit(True), BATCH: F.lit(newest).cast("bigint")}))
+
+
 def feed_database(spark: SparkSession, source_dir: str) -> str:
     """Database of the products maintained from one source feed; each feed keeps its own
     state tables, so feeds never merge into each other's state."""

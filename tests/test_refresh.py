@@ -12,6 +12,7 @@ from capstan.plans import equipment as EQ
 from capstan.plans.refresh import (
     BOM_UPSERT_COLUMNS,
     MASTER_UPSERT_COLUMNS,
+    export_partitioned,
     merge_bom_changes,
     merge_equipment_changes,
 )
@@ -63,3 +64,15 @@ def test_bom_merge_equals_rebuild_and_is_idempotent(spark):
     merge_bom_changes(spark, target, structure, tables, *late)
     assert rows_of_spark(spark.table(target)) == once
     assert once == rows_of_spark(items(tables["stpo"], tables["stas"]))
+
+
+def test_export_replaces_rows_and_keeps_plant_codes(spark, tmp_path):
+    db = f"export_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, db)
+    root = str(tmp_path / "items")
+    for rows in ([("a", "0110"), ("b", None)], [("c", "0110"), ("c", "0110"), ("d", None)]):
+        got = export_partitioned(spark.createDataFrame(rows, "item string, plant string"), root,
+                                 f"{db}.items", "plant")
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+    folder, = tmp_path.iterdir()
+    assert spark.read.parquet(str(folder)).count() == 3

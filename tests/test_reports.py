@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
 from pyspark.sql import types as T
 
+from capstan.operators import tables
 from capstan.operators.tables import ensure_database, quote, reload_table, replace_table
 from capstan.plans.reports import NO_MATCH, publish_reports, report_sync_status
 
@@ -97,15 +99,35 @@ def test_failed_replace_keeps_previous_table(spark, db):
     assert [r.k for r in spark.table(target).collect()] == [3]
 
 
-def test_rerun_after_a_kill_between_renames(spark, db):
-    publish_reports(spark, db, "ESG").collect()
-    report = f"{db}.rpt_esg_a"
-    # The state a run killed between its two renames leaves behind.
-    spark.sql(f"ALTER TABLE {quote(report)} RENAME TO {quote(report + '__previous')}")
-    replace_table(spark.createDataFrame([(7, "z")], "k int, v string"), report + "__staging_x")
-    spark.sql(f"ALTER TABLE {quote(report + '__staging_x')} RENAME TO {quote(report + '__staging')}")
-    assert not spark.catalog.tableExists(report)
-    got = _status(publish_reports(spark, db, "ESG"))
-    assert got["vw_esg_a"][2] == "ok" and got["vw_esg_b"][2] == "ok"
-    assert all(r.rows_match and r.read_view_ok
-               for r in report_sync_status(spark, db, "ESG").collect())
+@pytest.mark.parametrize("step, rows", [("_point_at", [1, 2]), ("keep_only_version", [3])])
+def test_a_stop_at_any_step_leaves_the_old_or_the_new_rows(spark, db, monkeypatch, step, rows):
+    target = f"{db}.stopped"
+    replace_table(spark.createDataFrame([(1,), (2,)], "k int"), target)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            replace_table(spark.createDataFrame([(3,)], "k int"), target)
+    assert sorted(r.k for r in spark.table(target).collect()) == rows
+    replace_table(spark.table(target).selectExpr("k + 10 AS k"), target)
+    assert sorted(r.k for r in spark.table(target).collect()) == [k + 10 for k in rows]
+
+
+def test_only_the_current_version_keeps_its_folder(spark, db):
+    target = f"{db}.folders"
+    for k in range(3):
+        replace_table(spark.createDataFrame([(k,)], "k int"), target)
+    place = spark.catalog.getDatabase(db).locationUri.removeprefix("file:")
+    assert len([n for n in os.listdir(place) if n.startswith("folders-")]) == 1
+
+
+def test_table_made_elsewhere_and_changed_columns(spark, db):
+    target = f"{db}.managed"
+    spark.createDataFrame([(1, "a")], "k int, v string").write.partitionBy("v").saveAsTable(target)
+    replace_table(spark.createDataFrame([(2, "b")], "k int, v string"), target)
+    assert [tuple(r) for r in spark.table(target).collect()] == [(2, "b")]
+    replace_table(spark.createDataFrame([(3.5,)], "x double"), target)
+    assert [tuple(r) for r in spark.table(target).collect()] == [(3.5,)]

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from capstan.plans import bom as B
+from capstan.sources.tables import DECLARED_SCHEMAS
 from capstan.streaming import changes
 from tests.conftest import data_dir, rows_of_spark
 
@@ -34,7 +35,7 @@ def test_latest_items_stream_equals_batch(spark, per_trigger):
     db = f"s_{uuid.uuid4().hex[:8]}"
     got = changes.stream_latest_bom_items(spark, folder, db, per_trigger)
     want = B.latest_bom_items(spark.read.parquet(os.path.join(folder, "stpo.parquet")))
-    assert rows_of_spark(got) == rows_of_spark(want.select(*changes.LATEST_ITEM_COLUMNS).distinct())
+    assert rows_of_spark(got) == rows_of_spark(want.select(*changes.LATEST_ITEM_COLUMNS))
 
 
 def test_live_status_stream_resumes_after_stop(spark):
@@ -94,15 +95,44 @@ def test_replayed_batch_changes_nothing(spark):
     db = f"s_{uuid.uuid4().hex[:8]}"
     ensure_database(spark, db)
     log = f"{db}.items_log"
-    def reduce(batch):
-        return changes._latest_items(changes.latest_item_rows(batch)).distinct()
-
-    handler = changes._append_to_log(log, reduce)
+    handler = changes._append_to_log(log, B.latest_bom_items)
     handler(stpo, 0)
     handler(stpo, 0)
-    compacted = changes._newest_copy(changes._latest_items(spark.table(log)))
-    want = B.latest_bom_items(stpo).select(*changes.LATEST_ITEM_COLUMNS).distinct()
-    assert rows_of_spark(compacted.select(*changes.LATEST_ITEM_COLUMNS)) == rows_of_spark(want)
+    compacted = changes.latest_logged_items(spark.table(log))
+    want = B.latest_bom_items(stpo)
+    assert rows_of_spark(compacted.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_items_that_differ_only_in_position_both_stay(spark):
+    folder = tempfile.mkdtemp(prefix="changes-")
+    rows = [("E", "B1", "1", "01", "20240101", "M1", "L", position, None, "ST", "", "007", "t",
+             None) for position in ("0010", "0020")]
+    spark.createDataFrame(rows, DECLARED_SCHEMAS["stpo"]).write.parquet(
+        os.path.join(folder, "stpo.parquet"))
+    got = changes.stream_latest_bom_items(spark, folder, f"s_{uuid.uuid4().hex[:8]}")
+    assert got.count() == 2
+
+
+def test_segments_merge_to_one_row_per_equipment(spark):
+    rows = [("A", "2024-01-01", "old", 5), ("A", "2024-02-01", "new", 1), ("B", None, "x", 0),
+            ("B", None, "x", 3)]
+    log = spark.createDataFrame(rows, "equnr string, recordstamp string, tidnr string, _batch_id int")
+    got = sorted(map(tuple, changes.merge_segments(log).collect()))
+    assert got == [("A", "2024-02-01", "new", 1), ("B", None, "x", 3)]
+
+
+def test_counts_add_up_once_per_batch_across_compactions(spark):
+    schema = "day string, n_rows int, _compacted boolean, _batch_id int"
+    first = spark.createDataFrame(
+        [("mon", 2, False, 0), ("mon", 2, False, 0), ("mon", 1, False, 1), ("tue", 4, False, 1)],
+        schema)
+    compacted = changes.add_up_counts(first, ["day"]).select("day", "n_rows", "_compacted",
+                                                             "_batch_id")
+    assert sorted(map(tuple, compacted.collect())) == [("mon", 3, True, 1), ("tue", 4, True, 1)]
+    later = compacted.union(spark.createDataFrame(
+        [("mon", 1, False, 1), ("tue", 4, False, 1), ("tue", 5, False, 2)], schema))
+    got = {r["day"]: r["n_rows"] for r in changes.add_up_counts(later, ["day"]).collect()}
+    assert got == {"mon": 3, "tue": 9}
 
 
 def test_running_stream_compacts_every_few_batches(spark):
