@@ -69,6 +69,29 @@ def equipment_master(equz: DataFrame, eqkt: DataFrame, equi: DataFrame) -> DataF
     ).distinct()
 
 
+def equipment_locations(master: DataFrame, iloa: DataFrame, adrc: DataFrame,
+                        t005t: DataFrame) -> DataFrame:
+    """The equipment master with each equipment's location, address and English country name.
+
+    Equipment without one of them stays, with NULL in the missing columns. Every version of
+    an address counts. The address of each location is found first, from the small tables
+    alone, so the equipment is joined once, whatever share of it one address serves.
+    """
+    countries = t005t.filter(F.col("spras") == ENGLISH).select(
+        F.col("land1").alias("country"), "landx", "spras").distinct()
+    addresses = adrc.select(
+        F.col("addrnumber").alias("address_key"), "country", F.col("country").alias("t_key"),
+        "city1", "name1", "name2", "post_code1", "sort1", "street", "str_suppl1", "title").distinct()
+    locations = (iloa.select(F.col("iloan").alias("iloa_key"), "aufnr",
+                             F.col("adrnr").alias("address_key")).distinct()
+                 .join(addresses.join(countries, "country", "left"), "address_key", "left"))
+    return (master.join(locations, "iloa_key", "left")
+            .select(*master.columns, "aufnr", "address_key", "country", "t_key", "city1", "name1",
+                    "name2", "post_code1", "sort1", "street", "str_suppl1", "title", "landx",
+                    "spras")
+            .distinct())
+
+
 def hierarchy_nodes(master: DataFrame) -> DataFrame:
     return master.select("equnr", "parent", "node_desc").distinct()
 
@@ -207,6 +230,14 @@ def equipment_master_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_view(equipment_master(*_tables(spark, source_dir)), "equipment_master")
 
 
+def equipment_locations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The equipment master with location, postal address and English country name."""
+    return equipment_locations(equipment_master(*_tables(spark, source_dir)),
+                               read_table(spark, source_dir, "iloa"),
+                               read_table(spark, source_dir, "adrc"),
+                               read_table(spark, source_dir, "t005t"))
+
+
 def current_equipment_periods_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The open-ended segment of every equipment, repeats once."""
     return current_segments(read_table(spark, source_dir, "equz")).distinct()

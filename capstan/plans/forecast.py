@@ -9,6 +9,7 @@ The forecast is stored as a table and capped on the stored table.
 from __future__ import annotations
 
 import datetime
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,6 +238,43 @@ def need_reached_year(capped: DataFrame, start: int = FORECAST_START,
                  .alias("final_hospitals")))
 
 
+# Factors on the patients that a centre treats per year.
+SCENARIOS = {"smaller centres": 0.75, "unchanged": 1.0, "larger centres": 1.25}
+
+
+def forecast_scenarios(history: DataFrame, scenarios: dict[str, float] | None = None,
+                       cap_from: int = FORECAST_START) -> DataFrame:
+    """The capped forecast under each assumption of how many patients a centre treats.
+
+    The trends don't depend on the assumption, but the centres needed, and so the cap, do.
+    """
+    patients = "number_of_patients_per_hospital_per_year"
+    runs = [cap_forecast(forecast_rows(history.withColumn(patients, F.col(patients) * factor)),
+                         cap_from).select(F.lit(name).alias("scenario"), *FORECAST_COLS)
+            for name, factor in (SCENARIOS if scenarios is None else scenarios).items()]
+    return functools.reduce(DataFrame.unionByName, runs)
+
+
+def regional_capacity_outlook(history: DataFrame, capped: DataFrame) -> DataFrame:
+    """Centres, need and shortfall per regional unit and year, over history and forecast.
+
+    Each country counts once a year, with its largest values, in every unit that its history
+    names. One country's surplus never offsets another's shortfall.
+    """
+    per_country = (capped.groupBy("country", F.col("year").cast("int").alias("year"))
+                   .agg(F.max("hospitals").alias("centres"),
+                        F.max("number_of_stroke_centers_needed").alias("need")))
+    units = history.filter(F.col("ropu").isNotNull()).select("country", "ropu").distinct()
+    centres, need = F.col("centres"), F.col("need")
+    return (per_country.join(units, "country", "left")
+            .groupBy("ropu", "year")
+            .agg(F.count(F.lit(1)).alias("n_areas"), F.sum(centres).alias("total_centres"),
+                 F.sum(need).alias("total_need"),
+                 F.count(F.when(centres >= need, 1)).alias("n_covered"),
+                 F.coalesce(F.sum(F.when(centres < need, need - centres)), F.lit(0.0))
+                 .alias("shortfall")))
+
+
 # ---------------------------------------------------------------- stored forecast
 
 def forecast_table_name(database: str = DATABASE, table: str = FORECAST_TABLE) -> str:
@@ -316,6 +354,18 @@ def need_reached_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                           FORECAST_START))
 
 
+def forecast_scenarios_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The capped forecast for smaller, unchanged and larger centres."""
+    return forecast_scenarios(_history(spark, source_dir))
+
+
+def regional_capacity_outlook_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Centres, need and shortfall per regional unit for every reported and forecast year."""
+    history = _history(spark, source_dir)
+    return regional_capacity_outlook(history, cap_forecast(forecast_rows(history),
+                                                           FORECAST_START))
+
+
 def need_gap_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shortfall of centres against need per distinct reported row."""
     return need_gap(_history(spark, source_dir))
