@@ -22,11 +22,12 @@ def latest_rows(df: DataFrame, keys: Sequence[str], counter: Column | str) -> Da
     key and partition crosses the network), and rows are kept with a semi join on
     (key, counter). Nothing gathers a key's rows in one task: when one key holds a
     large share of the rows, or many tied copies, adaptive execution splits that
-    partition of the semi join, and copies collapse map-side in the caller's
-    de-duplication.
+    partition of the semi join. It does so only where no later step relies on the join's
+    partitioning. The counter is therefore joined inside a struct, which no later step can
+    refer to.
     """
     c = F.col(counter) if isinstance(counter, str) else counter
-    rows = df.withColumn("__counter", c).filter(F.col("__counter").isNotNull())
+    rows = df.withColumn("__counter", F.struct(c.alias("c"))).filter(c.isNotNull())
     tops = rows.groupBy(*keys).agg(F.max("__counter").alias("__counter"))
     return rows.join(tops, [*keys, "__counter"], "left_semi").drop("__counter")
 

@@ -14,7 +14,7 @@ SKEW_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.shuffle.partitions": "16",
 }
 
