@@ -129,13 +129,11 @@ def path_elements(df: DataFrame, key: str, path: str = PATH, sep: str = "/") ->
 def tree_sizes(paths: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Per root: reachable nodes, largest depth and leaves (nodes that parent no node)."""
     parents = paths.select(F.col(parent_col).alias("__p")).where(F.col("__p").isNotNull()).distinct()
-    leaf = paths.join(parents, paths[id_col] == parents["__p"], "left_anti").select(
-        id_col, F.lit(1).alias("__leaf"))
-    flagged = paths.join(leaf, id_col, "left")
-    return (flagged.groupBy(ROOT)
+    return (paths.join(parents, paths[id_col] == parents["__p"], "left")
+            .groupBy(ROOT)
             .agg(F.count(F.lit(1)).alias("n_nodes"),
                  F.max(DEPTH).cast("int").alias("max_depth"),
-                 F.count("__leaf").alias("n_leaves")))
+                 F.count(F.when(F.col("__p").isNull(), 1)).alias("n_leaves")))
 
 
 def descendant_counts(paths: DataFrame, id_col: str) -> DataFrame:

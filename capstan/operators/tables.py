@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+# Partition column that tells the loads of a table apart.
+LOAD = "_load"
 # Folder of the current version of each table that this process wrote, by application.
 _written: dict[tuple[str, str], str] = {}
 
@@ -115,6 +117,30 @@ def replace_table(df: DataFrame, target: str) -> DataFrame:
     return spark.table(target)
 
 
+def create_load_table(spark: SparkSession, target: str, schema: StructType) -> None:
+    """Create an empty table that :func:`append_load` adds to, unless it exists."""
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in _columns(schema))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(target)} ({columns}, `{LOAD}` STRING) "
+              f"USING parquet PARTITIONED BY (`{LOAD}`)")
+
+
+def append_load(df: DataFrame, target: str) -> None:
+    """Add the rows of ``df`` to a table made by :func:`create_load_table`, all or none.
+
+    The rows are written to a folder of their own. One catalog call then adds it as a
+    partition, so readers never see part of a load, and a load that stops leaves no rows.
+    """
+    spark = df.sparkSession
+    folder = version_folder(spark, target)
+    try:
+        df.write.mode("errorifexists").parquet(folder)
+    except Exception:
+        _remove_folder(spark, folder)
+        raise
+    spark.sql(f"ALTER TABLE {quote(target)} ADD PARTITION (`{LOAD}` = '{uuid.uuid4().hex}') "
+              f"LOCATION '{folder}'")
+
+
 def _strict_cast(value: Column, field: StructField) -> Column:
     """Cast to the type of ``field``; a value that does not fit fails the job, whether or
     not the session uses ANSI rules."""

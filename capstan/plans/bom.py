@@ -448,10 +448,12 @@ class SpareParts:
         return self._tables[name]
 
     def structure(self) -> DataFrame:
-        """The equipment structure, computed once and stored for reuse."""
+        """The equipment of qualifying trees (``equip_limiter``) with their root's label
+        (``level1``), computed once and stored for reuse."""
         if self._structure is None:
-            self._structure = materialize(
-                EQ.structure_from_tables(self.equz, self.eqkt, self.equi), "structure")
+            structure = EQ.structure_from_tables(self.equz, self.eqkt, self.equi)
+            self._structure = materialize(structure.select("equip_limiter", "level1").distinct(),
+                                          "structure")
         return self._structure
 
     def latest(self) -> DataFrame:
@@ -570,9 +572,7 @@ def tree_bom_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     sp = SpareParts(spark, source_dir)
     structure = sp.structure()
     links = bom_links(sp.eqst, structure)
-    items = bom_items_core(links, sp.latest(), live_bom_status(sp.stas), sp.a909, sp.konp,
-                           sp.inob, sp.ausp)
-    return tree_bom_coverage(structure, links, items)
+    return tree_bom_coverage(structure, links, sp.items(valued=False))
 
 
 def material_where_used_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from capstan.functions.expressions import blank_to_null, is_blank, model_family
 from capstan.operators import hierarchy as H
 from capstan.operators.components import connected_components
+from capstan.session import materialize
 from capstan.sources.tables import read_table
 
 OPEN_END = "99991231"
@@ -299,9 +300,9 @@ def descendant_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unreachable_equipment_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Equipment no root reaches, with the reason."""
-    master = equipment_master(*_tables(spark, source_dir))
-    nodes = master.select("equnr", "parent").distinct()
-    return H.unreachable_nodes(nodes, hierarchy_walk(master), "equnr", "parent")
+    nodes = materialize(hierarchy_nodes(equipment_master(*_tables(spark, source_dir))), "nodes")
+    return H.unreachable_nodes(nodes.select("equnr", "parent").distinct(), hierarchy_walk(nodes),
+                               "equnr", "parent")
 
 
 def equipment_components_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,23 +2,29 @@
 
 Files are listed with Spark's ``binaryFile`` source, selecting only path, size and
 modification time, so no file content is read for the listing. Each file's Parquet
-footer is checked on the executors (``mapInPandas`` with pyarrow reading the footer
+footer is checked once, on the executors (``mapInPandas`` with pyarrow reading the footer
 only): a file missing a declared column, or holding one of another type, is rejected
 as a whole. Accepted files are read with the declared schema, never inferred, extra
-columns ignored, and appended in one job per table together with their file name, so
-the append commits all of its files or none. Files whose name is already in the
-landing table are skipped, which makes loading the same files again a no-op.
+columns ignored, and added in one job per table together with their file name. A load is
+added whole or not at all, so files whose name is in the landing table are complete and
+are skipped, which makes loading the same files again a no-op.
 """
 
 from __future__ import annotations
 
+import functools
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from capstan.operators.tables import ensure_database, replace_table, table_exists
+from capstan.operators.tables import (
+    append_load,
+    create_load_table,
+    ensure_database,
+    replace_table,
+)
 from capstan.sources.tables import DECLARED_SCHEMAS, qualified_path, table_path
 
 DATABASE = "landing"
@@ -47,15 +53,17 @@ def _arrow_type_name(t) -> str:
     return str(t)
 
 
-def canonical_path(path: str) -> str:
+def one_spelling(path: Column) -> Column:
     """One spelling per file: ``file:///x`` and ``file:/x`` both become ``file:/x``."""
-    return "file:/" + path[len("file:///"):] if path.startswith("file:///") else path
+    return F.regexp_replace(path, "^file:///", "file:/")
 
 
 def _open_uri(uri: str):
     from pyarrow import fs
     if uri.startswith("file:") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:"):]
+    if uri.startswith(("s3a:", "s3n:")):  # Hadoop's names for what pyarrow calls s3
+        uri = "s3" + uri[len("s3a"):]
     return fs.FileSystem.from_uri(uri)
 
 
@@ -99,53 +107,46 @@ def ingest_landing(spark: SparkSession, source_dir: str, database: str = DATABAS
                    tables: list[str] | None = None) -> DataFrame:
     """Load every table's files; one summary row per table.
 
-    ``n_rows`` is the landing table's row count after the load. Rejected files and
-    their reasons are written to ``<database>.rejected_files``.
+    ``n_rows`` is the landing table's row count after the load. The result of each file's check
+    is in ``<database>.checked_files``, the rejected ones with their reasons also in
+    ``<database>.rejected_files``.
     """
     ensure_database(spark, database)
     names = tables or list(DECLARED_SCHEMAS)
-    listing = None
-    for name in names:
-        files = list_files(spark, source_dir, name)
-        listing = files if listing is None else listing.unionByName(files)
-    checked = listing.mapInPandas(check_footers, CHECK_SCHEMA).cache()
+    listing = functools.reduce(DataFrame.unionByName,
+                               [list_files(spark, source_dir, name) for name in names])
+    checked = replace_table(listing.mapInPandas(check_footers, CHECK_SCHEMA),
+                            f"{database}.checked_files")
     replace_table(checked.filter(~F.col("ok")).select("table_name", "path", "reason"),
                   f"{database}.rejected_files")
-    accepted = {r["table_name"]: [] for r in checked.select("table_name").distinct().collect()}
-    for r in checked.filter("ok").select("table_name", "path").collect():
-        accepted[r["table_name"]].append(r["path"])
-    summary = []
+    row_counts = []
     for name in names:
         target = f"{database}.{name}"
-        paths = accepted.get(name, [])
-        loaded: set[str] = set()
-        if table_exists(spark, target):
-            loaded = {canonical_path(r[0]) for r in
-                      spark.table(target).select(SOURCE_FILE).distinct().collect()}
-        new = [p for p in paths if canonical_path(p) not in loaded]
-        if new or not table_exists(spark, target):
-            rows = (spark.read.schema(DECLARED_SCHEMAS[name]).parquet(*new)
-                    .withColumn(SOURCE_FILE, F.regexp_replace(F.input_file_name(),
-                                                              "^file:///", "file:/"))) if new else (
-                spark.createDataFrame([], DECLARED_SCHEMAS[name].add(SOURCE_FILE, T.StringType())))
-            rows.write.mode("append").format("parquet").saveAsTable(target)
-        summary.append(name)
-    counts = checked.groupBy("table_name").agg(
+        _load_new_files(spark, checked.filter(F.col("ok") & (F.col("table_name") == name)), name,
+                        target)
+        row_counts.append(spark.table(target).agg(F.count(F.lit(1)).alias("n_rows"))
+                          .select(F.lit(name).alias("table_name"), "n_rows"))
+    file_counts = checked.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count(F.when(~F.col("ok"), 1)).alias("n_rejected_files"))
-    rows_per_table = None
-    for name in summary:
-        one = spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("table_name"), "n_rows")
-        rows_per_table = one if rows_per_table is None else rows_per_table.unionByName(one)
-    result = (rows_per_table.join(counts, "table_name", "left")
-              .select("table_name",
-                      F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
-                      F.coalesce("n_rejected_files", F.lit(0)).cast("bigint")
-                      .alias("n_rejected_files"),
-                      F.col("n_rows").cast("bigint").alias("n_rows")))
-    checked.unpersist()
-    return result
+    return (functools.reduce(DataFrame.unionByName, row_counts)
+            .join(file_counts, "table_name", "left")
+            .select("table_name", F.coalesce("n_files", F.lit(0)).alias("n_files"),
+                    F.coalesce("n_rejected_files", F.lit(0)).alias("n_rejected_files"), "n_rows"))
+
+
+def _load_new_files(spark: SparkSession, files: DataFrame, name: str, target: str) -> None:
+    """Add the rows of those files that ``target`` doesn't hold yet. Only the new files' names
+    reach the driver, where Spark's reader needs them."""
+    schema = DECLARED_SCHEMAS[name]
+    create_load_table(spark, target, T.StructType([*schema.fields,
+                                                   T.StructField(SOURCE_FILE, T.StringType())]))
+    loaded = spark.table(target).select(SOURCE_FILE).distinct()
+    new = files.join(loaded, one_spelling(F.col("path")) == F.col(SOURCE_FILE), "left_anti")
+    paths = [row["path"] for row in new.select("path").collect()]
+    if paths:
+        append_load(spark.read.schema(schema).parquet(*paths)
+                    .withColumn(SOURCE_FILE, one_spelling(F.input_file_name())), target)
 
 
 def landing_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:

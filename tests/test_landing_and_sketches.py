@@ -10,11 +10,14 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from capstan.operators.tables import version_folder
 from capstan.plans import sketches
+from capstan.sources import landing
 from capstan.sources.landing import ingest_landing
-from tests.conftest import data_dir
+from tests.conftest import data_dir, rows_of_spark
 
 
 def test_ingest_rejects_misfit_files_and_is_idempotent(spark):
@@ -37,6 +40,25 @@ def test_ingest_rejects_misfit_files_and_is_idempotent(spark):
     assert spark.table(f"{db}.rejected_files").count() == 2
 
 
+def test_a_load_that_stops_before_its_commit_is_loaded_once_later(spark, monkeypatch):
+    folder = data_dir("odd")
+    db = f"landing_{uuid.uuid4().hex[:8]}"
+
+    def stop(df, target):
+        df.write.parquet(version_folder(spark, target))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(landing, "append_load", stop)
+        with pytest.raises(KeyboardInterrupt):
+            ingest_landing(spark, folder, db, ["equi"])
+    assert spark.table(f"{db}.equi").count() == 0
+    rows = spark.read.parquet(os.path.join(folder, "equi.parquet"))
+    for _ in range(2):
+        assert ingest_landing(spark, folder, db, ["equi"]).first()["n_rows"] == rows.count()
+    assert rows_of_spark(spark.table(f"{db}.equi").select(*rows.columns)) == rows_of_spark(rows)
+
+
 def test_approximate_statistics_within_bounds(spark):
     stpo = spark.read.parquet(os.path.join(data_dir("sf0.01"), "stpo.parquet"))
     exact = {r.stlnr: r.n for r in stpo.groupBy("stlnr").agg(
