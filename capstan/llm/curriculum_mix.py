@@ -122,12 +122,12 @@ def mixed_corpus(documents: DataFrame) -> DataFrame:
     uses = (mix_documents(documents).filter("taken > 0")
             .groupBy(F.col("doc_id").alias("its_id"), F.col("draw").alias("its_draw"))
             .agg(F.max("positions").alias("its_positions")))
-    columns = [documents[c] for c in documents.columns]
-    placed = documents.select("*", _draw().alias("its_own_draw")).join(
-        uses, documents["doc_id"].eqNullSafe(F.col("its_id"))
-        & (F.col("its_own_draw") == F.col("its_draw")))
-    return (placed.select(*columns, F.explode("its_positions").alias("its_position"))
-            .orderBy("its_position").drop("its_position"))
+    # As one column, the documents' names can't clash with those used here.
+    whole = documents.select(F.struct("*").alias("document"), "doc_id", _draw())
+    placed = whole.join(uses, F.col("doc_id").eqNullSafe(F.col("its_id"))
+                        & (F.col("draw") == F.col("its_draw")))
+    return (placed.select("document", F.explode("its_positions").alias("position"))
+            .orderBy("position").select("document.*"))
 
 
 def document_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def train_languages(texts: DataFrame) -> LanguageModel:
     """Learn the triples of each language from ``texts`` (doc_id, text, lang).
 
     TRAINING_TEXTS texts are used at most, picked by a hash of doc_id. Texts without a lang
-    take no part; there must be some with one.
+    take no part; if there are no others, the model has no languages.
     """
     known = texts.filter("lang is not null and text != '' and doc_id is not null")
     chosen = (known.select("doc_id", F.xxhash64("doc_id").alias("draw"))
@@ -96,8 +96,6 @@ def train_languages(texts: DataFrame) -> LanguageModel:
               .select("lang", "text").mapInArrow(count, "lang string, code long, n long")
               .groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(set(counts.column("lang").to_pylist()))
-    if not languages:
-        raise ValueError("there are no texts with a language to learn from")
     table = np.full((CLASSES ** 3, len(languages)), 0.1)
     column = np.searchsorted(languages, counts.column("lang").to_pylist())
     table[counts.column("code").to_numpy(), column] += counts.column("n").to_numpy()
@@ -174,16 +172,23 @@ def identify_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
     the text alone) and letters (how many characters told anything). Other columns stay, but
     for those of the names used here. A null text is empty; an empty text is judged by its
     other evidence, and a null declaration or host tells nothing but stands for itself.
-    Repeated rows are judged each.
+    Repeated rows are judged each. By a model without languages, language is null and
+    confidence 0 for all.
     """
     size = len(model.languages)
     names = F.array(*map(F.lit, model.languages))
     clash = ("language", "confidence", "text_language", "shares", "prior", "its_host",
-             "its_declared", "given")
+             "its_declared", "given", "fused")
     rows = texts.drop(*clash).withColumn("declared", F.lower(F.substring("declared", 1, 2)))
     rows = rows.withColumns({"declared": F.coalesce("declared", F.lit("")),
                              "host": F.coalesce("host", F.lit(""))})
+    kept = [c for c in rows.columns if c not in ("text", "declared", "host", "text_language",
+                                                 "likelihoods", "letters")]
     likely = text_likelihoods(rows, model)
+    if not model.languages:
+        unknown = F.lit(None).cast("string")
+        return likely.select(*kept, unknown.alias("language"), F.lit(0.0).alias("confidence"),
+                             unknown.alias("text_language"), "letters")
     likely = materialize(likely.withColumn("shares", _shares(F.col("likelihoods"))), "likelihoods")
     told = likely.select("host", "declared", F.when(F.col("letters") > 0, F.col("shares"))
                          .alias("shares"))
@@ -202,7 +207,6 @@ def identify_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
               .join(priors, F.col("host") == F.col("its_host"), "left")
               .withColumn("fused", _shares(evidence)))
     best = lambda a: F.get(names, F.array_position(a, F.array_max(a)).cast("int") - 1)
-    kept = [c for c in rows.columns if c not in ("text", "declared", "host", "letters")]
     return joined.select(*kept, best(F.col("fused")).alias("language"),
                          F.array_max("fused").alias("confidence"),
                          F.when(F.col("letters") > 0, best(F.col("shares"))).alias("text_language"),
@@ -228,14 +232,20 @@ def keep_identified(documents: DataFrame, min_confidence: float = 0.5) -> DataFr
     """Drop documents whose language can't be told, and correct the others' lang.
 
     A document without letters or with less than ``min_confidence`` goes. The declared
-    language is the lang so far, and the source takes the place of a host.
+    language is the lang so far, and the source takes the place of a host. If no document has
+    a lang, there is nothing to judge by, and all stay as they are.
     """
+    model = train_languages(documents)
+    if not model.languages:
+        return documents
     evidence = documents.select(F.xxhash64("doc_id", "text").alias("its_key"), "text",
                                 F.col("lang").alias("declared"), F.col("source").alias("host"))
-    told = (identify_languages(evidence, train_languages(documents))
+    told = (identify_languages(evidence, model)
             .filter((F.col("letters") > 0) & (F.col("confidence") >= min_confidence))
             .groupBy("its_key").agg(F.first("language").alias("its_language")))
-    keyed = documents.withColumn("its_own_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(told, F.col("its_own_key") == F.col("its_key")).select(
-        *(F.col("its_language").alias("lang") if c == "lang" else documents[c]
+    # As one column, the documents' names can't clash with those used here.
+    keyed = documents.select(F.struct("*").alias("document"),
+                             F.xxhash64("doc_id", "text").alias("its_key"))
+    return keyed.join(told, "its_key").select(
+        *(F.col("its_language").alias("lang") if c == "lang" else F.col("document")[c].alias(c)
           for c in documents.columns))

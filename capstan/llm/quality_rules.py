@@ -91,10 +91,10 @@ def judge_quality(texts: DataFrame, min_texts: int = 200) -> DataFrame:
         F.col("lang").alias("its_lang"), F.col("source").alias("its_source"), "limit")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     within = reduce(Column.__and__, (
-        c <= F.col(f"limit.{r}") if RATES[r] > 0 else c >= F.col(f"limit.{r}")
+        c <= limits["limit"][r] if RATES[r] > 0 else c >= limits["limit"][r]
         for r, c in rates.items()))
-    same = (F.col("lang").eqNullSafe(F.col("its_lang"))
-            & F.col("source").eqNullSafe(F.col("its_source")))
+    same = (counted["lang"].eqNullSafe(limits["its_lang"])
+            & counted["source"].eqNullSafe(limits["its_source"]))
     return counted.join(limits, same, "left").select(
         *(counted[c] for c in counted.columns if c not in ("base_failed", "kept")),
         failed.alias("base_failed"), (~failed & F.coalesce(within, F.lit(False))).alias("kept"))

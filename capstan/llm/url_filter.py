@@ -100,8 +100,9 @@ def judge_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
         return pd.Series(((sent.value[block] & bits) == bits).all(axis=1))
 
     made = ("host", "path", "rule", "verdict")
-    kept = [c for c in urls.columns if c not in made]
-    parsed = urls.select(*kept, url_host(F.col("url")).alias("host"),
+    # As one column, the other columns' names can't clash with those used here.
+    own = F.struct(*(c for c in urls.columns if c not in made)).alias("own")
+    parsed = urls.select(own, url_host(F.col("url")).alias("host"),
                          url_path(F.col("url")).alias("path"))
     # Many URLs share a host and the beginnings of their paths that matter.
     starts = F.array_distinct(F.transform(
@@ -123,7 +124,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
                           F.struct(F.length("r_host") + F.length("r_path"), F.length("r_host")))
                  .alias("hit")))
     return (parsed.join(hits, (F.col("host") == F.col("h")) & (F.col("starts") == F.col("s")), "left")
-            .select(*kept, "host", "path",
+            .select("own.*", "host", "path",
                     F.concat("hit.r_host", "hit.r_path").alias("rule"),
                     F.coalesce("hit.r_verdict", F.lit("allow")).alias("verdict")))
 

@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from capstan.llm.language_id import identify_languages, keep_identified, train_languages, visible_text
@@ -49,10 +48,14 @@ def test_filter_keeps_clean_documents(spark):
     assert found == sorted([(i, t, ["en", "de", "fr"][i % 3]) for i, t, *_ in [*rows, rows[5]]])
 
 
-def test_training_needs_languages(spark):
+def test_without_known_languages(spark):
     _, documents = _documents(spark)
-    with pytest.raises(ValueError):
-        train_languages(documents.filter("lang is null"))
+    unknown = documents.filter("lang is null")
+    model = train_languages(unknown)
+    assert model.languages == []
+    told = identify_languages(unknown.selectExpr("doc_id", "text", "lang as declared", "source as host"), model)
+    assert {(r.language, r.confidence, r.text_language) for r in told.collect()} == {(None, 0.0, None)}
+    assert told.count() == keep_identified(unknown).count() == 60
 
 
 def test_visible_text(spark):
