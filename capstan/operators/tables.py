@@ -14,7 +14,6 @@ delete.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +59,7 @@ def version_folder(spark: SparkSession, target: str) -> str:
     return f"{place.rstrip('/')}/{table}-{uuid.uuid4().hex}"
 
 
-def _remove_folder(spark: SparkSession, folder: str) -> None:
+def remove_folder(spark: SparkSession, folder: str) -> None:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
@@ -71,7 +70,7 @@ def keep_only_version(spark: SparkSession, target: str, folder: str) -> None:
     before = _written.get((spark.sparkContext.applicationId, target.lower()))
     _written[spark.sparkContext.applicationId, target.lower()] = folder
     if before:
-        _remove_folder(spark, before)
+        remove_folder(spark, before)
 
 
 def _columns(schema: StructType) -> list[tuple[str, str]]:
@@ -110,7 +109,7 @@ def replace_table(df: DataFrame, target: str) -> DataFrame:
     try:
         df.write.mode("errorifexists").parquet(folder)
     except Exception:
-        _remove_folder(spark, folder)
+        remove_folder(spark, folder)
         raise
     _point_at(spark, target, folder, df.schema)
     keep_only_version(spark, target, folder)
@@ -135,7 +134,7 @@ def append_load(df: DataFrame, target: str) -> None:
     try:
         df.write.mode("errorifexists").parquet(folder)
     except Exception:
-        _remove_folder(spark, folder)
+        remove_folder(spark, folder)
         raise
     spark.sql(f"ALTER TABLE {quote(target)} ADD PARTITION (`{LOAD}` = '{uuid.uuid4().hex}') "
               f"LOCATION '{folder}'")
@@ -165,20 +164,3 @@ def reload_table(source: DataFrame, target: str) -> DataFrame:
     aligned = source.select(*[_strict_cast(F.col(f"`{src}`"), f).alias(f.name)
                               for src, f in zip(source.columns, fields)])
     return replace_table(aligned, target)
-
-
-def refresh_keys(spark: SparkSession, target: str, recomputed: DataFrame,
-                 changed_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge by key: rows of ``target`` whose key is in ``changed_keys`` are replaced by
-    the ``recomputed`` rows of those keys; keys that no longer produce rows disappear.
-
-    Both sides are joined on the key columns with NULL-safe equality, so the merge is
-    idempotent: applying the same change twice leaves the table as after the first.
-    """
-    current = spark.table(target)
-    keys_df = changed_keys.select(*keys).distinct()
-    cond = [current[k].eqNullSafe(keys_df[k]) for k in keys]
-    kept = current.join(keys_df, cond, "left_anti")
-    fresh = recomputed.join(keys_df, [recomputed[k].eqNullSafe(keys_df[k]) for k in keys],
-                            "left_semi")
-    return replace_table(kept.unionByName(fresh.select(*current.columns)), target)

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from capstan.operators.keyed_tables import refresh_keys
 from capstan.operators.tables import (
     ensure_database,
     keep_only_version,
     quote,
-    refresh_keys,
     replace_table,
 )
 from capstan.plans import bom as B
@@ -36,6 +36,7 @@ MASTER_UPSERT_COLUMNS = ["equnr", "iloa_key", "hg_kks", "parent", "node_desc",
 BOM_UPSERT_COLUMNS = ["equnr", "bill_of_material", "bom_item_node_number",
                       "internal_counter_stpo", "material", "alternative_bom", "amount_price",
                       "plant"]
+BOM_UPSERT_KEYS = ["bill_of_material", "bom_item_node_number"]
 
 
 def class_type_seed(spark: SparkSession) -> DataFrame:
@@ -106,12 +107,12 @@ def merge_equipment_changes(spark: SparkSession, target: str, equz: DataFrame,
 
     Every equipment touched by the change batch is recomputed from all of its segments
     (``equz`` already includes the batch) and replaces its stored rows; equipment that
-    no longer qualify lose theirs. The merge is staged and idempotent.
+    no longer qualify lose theirs. The master is stored by equnr with ``store_by_key``.
     """
     keys = changes.select("equnr").distinct()
     touched = equz.join(keys, "equnr", "left_semi")
     fresh = EQ.equipment_master(touched, eqkt, equi).select(*MASTER_UPSERT_COLUMNS)
-    return refresh_keys(spark, target, fresh, keys, ["equnr"])
+    return refresh_keys(spark, target, fresh, keys)
 
 
 def merge_bom_changes(spark: SparkSession, target: str, structure: DataFrame,
@@ -121,7 +122,8 @@ def merge_bom_changes(spark: SparkSession, target: str, structure: DataFrame,
 
     ``tables`` holds the landing tables including the change rows. Only items named by
     a change are recomputed (their stpo and stas rows are selected first); their
-    stored rows are replaced, and items that stopped being live are deleted.
+    stored rows are replaced, and items that stopped being live are deleted. The table is
+    stored by ``BOM_UPSERT_KEYS`` with ``store_by_key``.
     """
     item = ["stlty", "stlnr", "stlkn"]
     changed = (stpo_changes.select(*item).unionByName(stas_changes.select(*item))
@@ -134,8 +136,7 @@ def merge_bom_changes(spark: SparkSession, target: str, structure: DataFrame,
                         tables["inob"], tables["ausp"], tables["mbew"])
     keys = changed.select(F.col("stlnr").alias("bill_of_material"),
                           F.col("stlkn").alias("bom_item_node_number"))
-    return refresh_keys(spark, target, fresh.select(*BOM_UPSERT_COLUMNS), keys,
-                        ["bill_of_material", "bom_item_node_number"])
+    return refresh_keys(spark, target, fresh.select(*BOM_UPSERT_COLUMNS), keys)
 
 
 # ---------------------------------------------------------------- jobs

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from capstan.operators.tables import ensure_database, replace_table
+from capstan.operators import keyed_tables
+from capstan.operators.keyed_tables import refresh_keys, store_by_key
+from capstan.operators.tables import ensure_database
 from capstan.plans import bom as B
 from capstan.plans import equipment as EQ
 from capstan.plans.refresh import (
     BOM_UPSERT_COLUMNS,
+    BOM_UPSERT_KEYS,
     MASTER_UPSERT_COLUMNS,
     export_partitioned,
     merge_bom_changes,
@@ -36,7 +40,8 @@ def test_equipment_merge_equals_rebuild_and_is_idempotent(spark):
     ensure_database(spark, db)
     target = f"{db}.equipment_master"
     base, late = _before(equz), _after(equz)
-    replace_table(EQ.equipment_master(base, eqkt, equi).select(*MASTER_UPSERT_COLUMNS), target)
+    store_by_key(EQ.equipment_master(base, eqkt, equi).select(*MASTER_UPSERT_COLUMNS), target,
+                 ["equnr"])
     merge_equipment_changes(spark, target, equz, eqkt, equi, late)
     once = rows_of_spark(spark.table(target))
     merge_equipment_changes(spark, target, equz, eqkt, equi, late)
@@ -58,7 +63,7 @@ def test_bom_merge_equals_rebuild_and_is_idempotent(spark):
                            tables["inob"], tables["ausp"], tables["mbew"]).select(*BOM_UPSERT_COLUMNS)
     early = [_before(tables[t]) for t in ("stpo", "stas")]
     late = [_after(tables[t]) for t in ("stpo", "stas")]
-    replace_table(items(*early), target)
+    store_by_key(items(*early), target, BOM_UPSERT_KEYS)
     merge_bom_changes(spark, target, structure, tables, *late)
     once = rows_of_spark(spark.table(target))
     merge_bom_changes(spark, target, structure, tables, *late)
@@ -76,3 +81,45 @@ def test_export_replaces_rows_and_keeps_plant_codes(spark, tmp_path):
         assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
     folder, = tmp_path.iterdir()
     assert spark.read.parquet(str(folder)).count() == 3
+
+
+def _keyed(spark, rows):
+    return spark.createDataFrame(rows, "k string, v int")
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    db = f"keyed_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, db)
+    target = f"{db}.stored"
+    rows = [(str(k), k) for k in range(500)] + [("7", 7), (None, -1)]
+    store_by_key(_keyed(spark, rows), target, ["k"])
+    before = set(spark.table(target).inputFiles())
+    refresh_keys(spark, target, _keyed(spark, [("7", 70), ("8", 80)]), _keyed(spark, [("7", 0)]).select("k"))
+    after = set(spark.table(target).inputFiles())
+    assert len(before - after) == 1 and len(after - before) == 1 and len(before & after) > 50
+    wanted = [r for r in rows if r[0] != "7"] + [("7", 70)]
+    assert sorted(map(str, map(tuple, spark.table(target).collect()))) == sorted(map(str, wanted))
+    refresh_keys(spark, target, _keyed(spark, []), _keyed(spark, [(k, 0) for k, _ in rows]).select("k"))
+    assert spark.table(target).count() == 0
+    refresh_keys(spark, target, _keyed(spark, [(None, 5)]), _keyed(spark, [(None, 0)]).select("k"))
+    assert [tuple(r) for r in spark.table(target).collect()] == [(None, 5)]
+
+
+@pytest.mark.parametrize("step", ["_write", "_publish"])
+def test_a_stopped_merge_leaves_the_old_rows(spark, monkeypatch, step):
+    db = f"keyed_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, db)
+    target = f"{db}.stored"
+    store_by_key(_keyed(spark, [("a", 1), ("b", 2)]), target, ["k"])
+    change = _keyed(spark, [("a", 10)])
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(keyed_tables, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            refresh_keys(spark, target, change, change)
+    assert sorted(map(tuple, spark.table(target).collect())) == [("a", 1), ("b", 2)]
+    refresh_keys(spark, target, change, change)
+    assert sorted(map(tuple, spark.table(target).collect())) == [("a", 10), ("b", 2)]
