@@ -128,14 +128,14 @@ def label_findings(found: DataFrame) -> DataFrame:
 def train_forest(labelled: DataFrame) -> FlatTrees:
     """Fit the forest to findings with ``features`` and ``label`` (1: a secret).
 
-    The sample that it learns from is bounded; the rarer label comes first.
+    The sample that it learns from is bounded. Draws are spread over as many numbers as their
+    label has findings, so each label fills half of the sample, or less if it has no more.
     """
-    counts = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
-    rare = min(counts, key=counts.get, default=1)
-    draw = F.xxhash64("doc_id", "start")
-    first = F.when(F.col("label") == rare, F.shiftright(draw, 1)).otherwise(
-        F.shiftrightunsigned(draw, 2))
-    return train(labelled.withColumn("draw", first), boosted=False)
+    size = F.lit(1)
+    for row in labelled.groupBy("label").count().collect():
+        size = F.when(F.col("label") == row["label"], row["count"]).otherwise(size)
+    share = F.shiftrightunsigned(F.xxhash64("doc_id", "start"), 1) / F.lit(2.0 ** 63)
+    return train(labelled.withColumn("draw", share * size), boosted=False)
 
 
 def scan_secrets(texts: DataFrame, labelled: DataFrame | None = None) -> DataFrame:

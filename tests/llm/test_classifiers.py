@@ -6,10 +6,11 @@ import random
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from capstan.llm.flat_trees import flatten
 from capstan.llm.quality_classifier import score_quality, train_quality
-from capstan.llm.secret_scan import MARK, redact_secrets, scan_secrets
+from capstan.llm.secret_scan import FEATURES, MARK, redact_secrets, scan_secrets, train_forest
 
 TEXT_SCHEMA = "doc_id long, text string, score string"
 
@@ -85,3 +86,14 @@ def test_secrets_are_redacted(spark):
     assert redacted.schema == frame.schema
     assert {tuple(r) for r in redacted.collect()} == {
         (i, t.replace(secrets[i], MARK) if i in secrets else t, s) for i, t, s in rows}
+
+
+def test_forest_learns_both_labels_from_many_findings(spark):
+    """Each label has more findings than the sample holds."""
+    label = (F.col("id") % 5 < 2).cast("int")
+    features = F.array(*(label * 0.5 + F.rand(i) * 0.4 for i in range(len(FEATURES))))
+    findings = spark.range(150_000).select(F.col("id").alias("doc_id"), F.lit(7).alias("start"),
+                                           features.alias("features"), label.alias("label"))
+    forest = train_forest(findings)
+    low, high = forest.probability(np.array([[0.2] * len(FEATURES), [0.7] * len(FEATURES)]))
+    assert low < 0.1 and high > 0.9
