@@ -1,9 +1,10 @@
 """Finding secrets in texts, with a random forest that removes false positives.
 
-Long runs of letters, digits and a few signs are candidates. Most are words, paths or
-numbers. A random forest tells them apart by length, by how often letters and digits take
-turns, by how much of the candidate a dictionary of the corpus covers, by whether it is a
-part of a path, and by its neighbouring words. It learns from labelled findings.
+Long runs of letters, digits and a few signs are candidates, and so are shorter values that
+are assigned to a name for secrets. Most are words, paths or numbers. A random forest tells
+them apart by length, by how often letters and digits take turns, by how much of the
+candidate a dictionary of the corpus covers, by whether it is a part of a path, and by its
+neighbouring words. It learns from labelled findings.
 
 The dictionary counts the triples of letters within all words of the corpus, so that it
 also covers compounds and words of every language, in a table of fixed size.
@@ -24,11 +25,15 @@ from capstan.llm.words import slices, text_bytes
 from capstan.session import materialize
 from capstan.sources.tables import read_table
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_.-]{16,}={0,2}")
+# Equals signs end a candidate as padding, but not if a value follows them.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}(?:={1,2}(?![\w+/.=-]))?")
+ASSIGNMENT = re.compile(r"[=:]>?\s*")
+# An assigned value of four characters or more; in quotes it may hold any sign but white space.
+VALUE = re.compile(r"[\"'`]([^\s\"'`]{4,})|(?![=:])([^\s\"'`&;,<>()\[\]{}]{4,})")
 # Names of variables and headers that hold secrets.
 SECRET_NAME = re.compile(r"(?:token|secret|passw(?:or)?d|pwd|credential|bearer|auth|api[_-]?key"
                          r"|access[_-]?key|private[_-]?key)\W*$", re.IGNORECASE)
-ASSIGNED = re.compile(r"[\w-]\s*(?:=|:|=>)\s*[\"'`]?$")
+ASSIGNED = re.compile(r"[\w-][\"'`]?\s*(?:=|:|=>)\s*[\"'`]?$")
 CONTEXT = 40
 TRIPLES = 32 ** 3
 MARK = "[secret]"
@@ -69,10 +74,10 @@ def build_dictionary(texts: DataFrame) -> np.ndarray:
     return n * 20_000 >= max(1, n.sum())
 
 
-def _features(found: re.Match, text: str, usual: np.ndarray) -> list[float]:
-    value = found.group()
-    before = text[max(0, found.start() - CONTEXT):found.start()]
-    after = text[found.end():found.end() + 1]
+def _features(start: int, end: int, text: str, usual: np.ndarray) -> list[float]:
+    value = text[start:end]
+    before = text[max(0, start - CONTEXT):start]
+    after = text[end:end + 1]
     data = np.frombuffer(value.encode(), np.uint8)
     kind = (np.where((data >= 48) & (data <= 57), 1, 0) + np.where((data >= 65) & (data <= 90), 2, 0)
             + np.where((data >= 97) & (data <= 122), 3, 0))
@@ -87,10 +92,30 @@ def _features(found: re.Match, text: str, usual: np.ndarray) -> list[float]:
             float(len(words[-1]) if words else 0)]
 
 
+def _spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate in order; a named value stands for all runs in it."""
+    named = []
+    for sign in ASSIGNMENT.finditer(text):
+        if (SECRET_NAME.search(text, max(0, sign.start() - CONTEXT), sign.start())
+                and (value := VALUE.match(text, sign.end()))):
+            start, end = value.span(value.lastindex)
+            if named and start < named[-1][1]:
+                named.pop()
+            named.append((start, end))
+    spans, at = [], 0
+    for found in CANDIDATE.finditer(text):
+        start, end = found.span()
+        while at < len(named) and named[at][1] <= start:
+            at += 1
+        if at == len(named) or end <= named[at][0]:
+            spans.append((start, end))
+    return sorted(spans + named)
+
+
 def candidates(text: str, usual: np.ndarray) -> Iterator[tuple[int, int, list[float]]]:
     """Start, length and features of each candidate, in characters."""
-    for found in CANDIDATE.finditer(text):
-        yield found.start(), found.end() - found.start(), _features(found, text, usual)
+    for start, end in _spans(text):
+        yield start, end - start, _features(start, end, text, usual)
 
 
 def find_candidates(texts: DataFrame, usual: np.ndarray) -> DataFrame:
@@ -114,14 +139,17 @@ def find_candidates(texts: DataFrame, usual: np.ndarray) -> DataFrame:
 def label_findings(found: DataFrame) -> DataFrame:
     """Labelled findings from the corpus itself, where no reviewed ones are at hand.
 
-    Candidates that are assigned in quotes to a name for secrets are labelled 1, those
-    without any such sign and paths 0; doubtful ones get no label.
+    Candidates that are assigned to a name for secrets and mix digits with letters are
+    labelled 1, those without any such sign, paths and plain words 0; doubtful ones get no
+    label.
     """
     feature = {n: F.get("features", F.lit(i)) for i, n in enumerate(FEATURES)}
     signs = feature["quoted"] + feature["named"] + feature["assigned"]
     mixed = (feature["digits"] > 0) & (feature["kinds"] > 1)
-    label = F.when((signs == 3) & mixed, 1).when(
-        (signs == 0) | (feature["path"] >= 2), 0)
+    word = (feature["digits"] == 0) & (feature["coverage"] >= 0.7)
+    named = (feature["named"] + feature["assigned"] == 2) & mixed
+    label = F.when(named & ((feature["quoted"] == 1) | (feature["path"] < 2)), 1).when(
+        (signs == 0) | (feature["path"] >= 2) | word, 0)
     return found.withColumn("label", label).filter("label is not null")
 
 

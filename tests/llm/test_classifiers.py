@@ -97,3 +97,24 @@ def test_forest_learns_both_labels_from_many_findings(spark):
     forest = train_forest(findings)
     low, high = forest.probability(np.array([[0.2] * len(FEATURES), [0.7] * len(FEATURES)]))
     assert low < 0.1 and high > 0.9
+
+
+def test_secrets_in_every_kind_of_assignment(spark):
+    """Made-up credentials in settings, addresses and short passwords, among harmless values."""
+    draw = random.Random(14)
+    short = lambda: "".join(draw.choice("abcdefghkmnpqrstXYZ") + draw.choice("23456789") for _ in range(4))
+    digest = lambda: f"{draw.getrandbits(160):040x}"
+    forms = [("api_token={}", digest), ("export AWS_SECRET_ACCESS_KEY={}", digest),
+             ("https://site.example/some/path?access_token={}&page=2", digest),
+             ("password: {}", short), ('{{"password": "{}"}}', short), ("https://site.example/in?pwd={}", short),
+             ("password: underneath", None), ("token = internationalization", None),
+             ("https://site.example/some/path/to/page.html?from=/river/bridges/night", None)]
+    rows, wanted = [], []
+    for i in range(360):
+        form, value = forms[i % len(forms)]
+        before, after = _sentence(draw, 30), _sentence(draw, 10)
+        secret = value() if value else ""
+        rows.append((i, f"{before} {form.format(secret) if value else form} {after}", ""))
+        wanted.append(rows[-1][1].replace(secret, MARK) if value else rows[-1][1])
+    found = {r.doc_id: r.text for r in redact_secrets(spark.createDataFrame(rows, TEXT_SCHEMA)).collect()}
+    assert [found[i] for i in range(360)] == wanted
