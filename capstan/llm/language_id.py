@@ -71,12 +71,17 @@ class LanguageModel(NamedTuple):
 def train_languages(texts: DataFrame) -> LanguageModel:
     """Learn the triples of each language from ``texts`` (doc_id, text, lang).
 
-    TRAINING_TEXTS texts are used at most, picked by a hash of doc_id. Texts without a lang
-    take no part; if there are no others, the model has no languages.
+    About TRAINING_TEXTS texts of each language are used, picked by hash, and all of a
+    language that has no more. Texts without a lang take no part; if there are no others, the
+    model has no languages.
     """
-    known = texts.filter("lang is not null and text != '' and doc_id is not null")
-    chosen = (known.select("doc_id", F.xxhash64("doc_id").alias("draw"))
-              .orderBy("draw").limit(TRAINING_TEXTS).select("doc_id"))
+    known = texts.filter("lang is not null and text != ''").select(
+        "lang", "text", (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+                         / F.lit(2.0 ** 63)).alias("draw"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"), F.min("draw").alias("first"))
+    # The first draw is always in, so that no language is lost whose texts are all alike.
+    chosen = known.join(F.broadcast(sizes), "lang").filter(
+        (F.col("draw") * F.col("size") <= TRAINING_TEXTS) | (F.col("draw") == F.col("first")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -85,15 +90,14 @@ def train_languages(texts: DataFrame) -> LanguageModel:
                                   strict=True):
                 codes = _codes(*text_bytes(pa.array([text.as_py()], pa.string())))
                 total.setdefault(lang, np.zeros(CLASSES ** 3, np.int64))
-                total[lang] += np.bincount(codes, minlength=CLASSES ** 3)
+                np.add.at(total[lang], codes, 1)
         for lang, n in total.items():
             seen = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(seen), pa.string()), pa.array(seen), pa.array(n[seen])],
                 ["lang", "code", "n"])
 
-    counts = (known.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
-              .select("lang", "text").mapInArrow(count, "lang string, code long, n long")
+    counts = (chosen.select("lang", "text").mapInArrow(count, "lang string, code long, n long")
               .groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(set(counts.column("lang").to_pylist()))
     table = np.full((CLASSES ** 3, len(languages)), 0.1)

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from capstan.llm import language_id
 from capstan.llm.language_id import identify_languages, keep_identified, train_languages, visible_text
 
 WORDS = {"en": "the and with thing from house over night where though".split(),
@@ -61,3 +62,16 @@ def test_without_known_languages(spark):
 def test_visible_text(spark):
     html = '<html lang="en"><style>p{a:b}</style><SCRIPT x>var t="</p>";</SCRIPT><!-- <b> --><p>one&amp;two</p>'
     assert spark.range(1).select(visible_text(F.lit(html))).first()[0].split() == ["one", "two"]
+
+
+def test_rare_languages_are_learnt(spark, monkeypatch):
+    """The sample is smaller than the corpus, and each language still has its texts in it."""
+    monkeypatch.setattr(language_id, "TRAINING_TEXTS", 30)
+    rows, documents = _documents(spark)
+    rare = [(3000 + i, "het huis wordt vandaag nieuw gebouwd langs het mooie water", "nl", "nl.example.nl", 1)
+            for i in range(3)]
+    alike = [(None, "talo rakennetaan uudelleen järven rannalle", "fi", "fi.example.fi", 1)] * 200
+    corpus = documents.union(spark.createDataFrame([*rare, *alike], documents.schema))
+    assert train_languages(corpus).languages == ["de", "en", "fi", "fr", "nl"]
+    kept = {(r.doc_id, r.lang) for r in keep_identified(corpus).collect()}
+    assert kept == {(i, ["en", "de", "fr"][i % 3]) for i in range(600)} | {(r[0], "nl") for r in rare} | {(None, "fi")}
