@@ -201,10 +201,29 @@ def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4,
                          radius: int = 4) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group.
+    """Keep one document of each near-duplicate group: one with the smallest doc_id.
 
-    Documents without doc_id are kept, as nothing tells which of a group they are.
+    Documents without doc_id come last. Rows are told apart by doc_id and text, and of those
+    that are equal in both one is kept.
     """
-    groups = near_duplicate_groups(documents.filter("doc_id is not null"), shingle_words, radius)
-    repeats = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(repeats, "doc_id", "left_anti").select(documents.columns)
+    key = F.xxhash64("doc_id", "text")
+    groups = near_duplicate_groups(documents.select(key.alias("doc_id"), "text"), shingle_words,
+                                   radius).select(F.col("doc_id").alias("key"), "component_id")
+    sizes = documents.select(key.alias("key"), F.col("doc_id").alias("id")).groupBy("key").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"))
+    rows = materialize(groups.distinct().join(sizes, "key"), "keys")
+    first = rows.groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")).select("first.key")
+    repeated = materialize(rows.filter("copies > 1").join(first, "key", "left_semi").select("key"),
+                           "repeated keys")
+    left_out = rows.join(first, "key", "left_anti").select("key").union(repeated)
+
+    # As one column, the documents' names can't clash with those used here.
+    keyed = documents.select(F.struct("*").alias("document"), key.alias("key"))
+    kept = keyed.join(left_out, "key", "left_anti").select("document")
+    if not repeated.isEmpty():
+        # By another hash, equal rows are reduced to one before they are sent anywhere.
+        again = F.xxhash64("key").alias("again")
+        kept = kept.union(keyed.join(repeated, "key", "left_semi").groupBy(again)
+                          .agg(F.first("document").alias("document")).select("document"))
+    return kept.select(*(F.col("document")[c].alias(c) for c in documents.columns))

@@ -86,5 +86,13 @@ def test_null_ids_and_empty_table(spark):
     frame = spark.createDataFrame([(None, "a b c d e", 1), (4, "a b c d e", 1), (None, "z", 1)], SCHEMA)
     found = {(r.doc_id, r.component_id) for r in near_duplicate_groups(frame).collect()}
     assert found == {(None, 4), (4, 4), (None, None)}
-    assert drop_near_duplicates(frame).count() == 3
+    assert {(r.doc_id, r.text) for r in drop_near_duplicates(frame).collect()} == {(4, "a b c d e"), (None, "z")}
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_row_of_each_group_is_kept(spark):
+    """Repeated rows, copies without doc_id and different texts under one doc_id."""
+    one, two, three = "the old house by the river", "seven boats sail at night", "nobody knows this song"
+    rows = [(1, one, 1)] * 3 + [(2, one, 1), (2, two, 1)] + [(None, three, 1)] * 4 + [(None, one, 1)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, three), (1, one), (2, two)]
