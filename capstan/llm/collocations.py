@@ -31,6 +31,7 @@ from capstan.sources.tables import read_table
 
 UNKNOWN_LANGUAGE = "und"
 SHARD_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 SAMPLED_SHARE = 1 / 16
 # Parts of each language that are ranked on their own before its best phrases meet.
 RANKING_PARTS = 64
@@ -66,7 +67,8 @@ class Suffixes:
         pieces = np.cumsum(breaks, dtype=np.int32)
         inside = kind == 0
         starts = np.flatnonzero(inside & (~np.r_[False, inside[:-1]] | (breaks > 0)))
-        offsets = np.r_[0, np.cumsum(inside)][np.r_[starts, len(data)]].astype(np.int64)
+        lengths = np.cumsum(inside, dtype=np.int32)
+        offsets = np.r_[lengths[starts] - 1, inside.sum()].astype(np.int64)
         letters = LOWER[data[inside]]
         words = pa.LargeStringArray.from_buffers(
             len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
@@ -123,7 +125,7 @@ def _crowded_prefixes(texts: DataFrame, longest: int, shards: int) -> list[np.nd
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", max_bytes=BLOCK_BYTES):
                 prefixes = Suffixes(part.column("text"), longest - 1).prefixes()
                 for length, hashes in enumerate(prefixes):
                     sizes = np.bincount((hashes % np.uint64(buckets)).astype(np.int64))
@@ -142,6 +144,11 @@ def _crowded_prefixes(texts: DataFrame, longest: int, shards: int) -> list[np.nd
             for k in range(longest - 1)]
 
 
+def _code_type(words: int) -> np.dtype:
+    """The smallest type that numbers so many words from 1."""
+    return np.min_scalar_type(int(words))
+
+
 def _route(texts: DataFrame, longest: int, shards: int) -> DataFrame:
     """The suffixes of all texts, packed for each language and shard."""
     crowded = _crowded_prefixes(texts, longest, shards)
@@ -160,7 +167,7 @@ def _route(texts: DataFrame, longest: int, shards: int) -> DataFrame:
         group = (lang * (longest + 1) + depth) * shards + shard
         order = np.argsort(group, kind="stable")
         cuts = np.r_[np.flatnonzero(np.diff(group[order], prepend=-1)), count]
-        local = np.zeros(len(suffixes.vocabulary) + 1, np.int32)
+        local = np.zeros(len(suffixes.vocabulary) + 1, np.int64)
         used = np.zeros(len(local), bool)
         for a, b in pairwise(cuts.tolist()):
             own, first = suffixes.keys[:, order[a:b]], order[a]
@@ -176,13 +183,13 @@ def _route(texts: DataFrame, longest: int, shards: int) -> DataFrame:
             local[words] = np.arange(1, len(words) + 1)
             yield (langs.dictionary[int(lang[first])].as_py(), int(shard[first]), int(depth[first]),
                    "\n".join(suffixes.vocabulary.take(pa.array(words - 1)).to_pylist()),
-                   local[own].tobytes(), weights)
+                   local[own].astype(_code_type(len(words))).tobytes(), weights)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "shard", "depth", "words", "keys", "weights"]
         kinds = [pa.string(), pa.int32(), pa.int32(), pa.string(), pa.binary(), pa.binary()]
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", max_bytes=BLOCK_BYTES):
                 packed = list(pack(Suffixes(part.column("text"), longest),
                                    part.column("lang").dictionary_encode()))
                 if packed:
@@ -209,7 +216,7 @@ def count_phrases(texts: DataFrame, least: int = 30, longest: int = 4) -> DataFr
         lists = pc.split_pattern(table.column("words").combine_chunks(), "\n")
         words = lists.flatten().dictionary_encode()
         codes, ends = words.indices.to_numpy() + 1, lists.offsets.to_numpy()
-        keys = [np.r_[np.int32(0), codes[a:b]][np.frombuffer(k.as_py(), np.int32)]
+        keys = [np.r_[np.int32(0), codes[a:b]][np.frombuffer(k.as_py(), _code_type(b - a))]
                 .reshape(longest, -1)
                 for a, b, k in zip(ends[:-1], ends[1:], table.column("keys"), strict=True)]
         keys = np.hstack(keys)

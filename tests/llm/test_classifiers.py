@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import string
+from collections import Counter
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -118,3 +120,53 @@ def test_secrets_in_every_kind_of_assignment(spark):
         wanted.append(rows[-1][1].replace(secret, MARK) if value else rows[-1][1])
     found = {r.doc_id: r.text for r in redact_secrets(spark.createDataFrame(rows, TEXT_SCHEMA)).collect()}
     assert [found[i] for i in range(360)] == wanted
+
+
+def _letters(draw, alphabet, length):
+    return "".join(draw.choices(alphabet, k=length))
+
+
+# Made-up credentials. The rule that labels findings knows the first kinds by their form or name.
+MIXED = string.ascii_letters + string.digits
+FAMILIAR = {
+    "named": lambda d: ('api_token = "{}"', _letters(d, "0123456789abcdef", 40)),
+    "slashes": lambda d: ("export AWS_SECRET_ACCESS_KEY={}", "a1/" + _letters(d, MIXED, 20) + "/" + _letters(d, MIXED, 16)),
+    "signed": lambda d: ("token={}", ".".join(["eyJ" + _letters(d, MIXED, 33), "eyJ" + _letters(d, MIXED, 70), _letters(d, MIXED + "-_", 43)])),
+    "bearer": lambda d: ("Authorization: Bearer {}", ".".join(["eyJ" + _letters(d, MIXED, 33), "eyJ" + _letters(d, MIXED, 70), _letters(d, MIXED + "-_", 43)])),
+    "cloud": lambda d: ("{}", "AKIA" + _letters(d, string.ascii_uppercase + string.digits, 16)),
+    "hosting": lambda d: ("{}", "ghp_" + _letters(d, MIXED, 36)),
+    "login": lambda d: ("postgres://reader:{}@db.example:5432/river", _letters(d, MIXED + "!$", 9)),
+    "key": lambda d: ("{}", "-----BEGIN RSA PRIVATE KEY-----\n" + "\n".join(_letters(d, MIXED + "+/", 64) for _ in range(4)) + "\n-----END RSA PRIVATE KEY-----"),
+}
+UNFAMILIAR = {
+    "chat": lambda d: ("{}", f"xoxb-{d.randrange(10**11, 10**12)}-{_letters(d, MIXED, 24)}"),
+    "package": lambda d: ("{}", "npm_" + _letters(d, MIXED, 36)),
+    "payment": lambda d: ("{}", "sk_live_" + _letters(d, MIXED, 24)),
+    "mail": lambda d: ("{}", f"SG.{_letters(d, MIXED, 22)}.{_letters(d, MIXED + '-_', 43)}"),
+    "bare": lambda d: ("{}", _letters(d, MIXED, 40)),
+}
+HARMLESS = [
+    "internationalization-underneath-bridges", "/river/bridges/underneath/sleeps-2024.txt",
+    "https://site.example/some/river/bridges?page=2", "underneath_the_old_bridges",
+    "riverRunsUnderneathOldBridges", "commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b",
+    "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b2b0b822cd15d6c15b0f00a08",
+    "123e4567-e89b-12d3-a456-426614174000", "4111111111111111", "password: underneath"]
+
+
+def test_kinds_of_secrets_in_a_corpus_with_few_of_them(spark):
+    """Also kinds that the labels don't tell are found, and harmless strings stay."""
+    draw = random.Random(15)
+    rows, values = [], {}
+    for kind, make in (FAMILIAR | UNFAMILIAR).items():
+        for _ in range(20):
+            form, value = make(draw)
+            values[len(rows)] = kind, value
+            rows.append((len(rows), f"{_sentence(draw, 12)} {form.format(value)} {_sentence(draw, 9)}", ""))
+    for number in range(200):
+        rows.append((len(rows), f"{_sentence(draw, 12)} {HARMLESS[number % len(HARMLESS)]} {_sentence(draw, 9)}", ""))
+    found = {r.doc_id: r.text for r in redact_secrets(spark.createDataFrame(rows, TEXT_SCHEMA)).collect()}
+    hidden = Counter(kind for i, (kind, value) in values.items() if found[i] == rows[i][1].replace(value, MARK))
+    assert {k for k in FAMILIAR if hidden[k] < 20} == set()
+    assert sum(hidden[k] for k in UNFAMILIAR) >= 0.9 * 20 * len(UNFAMILIAR), hidden
+    changed = {found[i] for i, text, _ in rows if i not in values and found[i] != text}
+    assert not changed
