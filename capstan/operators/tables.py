@@ -6,14 +6,18 @@ version of a table is written in full to a folder of its own, and one catalog ca
 points the table at that folder. No data moves, and whoever reads the table finds the old
 rows or the new ones, wherever a run stops. A rerun needs no manual cleanup.
 
-Folders that a run wrote and no longer needs are removed by that run. The folder that an
-earlier application left behind stays, for readers still using it and for its owner to
-delete.
+A version that was replaced stays readable for a while, so results taken before keep their
+rows and queries that are under way don't break. ``spark.capstan.retentionSeconds`` sets for how
+long (one day by default); the first write after that clears it away. A run removes only what it
+wrote itself. What earlier applications left behind is listed by :func:`unused_folders`, for the
+owner of the database to delete.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +25,25 @@ from pyspark.sql.types import StructField, StructType
 
 # Partition column that tells the loads of a table apart.
 LOAD = "_load"
+RETENTION = "spark.capstan.retentionSeconds"
+ONE_DAY = 24 * 60 * 60
+
+
+class Retired(NamedTuple):
+    """A version that is no longer current, kept for its readers until ``due``. The catalog
+    entries that lead to it go by ``statements``."""
+
+    application: str
+    due: float
+    folder: str
+    statements: tuple[str, ...]
+
+
 # Folder of the current version of each table that this process wrote, by application.
-_written: dict[tuple[str, str], str] = {}
+_written: dict[tuple[str, str], tuple[str, tuple[str, ...]]] = {}
+# All folders that this process wrote, and the versions among them that wait to be cleared.
+_made: set[str] = set()
+_retired: list[Retired] = []
 
 
 def quote(name: str) -> str:
@@ -56,7 +77,13 @@ def version_folder(spark: SparkSession, target: str) -> str:
     """A fresh folder for one version of ``target``, beside the database's other tables."""
     database, _, table = target.rpartition(".")
     place = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{place.rstrip('/')}/{table}-{uuid.uuid4().hex}"
+    return own_folder(f"{place.rstrip('/')}/{table}-{uuid.uuid4().hex}")
+
+
+def own_folder(folder: str) -> str:
+    """Note a new folder that this process is about to write, and so may remove again."""
+    _made.add(folder)
+    return folder
 
 
 def remove_folder(spark: SparkSession, folder: str) -> None:
@@ -64,13 +91,67 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def keep_only_version(spark: SparkSession, target: str, folder: str) -> None:
-    """Note ``folder`` as the current version of ``target`` and remove the version before it,
-    if this process wrote that one."""
-    before = _written.get((spark.sparkContext.applicationId, target.lower()))
-    _written[spark.sparkContext.applicationId, target.lower()] = folder
+def retire(spark: SparkSession, folder: str, *statements: str) -> None:
+    """Let a version go once its readers had time to finish. ``statements`` drop its entries in
+    the catalog; the folder is removed if this process wrote it."""
+    kept = float(spark.conf.get(RETENTION, str(ONE_DAY)))
+    _retired.append(Retired(spark.sparkContext.applicationId, time.monotonic() + kept, folder,
+                            statements))
+
+
+def clear_expired(spark: SparkSession) -> None:
+    """Remove the versions whose time is over."""
+    now, application = time.monotonic(), spark.sparkContext.applicationId
+    for version in [v for v in _retired if v.application == application and v.due <= now]:
+        for statement in version.statements:
+            spark.sql(statement)
+        if version.folder in _made:
+            remove_folder(spark, version.folder)
+            _made.discard(version.folder)
+        _retired.remove(version)
+
+
+def keep_version(spark: SparkSession, target: str, folder: str, *statements: str) -> None:
+    """Note ``folder`` as the current version of ``target`` and retire the version before it, if
+    this process wrote that one. ``statements`` will drop the new version in its turn."""
+    key = spark.sparkContext.applicationId, target.lower()
+    before = _written.get(key)
+    _written[key] = folder, statements
     if before:
-        remove_folder(spark, before)
+        retire(spark, before[0], *before[1])
+    clear_expired(spark)
+
+
+def unused_folders(spark: SparkSession, database: str) -> DataFrame:
+    """Folders of table versions in a database's location that no table of the catalog uses.
+
+    Returns folder and modified. They are left by applications that ended before their versions'
+    time was over, or were stopped while writing; recent ones may still have readers.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(spark.catalog.getDatabase(database).locationUri)
+    system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    used = set()
+    for table in spark.catalog.listTables(database):
+        if table.tableType == "VIEW":
+            continue
+        name = quote(f"{database}.{table.name}")
+        used.update(r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+                    if r["col_name"] == "Location")
+        if spark.catalog.listColumns(f"{database}.{table.name}")[-1].isPartition:
+            for part in spark.sql(f"SHOW PARTITIONS {name}").collect():
+                column, _, value = part[0].partition("=")
+                rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name} PARTITION (`{column}` = '{value}')")
+                used.update(r["data_type"] for r in rows.collect() if r["col_name"] == "Location")
+    used = {system.makeQualified(spark._jvm.org.apache.hadoop.fs.Path(place)).toString() for place in used}
+    found = []
+    for status in system.listStatus(root) if system.exists(root) else ():
+        place = status.getPath().toString()
+        version = status.getPath().getName().rpartition("-")[2]
+        if status.isDirectory() and len(version) == 32 and not any(
+                u == place or u.startswith(f"{place}/") for u in used):
+            found.append((place, status.getModificationTime() / 1000))
+    return spark.createDataFrame(found, "folder string, modified double").withColumn(
+        "modified", F.timestamp_seconds("modified"))
 
 
 def _columns(schema: StructType) -> list[tuple[str, str]]:
@@ -112,7 +193,7 @@ def replace_table(df: DataFrame, target: str) -> DataFrame:
         remove_folder(spark, folder)
         raise
     _point_at(spark, target, folder, df.schema)
-    keep_only_version(spark, target, folder)
+    keep_version(spark, target, folder)
     return spark.table(target)
 
 
@@ -123,8 +204,9 @@ def create_load_table(spark: SparkSession, target: str, schema: StructType) -> N
               f"USING parquet PARTITIONED BY (`{LOAD}`)")
 
 
-def append_load(df: DataFrame, target: str) -> None:
-    """Add the rows of ``df`` to a table made by :func:`create_load_table`, all or none.
+def append_load(df: DataFrame, target: str, load: str | None = None) -> None:
+    """Add the rows of ``df`` to a table made by :func:`create_load_table`, all or none, under
+    the name ``load`` or a new one.
 
     The rows are written to a folder of their own. One catalog call then adds it as a
     partition, so readers never see part of a load, and a load that stops leaves no rows.
@@ -136,7 +218,7 @@ def append_load(df: DataFrame, target: str) -> None:
     except Exception:
         remove_folder(spark, folder)
         raise
-    spark.sql(f"ALTER TABLE {quote(target)} ADD PARTITION (`{LOAD}` = '{uuid.uuid4().hex}') "
+    spark.sql(f"ALTER TABLE {quote(target)} ADD PARTITION (`{LOAD}` = '{load or uuid.uuid4().hex}') "
               f"LOCATION '{folder}'")
 
 

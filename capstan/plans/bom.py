@@ -177,24 +177,34 @@ BOM_ITEM_COLUMNS = [
 ]
 
 
-def bom_items_core(links: DataFrame, latest: DataFrame, live: DataFrame, a909: DataFrame,
-                   konp: DataFrame, inob: DataFrame, ausp: DataFrame) -> DataFrame:
-    """Live BOM items of the linked BOMs with prices and attributes, before valuation.
+def enriched_items(latest: DataFrame, live: DataFrame, a909: DataFrame, konp: DataFrame,
+                   inob: DataFrame, ausp: DataFrame) -> DataFrame:
+    """Live BOM items with prices and attributes, each distinct row once.
 
     Items are joined directly to the price and attribute rows built from their own
     (much smaller) tables, so the BOM item table is scanned once. A material or item
     key used by a large share of the items meets few lookup rows; adaptive execution
     broadcasts a lookup when its measured size allows and otherwise splits the skewed
-    partitions of the item side. Identical rows appear once.
+    partitions of the item side.
     """
-    items = (links.join(latest, "bill_of_material")
-             .join(live.select(*ITEM_KEY, "stat_key", "alternative_bom",
-                               "stas_deletion_indicator"), ITEM_KEY + ["stat_key"]))
+    items = latest.join(live.select(*ITEM_KEY, "stat_key", "alternative_bom",
+                                    "stas_deletion_indicator"), ITEM_KEY + ["stat_key"])
     enriched = (items.join(price_rows(a909, konp), "material", "left")
                 .join(attribute_rows(inob, ausp), "stpo_key", "left")
                 .withColumns({"amount_key": F.col("material"), "price_key": F.col("material"),
                               "date_key": F.col("material")}))
-    return enriched.select(*CORE_COLUMNS).distinct()
+    return enriched.select(*(c for c in CORE_COLUMNS if c not in LINK_COLUMNS)).distinct()
+
+
+def bom_items_core(links: DataFrame, latest: DataFrame, live: DataFrame, a909: DataFrame,
+                   konp: DataFrame, inob: DataFrame, ausp: DataFrame) -> DataFrame:
+    """Live BOM items of the linked BOMs with prices and attributes, before valuation.
+
+    The equipment comes last, so a BOM that many equipment use is priced once. Links and items
+    are distinct, and so are the rows that they make together.
+    """
+    items = enriched_items(latest, live, a909, konp, inob, ausp)
+    return links.join(items, "bill_of_material").select(*CORE_COLUMNS)
 
 
 def add_valuation(core: DataFrame, mbew: DataFrame) -> DataFrame:
@@ -211,6 +221,7 @@ def bom_items(links: DataFrame, latest: DataFrame, live: DataFrame, a909: DataFr
 # ---------------------------------------------------------------- reports on bom_items
 
 CORE_COLUMNS = [c for c in BOM_ITEM_COLUMNS if c not in VALUATION_COLUMNS]
+LINK_COLUMNS = ["equnr", "stlnr"]
 
 
 def _reduced(items: DataFrame, *cols: str) -> DataFrame:
@@ -469,11 +480,18 @@ class SpareParts:
     def items(self, valued: bool = True) -> DataFrame:
         """BOM items; ``valued=False`` leaves out the per-plant valuation join, for
         reports that reduce to distinct item values and never read its columns."""
-        links = materialize(bom_links(self.eqst, self.structure()), "links")
+        links = self.links()
         core = bom_items_core(links, *self.linked(links), self.a909, self.konp, self.inob,
                               self.ausp)
         return add_valuation(core, self.mbew) if valued else core
 
+    def links(self) -> DataFrame:
+        return materialize(bom_links(self.eqst, self.structure()), "links")
+
+    def linked_items(self) -> DataFrame:
+        """Items of the linked BOMs, for reports that don't tell the equipment apart."""
+        return enriched_items(*self.linked(self.links()), self.a909, self.konp, self.inob, self.ausp)
+
 
 def bom_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live BOM items of qualifying trees, priced, classified and valued; published as a
@@ -543,17 +561,17 @@ def plant_spare_parts_value_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def attribute_item_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live items and recommended quantity per spare-part attribute."""
-    return attribute_item_counts(SpareParts(spark, source_dir).items(valued=False))
+    return attribute_item_counts(SpareParts(spark, source_dir).linked_items())
 
 
 def price_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of live items with a current sales price per BOM."""
-    return price_coverage(SpareParts(spark, source_dir).items(valued=False))
+    return price_coverage(SpareParts(spark, source_dir).linked_items())
 
 
 def materials_without_price_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Materials of live items that have no current sales price."""
-    return materials_without_price(SpareParts(spark, source_dir).items(valued=False))
+    return materials_without_price(SpareParts(spark, source_dir).linked_items())
 
 
 def recommended_vs_installed_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,12 +18,14 @@ from pyspark.sql import types as T
 from capstan.operators.keyed_tables import refresh_keys
 from capstan.operators.tables import (
     ensure_database,
-    keep_only_version,
+    keep_version,
+    own_folder,
     quote,
     replace_table,
 )
 from capstan.plans import bom as B
 from capstan.plans import equipment as EQ
+from capstan.session import materialize
 
 DATABASE = "spare_parts"
 # Class types that mark spare-part classification (written with and without padding).
@@ -33,9 +35,6 @@ EXPORT_COLUMNS = ["equnr", "bill_of_material", "bom_item_node_number", "material
                   "installed_qty", "amount_price", "attribute", "plant", "standard_price"]
 MASTER_UPSERT_COLUMNS = ["equnr", "iloa_key", "hg_kks", "parent", "node_desc",
                          "planning_plant", "model"]
-BOM_UPSERT_COLUMNS = ["equnr", "bill_of_material", "bom_item_node_number",
-                      "internal_counter_stpo", "material", "alternative_bom", "amount_price",
-                      "plant"]
 BOM_UPSERT_KEYS = ["bill_of_material", "bom_item_node_number"]
 
 
@@ -81,14 +80,15 @@ def export_partitioned(df: DataFrame, root: str, table: str, partition_by: str)
     """Write ``df`` as a Parquet folder partitioned by ``partition_by`` and publish it as the
     view ``table``.
 
-    Every export has a folder of its own, named after ``root``. Once it is complete, one
-    catalog call points the view at it, so readers see the export before or this one, whole,
-    and a rerun replaces rows instead of adding to them. The folder before is removed if this
-    process wrote it; older ones are left for readers still using them.
+    Every export has a folder of its own under ``root``. Once it is complete, one catalog call
+    points the view at it, so readers see the export before or this one, whole, and a rerun
+    replaces rows instead of adding to them. Tools that read by path find the current folder's
+    name in ``<root>/CURRENT``. The export before stays for its readers as long as table
+    versions do.
     """
     spark = df.sparkSession
     export = uuid.uuid4().hex
-    folder = f"{root.rstrip('/')}-{export}"
+    folder = own_folder(f"{root.rstrip('/')}/{export}")
     df.write.mode("errorifexists").partitionBy(partition_by).parquet(folder)
     version = f"{table}_{export}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
@@ -97,10 +97,25 @@ def export_partitioned(df: DataFrame, root: str, table: str, partition_by: str)
     spark.sql(f"ALTER TABLE {quote(version)} RECOVER PARTITIONS")
     names = ", ".join(f"`{name}`" for name in df.columns)
     spark.sql(f"CREATE OR REPLACE VIEW {quote(table)} AS SELECT {names} FROM {quote(version)}")
-    keep_only_version(spark, table, folder)
+    _name_current(spark, root.rstrip("/"), export)
+    keep_version(spark, table, folder, f"DROP TABLE IF EXISTS {quote(version)}")
     return spark.table(table)
 
 
+def _name_current(spark: SparkSession, root: str, export: str) -> None:
+    """Write the name of the current export's folder; readers find the old name or the new."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    new, place = hadoop.Path(f"{root}/CURRENT.{export}"), hadoop.Path(f"{root}/CURRENT")
+    files = hadoop.FileContext.getFileContext(
+        new.getFileSystem(spark._jsc.hadoopConfiguration()).getUri(), spark._jsc.hadoopConfiguration())
+    out = new.getFileSystem(spark._jsc.hadoopConfiguration()).create(new, False)
+    out.writeBytes(export)
+    out.close()
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    files.rename(new, place, overwrite)
+
+
 def merge_equipment_changes(spark: SparkSession, target: str, equz: DataFrame,
                             eqkt: DataFrame, equi: DataFrame, changes: DataFrame) -> DataFrame:
     """Bring a stored equipment master up to date after ``changes`` arrived in ``equz``.
@@ -115,28 +130,57 @@ def merge_equipment_changes(spark: SparkSession, target: str, equz: DataFrame,
     return refresh_keys(spark, target, fresh, keys)
 
 
+def affected_items(stored: DataFrame, tables: dict[str, DataFrame],
+                   changes: dict[str, DataFrame]) -> DataFrame:
+    """Keys of the BOM items that changes to any of the landing tables can affect.
+
+    Items and their statuses name the item. Prices and valuations lead to materials, and
+    classifications to item keys; the stored items tell where these are used. New or lost links
+    concern all items of their BOMs. ``changes`` may also name ``equipment`` (equnr) that
+    entered or left the qualifying trees.
+    """
+    def changed(name: str, *columns: str) -> DataFrame:
+        rows = changes.get(name)
+        return (rows if rows is not None else tables[name].limit(0)).select(*columns)
+
+    items = [changed(name, "stlty", "stlnr", "stlkn") for name in ("stpo", "stas")]
+    keys = items[0].union(items[1]).filter(F.col("stlty") == B.ITEM_CATEGORY).select("stlnr", "stlkn")
+
+    priced = tables["a909"].join(changed("konp", "knumh"), "knumh", "left_semi").select("matnr")
+    materials = (changed("a909", "matnr").union(changed("mbew", "matnr")).union(priced)
+                 .select(F.col("matnr").alias("material")))
+    classified = tables["inob"].join(changed("ausp", F.col("objek").alias("cuobj")), "cuobj", "left_semi")
+    objects = changed("inob", "objek").union(classified.select("objek")).select(
+        F.col("objek").alias("stpo_key"))
+    known = stored.select(F.col("bill_of_material").alias("stlnr"),
+                          F.col("bom_item_node_number").alias("stlkn"), "material", "stpo_key")
+    for causes in (materials, objects):
+        keys = keys.union(known.join(causes, causes.columns[0], "left_semi").select("stlnr", "stlkn"))
+
+    boms = changed("eqst", "stlnr")
+    if "equipment" in changes:
+        boms = boms.union(tables["eqst"].join(changes["equipment"].select("equnr"), "equnr", "left_semi")
+                          .select("stlnr"))
+    return keys.union(tables["stpo"].join(boms, "stlnr", "left_semi").select("stlnr", "stlkn")).distinct()
+
+
 def merge_bom_changes(spark: SparkSession, target: str, structure: DataFrame,
-                      tables: dict[str, DataFrame], stpo_changes: DataFrame,
-                      stas_changes: DataFrame) -> DataFrame:
-    """Bring a stored BOM items table up to date after item and status changes.
-
-    ``tables`` holds the landing tables including the change rows. Only items named by
-    a change are recomputed (their stpo and stas rows are selected first); their
-    stored rows are replaced, and items that stopped being live are deleted. The table is
-    stored by ``BOM_UPSERT_KEYS`` with ``store_by_key``.
+                      tables: dict[str, DataFrame], changes: dict[str, DataFrame]) -> DataFrame:
+    """Bring a stored BOM items table up to date after changes to any landing table.
+
+    ``tables`` holds the landing tables as they are now, ``changes`` the rows of them that are
+    new, changed or gone (see :func:`affected_items`). Only items that these can affect are
+    recomputed; their stored rows are replaced, and items that stopped being live are deleted.
+    The table has all columns of the BOM items and is stored by ``BOM_UPSERT_KEYS`` with
+    ``store_by_key``.
     """
-    item = ["stlty", "stlnr", "stlkn"]
-    changed = (stpo_changes.select(*item).unionByName(stas_changes.select(*item))
-               .filter(F.col("stlty") == B.ITEM_CATEGORY).distinct())
-    stpo = tables["stpo"].join(changed, item, "left_semi")
-    stas = tables["stas"].join(changed, item, "left_semi")
-    latest = B.latest_bom_items(stpo)
-    fresh = B.bom_items(B.bom_links(tables["eqst"], structure), latest,
-                        B.live_bom_status(stas), tables["a909"], tables["konp"],
-                        tables["inob"], tables["ausp"], tables["mbew"])
-    keys = changed.select(F.col("stlnr").alias("bill_of_material"),
-                          F.col("stlkn").alias("bom_item_node_number"))
-    return refresh_keys(spark, target, fresh.select(*BOM_UPSERT_COLUMNS), keys)
+    affected = materialize(affected_items(spark.table(target), tables, changes), "affected items")
+    item = ["stlnr", "stlkn"]
+    fresh = B.bom_items(B.bom_links(tables["eqst"], structure),
+                        B.latest_bom_items(tables["stpo"].join(affected, item, "left_semi")),
+                        B.live_bom_status(tables["stas"].join(affected, item, "left_semi")),
+                        *(tables[t] for t in ("a909", "konp", "inob", "ausp", "mbew")))
+    return refresh_keys(spark, target, fresh, affected.toDF(*BOM_UPSERT_KEYS))
 
 
 # ---------------------------------------------------------------- jobs

@@ -5,14 +5,17 @@ modification time, so no file content is read for the listing. Each file's Parqu
 footer is checked once, on the executors (``mapInPandas`` with pyarrow reading the footer
 only): a file missing a declared column, or holding one of another type, is rejected
 as a whole. Accepted files are read with the declared schema, never inferred, extra
-columns ignored, and added in one job per table together with their file name. A load is
-added whole or not at all, so files whose name is in the landing table are complete and
-are skipped, which makes loading the same files again a no-op.
+columns ignored, and added in one job per table together with their file name.
+
+A manifest beside each table lists the files of every load. It is written first, and counts from
+the moment that the load itself is added, whole or not at all. So the files that were loaded are
+known without reading their rows, and loading them again is a no-op.
 """
 
 from __future__ import annotations
 
 import functools
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capstan.operators.tables import (
+    LOAD,
     append_load,
     create_load_table,
     ensure_database,
+    quote,
     replace_table,
 )
 from capstan.sources.tables import DECLARED_SCHEMAS, qualified_path, table_path
@@ -138,15 +143,21 @@ def ingest_landing(spark: SparkSession, source_dir: str, database: str = DATABAS
 def _load_new_files(spark: SparkSession, files: DataFrame, name: str, target: str) -> None:
     """Add the rows of those files that ``target`` doesn't hold yet. Only the new files' names
     reach the driver, where Spark's reader needs them."""
-    schema = DECLARED_SCHEMAS[name]
+    schema, manifest = DECLARED_SCHEMAS[name], f"{target}_files"
     create_load_table(spark, target, T.StructType([*schema.fields,
                                                    T.StructField(SOURCE_FILE, T.StringType())]))
-    loaded = spark.table(target).select(SOURCE_FILE).distinct()
-    new = files.join(loaded, one_spelling(F.col("path")) == F.col(SOURCE_FILE), "left_anti")
+    create_load_table(spark, manifest, T.StructType([T.StructField(SOURCE_FILE, T.StringType())]))
+    loads = [r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {quote(target)}").collect()]
+    loaded = spark.table(manifest).filter(F.col(LOAD).isin(loads)).select(SOURCE_FILE)
+    new = files.select("path", one_spelling(F.col("path")).alias(SOURCE_FILE)).join(
+        loaded, SOURCE_FILE, "left_anti")
     paths = [row["path"] for row in new.select("path").collect()]
     if paths:
+        load = uuid.uuid4().hex
+        listed = spark.createDataFrame([(p,) for p in paths], f"{SOURCE_FILE} string")
+        append_load(listed.select(one_spelling(F.col(SOURCE_FILE)).alias(SOURCE_FILE)), manifest, load)
         append_load(spark.read.schema(schema).parquet(*paths)
-                    .withColumn(SOURCE_FILE, one_spelling(F.input_file_name())), target)
+                    .withColumn(SOURCE_FILE, one_spelling(F.input_file_name())), target, load)
 
 
 def landing_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,12 +4,11 @@ Change rows arrive as Parquet files, in any order and batching. Each stream read
 files with the declared schema and keeps its progress in a checkpoint under the shared
 checkpoint folder.
 
-Every micro-batch is first reduced on its own (for example to its latest rows per
-item) and appended to a change log table, tagged with its batch id. A batch replayed after
-a restart neither loses nor doubles anything: its rows are equal, or its counts carry the
-same batch id. Per-batch work is proportional to the batch, not to the accumulated state,
-and no state is kept in executor memory. When a run ends, the log is compacted to the
-current state once, and one catalog call publishes the product table.
+Each stream keeps a stored table by key. A micro-batch is first reduced on its own (for example
+to its latest rows per item), then combined with the stored rows of the same keys, and merged in
+one step. So a batch writes the keys that it changed, whatever the size of the table, and the
+product is current after every batch. The number of the last batch is stored in the same step: a
+batch that is replayed after a restart neither loses nor doubles anything.
 """
 
 from __future__ import annotations
@@ -21,15 +20,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capstan.operators.tables import ensure_database, replace_table, table_exists
+from capstan.operators.keyed_tables import refresh_keys, store_by_key, stored_layers
+from capstan.operators.tables import ensure_database, quote, table_exists
 from capstan.operators.versions import latest_rows
 from capstan.plans import bom as B
-from capstan.session import checkpoint_root
+from capstan.session import checkpoint_root, materialize
 from capstan.sources.tables import DECLARED_SCHEMAS, qualified_path, table_path
 
 DATABASE = "spare_parts_stream"
-BATCH = "_batch_id"
-COMPACTED = "_compacted"
 
 LATEST_ITEM_COLUMNS = ["bom_category", "bill_of_material", "bom_item_node_number",
                        "internal_counter_stpo", "valid_from", "material", "installed_qty",
@@ -70,47 +68,42 @@ def stream_checkpoint(spark: SparkSession, name: str, source: str, target: str)
     return os.path.join(checkpoint_root(spark), "streams", f"{name}-{digest}")
 
 
-def _fresh(spark: SparkSession, table: str) -> DataFrame:
-    """Read a table that another session (the stream's) has just rewritten."""
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+def merge_batch(batch: DataFrame, batch_id: int, target: str, keys: list[str],
+                combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge a reduced batch into ``target``, unless it was merged before.
 
-
-def _append_to_log(log: str, reduce: Callable[[DataFrame], DataFrame]):
-    """foreachBatch handler: reduce the batch on its own and append it to the log."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = reduce(batch).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        rows.write.mode("append").format("parquet").saveAsTable(log)
-    return handle
-
-
-def _maintain(stream: DataFrame, name: str, source: str, database: str,
-              reduce: Callable[[DataFrame], DataFrame],
-              compact: Callable[[DataFrame], DataFrame],
-              publish: Callable[[DataFrame], DataFrame], interval: str | None = None,
-              compact_every: int | None = None):
-    """Run the stream into ``<database>.<name>_log``, compacting and publishing.
-
-    Without ``interval`` the stream processes everything available, compacts the log
-    once and returns the published product (None when no batch ever arrived). With
-    ``interval`` (for example ``"1 minute"``) it keeps running on that processing-time
-    trigger and the started query is returned; ``compact_every`` then compacts the log
-    and republishes the product after every that many batches.
+    ``combine`` brings the stored rows and the new ones of a key together.
+    """
+    spark = batch.sparkSession
+    if stored_layers(spark, target).batch >= batch_id:
+        return
+    new = materialize(batch, "batch")
+    stored = spark.table(target)
+    touched = new.select(*keys).distinct()
+    same = [stored[k].eqNullSafe(touched[k]) for k in keys]
+    rows = combine(stored.join(touched, same, "left_semi").unionByName(new))
+    refresh_keys(spark, target, rows, touched, batch_id)
+
+
+def _maintain(stream: DataFrame, name: str, source: str, target: str, keys: list[str],
+              reduce: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame],
+              interval: str | None = None):
+    """Merge the stream into ``target`` by key.
+
+    Without ``interval`` the stream processes everything available and the table is returned.
+    With ``interval`` (for example ``"1 minute"``) it keeps running on that processing-time
+    trigger, and the started query is returned.
     """
     spark = stream.sparkSession
-    log = f"{database}.{name}_log"
-    append = _append_to_log(log, reduce)
-
-    def compact_and_publish(session: SparkSession):
-        return publish(replace_table(compact(_fresh(session, log)), log))
+    if not table_exists(spark, target):
+        none = spark.createDataFrame([], stream.schema)
+        store_by_key(combine(reduce(none)), target, keys, batch=-1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append(batch, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_and_publish(batch.sparkSession)
+        merge_batch(reduce(batch), batch_id, target, keys, combine)
 
     writer = (stream.writeStream
-              .option("checkpointLocation", stream_checkpoint(spark, name, source, log))
+              .option("checkpointLocation", stream_checkpoint(spark, name, source, target))
               .foreachBatch(handle))
     if interval:
         return writer.trigger(processingTime=interval).start()
@@ -118,148 +111,91 @@ def _maintain(stream: DataFrame, name: str, source: str, database: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    if not table_exists(spark, log):
-        return None
-    return compact_and_publish(spark)
-
-
-def _newest_copy(rows: DataFrame) -> DataFrame:
-    """Distinct rows of the data columns, each tagged with its newest batch id."""
-    data = [c for c in rows.columns if c != BATCH]
-    return rows.groupBy(*data).agg(F.max(BATCH).alias(BATCH))
-
-
-def latest_logged_items(log: DataFrame) -> DataFrame:
-    """The latest versions among the logged items, each distinct row once."""
-    return _newest_copy(latest_rows(log, B.ITEM_KEY, "internal_counter_stpo"))
+    return spark.table(target)
 
 
-def _latest_status(rows: DataFrame) -> DataFrame:
-    return latest_rows(rows, STATUS_KEY, "internal_counter_stas")
-
-
-def _empty(spark: SparkSession, target: str, schema) -> DataFrame:
-    return replace_table(spark.createDataFrame([], schema), target)
+def _product(spark: SparkSession, target: str, query: str, result):
+    """Publish ``query`` over a maintained table as the view ``target``. Returns it, or the
+    running stream that keeps it current."""
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(target)} AS {query}")
+    return spark.table(target) if isinstance(result, DataFrame) else result
 
 
 def stream_latest_bom_items(spark: SparkSession, folder: str, database: str = DATABASE,
-                            max_files_per_trigger: int | None = None,
-                            interval: str | None = None, compact_every: int | None = None):
+                            max_files_per_trigger: int | None = None, interval: str | None = None):
     """Latest stock item versions (ties kept) of every item, from a stream of changes."""
     ensure_database(spark, database)
-    target = f"{database}.latest_bom_items"
-    stream = read_changes(spark, folder, "stpo", max_files_per_trigger)
-    result = _maintain(stream, "bom_item_versions", folder, database, B.latest_bom_items,
-                       latest_logged_items,
-                       lambda state: replace_table(state.select(*LATEST_ITEM_COLUMNS), target),
-                       interval=interval, compact_every=compact_every)
-    if result is None:
-        none = spark.createDataFrame([], DECLARED_SCHEMAS["stpo"])
-        return _empty(spark, target,
-                      B.latest_bom_items(none).select(*LATEST_ITEM_COLUMNS).schema)
-    return result
+    versions = f"{database}.bom_item_versions"
+    result = _maintain(
+        read_changes(spark, folder, "stpo", max_files_per_trigger), "latest_items", folder, versions,
+        B.ITEM_KEY, B.latest_bom_items,
+        lambda rows: latest_rows(rows, B.ITEM_KEY, "internal_counter_stpo").distinct(), interval)
+    return _product(spark, f"{database}.latest_bom_items",
+                    f"SELECT {', '.join(LATEST_ITEM_COLUMNS)} FROM {quote(versions)}", result)
 
 
 def stream_live_bom_status(spark: SparkSession, folder: str, database: str = DATABASE,
-                           max_files_per_trigger: int | None = None,
-                           interval: str | None = None, compact_every: int | None = None):
+                           max_files_per_trigger: int | None = None, interval: str | None = None):
     """Live item alternatives from a stream of status records.
 
-    The compacted log keeps the latest status rows per alternative, deleted ones
-    included, so a later record at a higher counter can revive or remove an
-    alternative; the published table holds the live ones.
+    The latest status of every alternative is kept, also of deleted ones, so a later record at a
+    higher counter can revive or remove an alternative; the product shows the live ones.
     """
     ensure_database(spark, database)
-    target = f"{database}.live_bom_status"
-    stream = read_changes(spark, folder, "stas", max_files_per_trigger)
+    statuses = f"{database}.bom_status"
 
-    def publish(state: DataFrame) -> DataFrame:
-        live = state.filter(F.trim("stas_deletion_indicator") == "").select(*STATUS_COLUMNS)
-        return replace_table(live, target)
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, STATUS_KEY, "internal_counter_stas").distinct()
 
-    result = _maintain(stream, "bom_status", folder, database,
-                       lambda b: _latest_status(B.live_bom_status_rows(b)).distinct(),
-                       lambda log: _newest_copy(_latest_status(log)), publish,
-                       interval=interval, compact_every=compact_every)
-    if result is None:
-        return _empty(spark, target, B.live_bom_status_rows(stream).schema)
-    return result
+    result = _maintain(
+        read_changes(spark, folder, "stas", max_files_per_trigger), "live_status", folder, statuses,
+        STATUS_KEY, lambda batch: latest(B.live_bom_status_rows(batch)), latest, interval)
+    return _product(spark, f"{database}.live_bom_status",
+                    f"SELECT {', '.join(STATUS_COLUMNS)} FROM {quote(statuses)} "
+                    "WHERE trim(stas_deletion_indicator) = ''", result)
 
 
 def merge_segments(rows: DataFrame) -> DataFrame:
-    """One row per equipment: the segment stamped last. Equal stamps are decided by the
-    newest batch, then by the other columns, so any arrival order gives the same row."""
-    order = ["recordstamp", *[c for c in rows.columns if c == BATCH]]
-    row = F.struct(*order, *[c for c in rows.columns if c not in order])
+    """One row per equipment: the segment stamped last. Equal stamps are decided by the other
+    columns, so any arrival order gives the same row."""
+    row = F.struct("recordstamp", *[c for c in rows.columns if c != "recordstamp"])
     return rows.groupBy("equnr").agg(F.max(row).alias("row")).select("row.*").select(*rows.columns)
 
 
 def stream_equipment_current(spark: SparkSession, folder: str, database: str = DATABASE,
-                             max_files_per_trigger: int | None = None,
-                             interval: str | None = None, compact_every: int | None = None):
+                             max_files_per_trigger: int | None = None, interval: str | None = None):
     """Current segment of every equipment, upserted by equnr from a stream of segments."""
     ensure_database(spark, database)
-    target = f"{database}.equipment_current"
-    stream = read_changes(spark, folder, "equz", max_files_per_trigger)
-    columns = [f.name for f in DECLARED_SCHEMAS["equz"].fields]
-    result = _maintain(stream, "equipment_current", folder, database,
-                       lambda b: merge_segments(b.filter(F.col("datbi") == "99991231")),
-                       merge_segments,
-                       lambda state: replace_table(state.select(*columns), target),
-                       interval=interval, compact_every=compact_every)
-    if result is None:
-        return _empty(spark, target, DECLARED_SCHEMAS["equz"])
-    return result
+    return _maintain(
+        read_changes(spark, folder, "equz", max_files_per_trigger), "equipment_current", folder,
+        f"{database}.equipment_current", ["equnr"],
+        lambda batch: merge_segments(batch.filter(F.col("datbi") == "99991231")), merge_segments,
+        interval)
 
 
 def change_volume_by_day(spark: SparkSession, folder: str, database: str = DATABASE,
-                         max_files_per_trigger: int | None = None,
-                         interval: str | None = None, compact_every: int | None = None):
+                         max_files_per_trigger: int | None = None, interval: str | None = None):
     """Rows and distinct items changed per source table and day.
 
-    Each batch logs its rows per (source, day, item); compaction adds them up per item, and
-    the published table rolls them up per day.
+    Rows are counted per (source, day, item); the product adds them up per day.
     """
     ensure_database(spark, database)
     item = ["stlty", "stlnr", "stlkn"]
     keys = ["source", "day", *item]
-    target = f"{database}.change_volume_by_day"
+    counts = f"{database}.item_change_counts"
 
     def tagged(table: str) -> DataFrame:
         return (read_changes(spark, folder, table, max_files_per_trigger)
                 .select(F.lit(table).alias("source"),
                         F.to_date("recordstamp").alias("day"), *item))
 
-    def count(batch: DataFrame) -> DataFrame:
-        return (batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-                .withColumn(COMPACTED, F.lit(False)))
-
-    def publish(state: DataFrame) -> DataFrame:
-        return replace_table(
-            state.groupBy("source", "day")
-            .agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
-                 F.count(F.lit(1)).alias("n_items")), target)
-
-    result = _maintain(tagged("stpo").unionByName(tagged("stas")), "item_change_counts", folder,
-                       database, count, lambda log: add_up_counts(log, keys), publish,
-                       interval=interval, compact_every=compact_every)
-    if result is None:
-        return _empty(spark, target, "source string, day date, n_rows bigint, n_items bigint")
-    return result
-
-
-def add_up_counts(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Total ``n_rows`` per key over all logged batches, each batch counted once.
-
-    Compacted rows carry the newest batch id that they include. A batch up to that id that
-    appears again was replayed after the compaction, and a batch logged twice has equal rows.
-    """
-    newest, included = log.agg(F.max(BATCH), F.max(F.when(F.col(COMPACTED), F.col(BATCH)))).first()
-    pending = F.col(BATCH) > F.lit(-1 if included is None else included)
-    return (log.filter(F.col(COMPACTED) | pending)
-            .groupBy(*keys, BATCH, COMPACTED).agg(F.max("n_rows").alias("n_rows"))
-            .groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"))
-            .withColumns({COMPACTED: F.lit(True), BATCH: F.lit(newest).cast("bigint")}))
+    result = _maintain(
+        tagged("stpo").unionByName(tagged("stas")), "change_volume", folder, counts, keys,
+        lambda batch: batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")),
+        lambda rows: rows.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows")), interval)
+    return _product(spark, f"{database}.change_volume_by_day",
+                    "SELECT source, day, sum(n_rows) AS n_rows, count(*) AS n_items "
+                    f"FROM {quote(counts)} GROUP BY source, day", result)
 
 
 def feed_database(spark: SparkSession, source_dir: str) -> str:

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from capstan.operators.tables import version_folder
+from capstan.operators.tables import append_load, version_folder
 from capstan.plans import sketches
 from capstan.sources import landing
 from capstan.sources.landing import ingest_landing
@@ -44,7 +44,9 @@ def test_a_load_that_stops_before_its_commit_is_loaded_once_later(spark, monkeyp
     folder = data_dir("odd")
     db = f"landing_{uuid.uuid4().hex[:8]}"
 
-    def stop(df, target):
+    def stop(df, target, load):
+        if target.endswith("_files"):  # the manifest is written, the load is not
+            return append_load(df, target, load)
         df.write.parquet(version_folder(spark, target))
         raise KeyboardInterrupt
 

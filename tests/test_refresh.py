@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import os
+import random
 import uuid
+from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from capstan.operators import keyed_tables
 from capstan.operators.keyed_tables import refresh_keys, store_by_key
-from capstan.operators.tables import ensure_database
+from capstan.operators.tables import RETENTION, ensure_database
 from capstan.plans import bom as B
 from capstan.plans import equipment as EQ
 from capstan.plans.refresh import (
-    BOM_UPSERT_COLUMNS,
     BOM_UPSERT_KEYS,
     MASTER_UPSERT_COLUMNS,
     export_partitioned,
@@ -60,52 +63,121 @@ def test_bom_merge_equals_rebuild_and_is_idempotent(spark):
     def items(stpo, stas):
         return B.bom_items(B.bom_links(tables["eqst"], structure), B.latest_bom_items(stpo),
                            B.live_bom_status(stas), tables["a909"], tables["konp"],
-                           tables["inob"], tables["ausp"], tables["mbew"]).select(*BOM_UPSERT_COLUMNS)
+                           tables["inob"], tables["ausp"], tables["mbew"])
     early = [_before(tables[t]) for t in ("stpo", "stas")]
     late = [_after(tables[t]) for t in ("stpo", "stas")]
     store_by_key(items(*early), target, BOM_UPSERT_KEYS)
-    merge_bom_changes(spark, target, structure, tables, *late)
+    changes = dict(zip(("stpo", "stas"), late, strict=True))
+    merge_bom_changes(spark, target, structure, tables, changes)
     once = rows_of_spark(spark.table(target))
-    merge_bom_changes(spark, target, structure, tables, *late)
+    merge_bom_changes(spark, target, structure, tables, changes)
     assert rows_of_spark(spark.table(target)) == once
     assert once == rows_of_spark(items(tables["stpo"], tables["stas"]))
 
 
+@pytest.mark.parametrize("name, column", [("a909", "datab"), ("konp", "kbetr"), ("inob", "cuobj"),
+                                          ("ausp", "atflv"), ("mbew", "stprs"), ("eqst", "stlnr")])
+def test_changes_to_lookups_reach_the_stored_items(spark, name, column):
+    """Every third row is changed or gone; the stored items equal a rebuild."""
+    sp = B.SpareParts(spark, data_dir("odd"))
+    structure = sp.structure()
+    before = {n: getattr(sp, n) for n in ("eqst", "a909", "konp", "inob", "ausp", "mbew", "stpo", "stas")}
+    share = F.pmod(F.xxhash64(*before[name].columns), F.lit(6))
+    kind = before[name].schema[column].dataType
+    other = F.lit("7").cast(kind) if column != "stlnr" else F.lit(before["stpo"].first()["stlnr"])
+    changed = before[name].filter(share == 0).withColumn(column, other)
+    after = before | {name: before[name].filter(share > 1).unionByName(changed)}
+
+    def items(tables):
+        return B.bom_items(B.bom_links(tables["eqst"], structure), B.latest_bom_items(tables["stpo"]),
+                           B.live_bom_status(tables["stas"]), *(
+                               tables[t] for t in ("a909", "konp", "inob", "ausp", "mbew")))
+    db = f"merge_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, db)
+    target = f"{db}.bom_items"
+    store_by_key(items(before), target, BOM_UPSERT_KEYS)
+    old = rows_of_spark(spark.table(target))
+    merge_bom_changes(spark, target, structure, after,
+                      {name: before[name].filter(share <= 1).unionByName(changed)})
+    now = rows_of_spark(spark.table(target))
+    assert now == rows_of_spark(items(after)) and now != old
+
+
 def test_export_replaces_rows_and_keeps_plant_codes(spark, tmp_path):
     db = f"export_{uuid.uuid4().hex[:8]}"
     ensure_database(spark, db)
-    root = str(tmp_path / "items")
-    for rows in ([("a", "0110"), ("b", None)], [("c", "0110"), ("c", "0110"), ("d", None)]):
-        got = export_partitioned(spark.createDataFrame(rows, "item string, plant string"), root,
-                                 f"{db}.items", "plant")
+    root, results = tmp_path / "items", []
+    exports = [("a", "0110"), ("b", None)], [("c", "0110"), ("c", "0110"), ("d", None)]
+    for rows in exports:
+        results.append(export_partitioned(spark.createDataFrame(rows, "item string, plant string"),
+                                          str(root), f"{db}.items", "plant"))
+        current = root / (root / "CURRENT").read_text()
+        assert spark.read.parquet(str(current)).count() == len(rows)
+    for got, rows in zip(results, exports, strict=True):
         assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
-    folder, = tmp_path.iterdir()
-    assert spark.read.parquet(str(folder)).count() == 3
+    spark.conf.set(RETENTION, "0")
+    try:
+        export_partitioned(results[1], str(root), f"{db}.items", "plant")
+    finally:
+        spark.conf.unset(RETENTION)
+    tables = [t.name for t in spark.catalog.listTables(db) if t.tableType != "VIEW"]
+    assert len([p for p in root.iterdir() if p.is_dir()]) == len(tables) == 2
 
 
 def _keyed(spark, rows):
     return spark.createDataFrame(rows, "k string, v int")
 
 
-def test_merge_rewrites_only_touched_buckets(spark):
+def _bytes(spark, frame):
+    return sum(os.path.getsize(unquote(urlparse(f).path)) for f in frame.inputFiles())
+
+
+def test_merges_write_what_changed_and_earlier_results_stay(spark):
     db = f"keyed_{uuid.uuid4().hex[:8]}"
     ensure_database(spark, db)
     target = f"{db}.stored"
-    rows = [(str(k), k) for k in range(500)] + [("7", 7), (None, -1)]
-    store_by_key(_keyed(spark, rows), target, ["k"])
-    before = set(spark.table(target).inputFiles())
-    refresh_keys(spark, target, _keyed(spark, [("7", 70), ("8", 80)]), _keyed(spark, [("7", 0)]).select("k"))
-    after = set(spark.table(target).inputFiles())
-    assert len(before - after) == 1 and len(after - before) == 1 and len(before & after) > 50
-    wanted = [r for r in rows if r[0] != "7"] + [("7", 70)]
-    assert sorted(map(str, map(tuple, spark.table(target).collect()))) == sorted(map(str, wanted))
-    refresh_keys(spark, target, _keyed(spark, []), _keyed(spark, [(k, 0) for k, _ in rows]).select("k"))
+    rows = spark.range(200_000).selectExpr("cast(id as string) k", "xxhash64(id) v")
+    stored = store_by_key(rows, target, ["k"])
+    files = set(stored.inputFiles())
+    spread = rows.filter("pmod(xxhash64(k), 100) = 0").selectExpr("k", "1L v")
+    merged = refresh_keys(spark, target, spread, spread.select("k"))
+    new = [f for f in merged.inputFiles() if f not in files]
+    assert files < set(merged.inputFiles())
+    assert sum(os.path.getsize(urlparse(f).path) for f in new) < 0.05 * _bytes(spark, stored)
+    assert merged.filter("v = 1").count() == spread.count() > 1000 and merged.count() == 200_000
+    refresh_keys(spark, target, spread.limit(0), rows.select("k"))
     assert spark.table(target).count() == 0
-    refresh_keys(spark, target, _keyed(spark, [(None, 5)]), _keyed(spark, [(None, 0)]).select("k"))
-    assert [tuple(r) for r in spark.table(target).collect()] == [(None, 5)]
+    assert stored.filter("v = 1").count() == 0 and stored.count() == merged.count() == 200_000
 
 
-@pytest.mark.parametrize("step", ["_write", "_publish"])
+def test_any_order_of_merges_equals_a_plain_table(spark):
+    """Layers are folded on the way; nothing expired stays."""
+    db = f"keyed_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, db)
+    target, draw = f"{db}.stored", random.Random(3)
+    plain = {str(k): [k] for k in range(30)} | {None: [-1, -1]}
+    spark.conf.set(RETENTION, "0")
+    try:
+        store_by_key(_keyed(spark, [(k, v) for k, vs in plain.items() for v in vs]), target, ["k"])
+        for step in range(12):
+            keys = draw.sample([None, *map(str, range(40))], draw.choice([1, 1, 2, 9]))
+            change = {k: [step] * draw.choice([0, 1, 2]) for k in keys}
+            plain |= change
+            refresh_keys(spark, target, _keyed(spark, [(k, v) for k, vs in change.items() for v in vs]
+                                               + [("elsewhere", 0)]),
+                         _keyed(spark, [(k, 0) for k in keys]).select("k"))
+            found = Counter(map(tuple, spark.table(target).collect()))
+            assert found == Counter((k, v) for k, vs in plain.items() for v in vs)
+    finally:
+        spark.conf.unset(RETENTION)
+    layers = keyed_tables.stored_layers(spark, target)
+    sizes = [layers.sizes[n] for n in sorted(layers.sizes)]
+    assert all(sizes[i] > sum(sizes[i + 1:]) for i in range(len(sizes))) and len(sizes) < 6
+    place = spark.catalog.getDatabase(db).locationUri.removeprefix("file:")
+    assert len(os.listdir(place)) <= len(sizes) + 3
+
+
+@pytest.mark.parametrize("step", ["_add_layer", "_publish"])
 def test_a_stopped_merge_leaves_the_old_rows(spark, monkeypatch, step):
     db = f"keyed_{uuid.uuid4().hex[:8]}"
     ensure_database(spark, db)

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import types as T
 
 from capstan.operators import tables
-from capstan.operators.tables import ensure_database, quote, reload_table, replace_table
+from capstan.operators.tables import (RETENTION, ensure_database, quote, reload_table,
+                                      replace_table, unused_folders)
 from capstan.plans.reports import NO_MATCH, publish_reports, report_sync_status
 
 
@@ -99,7 +100,7 @@ def test_failed_replace_keeps_previous_table(spark, db):
     assert [r.k for r in spark.table(target).collect()] == [3]
 
 
-@pytest.mark.parametrize("step, rows", [("_point_at", [1, 2]), ("keep_only_version", [3])])
+@pytest.mark.parametrize("step, rows", [("_point_at", [1, 2]), ("keep_version", [3])])
 def test_a_stop_at_any_step_leaves_the_old_or_the_new_rows(spark, db, monkeypatch, step, rows):
     target = f"{db}.stopped"
     replace_table(spark.createDataFrame([(1,), (2,)], "k int"), target)
@@ -116,12 +117,21 @@ def test_a_stop_at_any_step_leaves_the_old_or_the_new_rows(spark, db, monkeypatc
     assert sorted(r.k for r in spark.table(target).collect()) == [k + 10 for k in rows]
 
 
-def test_only_the_current_version_keeps_its_folder(spark, db):
+def test_versions_stay_for_their_readers_and_then_go(spark, db):
     target = f"{db}.folders"
-    for k in range(3):
-        replace_table(spark.createDataFrame([(k,)], "k int"), target)
+    results = [replace_table(spark.createDataFrame([(k,)], "k int"), target) for k in range(3)]
+    assert [r.first().k for r in results] == [0, 1, 2]
     place = spark.catalog.getDatabase(db).locationUri.removeprefix("file:")
-    assert len([n for n in os.listdir(place) if n.startswith("folders-")]) == 1
+    versions = lambda: {n for n in os.listdir(place) if n.startswith("folders-")}
+    assert len(versions()) == 3
+    listed = {os.path.basename(r.folder) for r in unused_folders(spark, db).collect()}
+    assert len(listed) == 2 and listed < versions()
+    spark.conf.set(RETENTION, "0")
+    try:
+        replace_table(spark.createDataFrame([(3,)], "k int"), target)
+    finally:
+        spark.conf.unset(RETENTION)
+    assert len(versions()) == 3  # the last version before had no time to stay
 
 
 def test_table_made_elsewhere_and_changed_columns(spark, db):

@@ -8,7 +8,10 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from capstan.operators.keyed_tables import store_by_key
+from capstan.operators.tables import ensure_database
 from capstan.plans import bom as B
 from capstan.sources.tables import DECLARED_SCHEMAS
 from capstan.streaming import changes
@@ -64,7 +67,6 @@ def test_equipment_and_day_counts(spark):
 
 
 def test_day_counts_survive_restart_without_doubling(spark):
-    from pyspark.sql import functions as F
     folder = _split_files("stpo", 4)
     stas = _split_files("stas", 2)
     os.rename(os.path.join(stas, "stas.parquet"), os.path.join(folder, "stas.parquet"))
@@ -90,17 +92,17 @@ def test_day_counts_survive_restart_without_doubling(spark):
 
 
 def test_replayed_batch_changes_nothing(spark):
-    from capstan.operators.tables import ensure_database
-    stpo = spark.read.parquet(os.path.join(data_dir("odd"), "stpo.parquet"))
+    """A batch that is merged again, after a stop before its progress was saved, adds nothing."""
     db = f"s_{uuid.uuid4().hex[:8]}"
     ensure_database(spark, db)
-    log = f"{db}.items_log"
-    handler = changes._append_to_log(log, B.latest_bom_items)
-    handler(stpo, 0)
-    handler(stpo, 0)
-    compacted = changes.latest_logged_items(spark.table(log))
-    want = B.latest_bom_items(stpo)
-    assert rows_of_spark(compacted.select(*want.columns)) == rows_of_spark(want)
+    target = f"{db}.counts"
+    rows = lambda *found: spark.createDataFrame(found, "day string, n_rows long")
+    add_up = lambda df: df.groupBy("day").agg(F.sum("n_rows").alias("n_rows"))
+    store_by_key(rows(), target, ["day"], batch=-1)
+    for number, batch in [(0, rows(("mon", 2), (None, 1))), (0, rows(("mon", 2), (None, 1))),
+                          (1, rows(("mon", 1), ("tue", 4))), (1, rows(("mon", 1), ("tue", 4)))]:
+        changes.merge_batch(batch, number, target, ["day"], add_up)
+    assert {tuple(r) for r in spark.table(target).collect()} == {("mon", 3), ("tue", 4), (None, 1)}
 
 
 def test_items_that_differ_only_in_position_both_stay(spark):
@@ -114,37 +116,21 @@ def test_items_that_differ_only_in_position_both_stay(spark):
 
 
 def test_segments_merge_to_one_row_per_equipment(spark):
-    rows = [("A", "2024-01-01", "old", 5), ("A", "2024-02-01", "new", 1), ("B", None, "x", 0),
-            ("B", None, "x", 3)]
-    log = spark.createDataFrame(rows, "equnr string, recordstamp string, tidnr string, _batch_id int")
-    got = sorted(map(tuple, changes.merge_segments(log).collect()))
-    assert got == [("A", "2024-02-01", "new", 1), ("B", None, "x", 3)]
-
-
-def test_counts_add_up_once_per_batch_across_compactions(spark):
-    schema = "day string, n_rows int, _compacted boolean, _batch_id int"
-    first = spark.createDataFrame(
-        [("mon", 2, False, 0), ("mon", 2, False, 0), ("mon", 1, False, 1), ("tue", 4, False, 1)],
-        schema)
-    compacted = changes.add_up_counts(first, ["day"]).select("day", "n_rows", "_compacted",
-                                                             "_batch_id")
-    assert sorted(map(tuple, compacted.collect())) == [("mon", 3, True, 1), ("tue", 4, True, 1)]
-    later = compacted.union(spark.createDataFrame(
-        [("mon", 1, False, 1), ("tue", 4, False, 1), ("tue", 5, False, 2)], schema))
-    got = {r["day"]: r["n_rows"] for r in changes.add_up_counts(later, ["day"]).collect()}
-    assert got == {"mon": 3, "tue": 9}
-
-
-def test_running_stream_compacts_every_few_batches(spark):
+    rows = [("A", "2024-01-01", "old"), ("A", "2024-02-01", "new"), ("B", None, "x"), ("B", None, "x")]
+    segments = spark.createDataFrame(rows, "equnr string, recordstamp string, tidnr string")
+    got = sorted(map(tuple, changes.merge_segments(segments).collect()))
+    assert got == [("A", "2024-02-01", "new"), ("B", None, "x")]
+
+
+def test_running_stream_keeps_its_product_current(spark):
     folder = _split_files("equz", 4)
     db = f"s_{uuid.uuid4().hex[:8]}"
     query = changes.stream_equipment_current(spark, folder, db, max_files_per_trigger=1,
-                                             interval="1 second", compact_every=2)
+                                             interval="1 second")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    spark.catalog.refreshTable(f"{db}.equipment_current")
     got = spark.table(f"{db}.equipment_current")
     want = spark.read.parquet(os.path.join(folder, "equz.parquet")).filter(
         "datbi = '99991231'").distinct()
