@@ -139,19 +139,64 @@ def tree_sizes(paths: DataFrame, id_col: str, parent_col: str) -> DataFrame:
 def descendant_counts(paths: DataFrame, id_col: str) -> DataFrame:
     """Descendants (self excluded) and subtree height of every node of a walk.
 
-    Each node contributes one row per proper ancestor, taken from its lineage; the
-    per-ancestor count and deepest depth are partial aggregates, so a root with a
-    large share of all nodes is combined map-side before the shuffle.
+    Every node holds the totals of the levels right below it, at first of none. Each round adds
+    those that the nodes at the end of this reach hold, and so doubles it. A forest of depth
+    ``d`` takes ``log2(d)`` rounds with one row for each node, also where it is one deep chain;
+    totals are combined map-side before the shuffle, whatever share of the nodes one root has.
     """
-    below = (paths.select(F.explode(F.expr(f"slice({LINEAGE}, 1, size({LINEAGE}) - 1)"))
-                          .alias("__anc"), DEPTH)
-             .groupBy("__anc").agg(F.count(F.lit(1)).alias("__n"),
-                                   F.max(DEPTH).alias("__deepest")))
-    joined = paths.join(below, paths[id_col] == below["__anc"], "left")
-    return joined.select(
-        id_col,
-        F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("n_descendants"),
-        F.coalesce(F.col("__deepest") - F.col(DEPTH), F.lit(0)).cast("int").alias("height"))
+    deepest, reach = paths.agg(F.max(DEPTH)).first()[0] or 0, 1
+    totals = paths.select(id_col, LINEAGE, F.lit(0).cast("bigint").alias("n_descendants"),
+                          F.lit(0).alias("height"))
+    while reach < deepest:
+        below = (totals.filter(F.size(LINEAGE) > reach)
+                 .groupBy(F.get(LINEAGE, F.size(LINEAGE) - 1 - reach).alias("__at"))
+                 .agg(F.sum(F.col("n_descendants") + 1).alias("__n"),
+                      (F.max("height") + reach).alias("__height")))
+        totals = materialize(totals.join(below, totals[id_col] == below["__at"], "left").select(
+            id_col, LINEAGE, (F.col("n_descendants") + F.coalesce("__n", F.lit(0))).alias("n_descendants"),
+            F.greatest("height", F.coalesce("__height", F.lit(0))).alias("height")), "descendants")
+        reach *= 2
+    return totals.drop(LINEAGE)
+
+
+def walk_again(stored: DataFrame, nodes: DataFrame, changed: DataFrame, id_col: str,
+               parent_col: str, label_col: str, sep: str = "/") -> tuple[DataFrame, DataFrame]:
+    """Walk only what changes to a forest can have moved.
+
+    ``stored`` is the walk (:func:`walk_forest`) of the forest before, ``nodes`` the forest now and
+    ``changed`` the ids of nodes that are new, gone, moved or labelled anew. Returns the rows of
+    the nodes that were walked again and all their ids; other nodes keep their stored rows. These
+    are the changed nodes, what was stored below them, and what no root reached before. They are
+    walked from the stored nodes above them, whose paths are continued.
+    """
+    ids = changed.select(id_col).distinct()
+    lineages = stored.select(id_col, F.explode(LINEAGE).alias("__at"))
+    below = lineages.join(ids.toDF("__at"), "__at", "left_semi").select(id_col)
+    lost = nodes.select(id_col).join(stored.select(id_col), id_col, "left_anti")
+    again = materialize(below.union(ids).union(lost).distinct(), "nodes to walk again")
+
+    part = nodes.join(again, id_col, "left_semi").select(id_col, parent_col, label_col)
+    still = stored.join(again, id_col, "left_anti").select(
+        F.col(id_col).alias("__from"), F.col(ROOT).alias("__root"), F.col(DEPTH).alias("__depth"),
+        F.col(PATH).alias("__path"), F.col(LINEAGE).alias("__lineage"))
+    above = still.join(part, still["__from"] == part[parent_col], "left_semi")
+    starts = above.select(F.col("__from").alias(id_col)).distinct().select(
+        id_col, F.lit(None).cast(part.schema[parent_col].dataType).alias(parent_col),
+        F.lit(None).cast("string").alias(label_col))
+    walk = walk_forest(part.union(starts), id_col, parent_col, label_col, sep=sep)
+
+    # A start stands for its stored path, so its own empty element is taken off again.
+    joined = walk.join(above, walk[ROOT] == above["__from"], "left")
+    on = F.col("__from").isNotNull()
+    rows = joined.filter(~on | (F.col(DEPTH) > 1)).select(
+        *[c for c in walk.columns if c not in (ROOT, DEPTH, PATH, LINEAGE)],
+        F.when(on, F.col("__root")).otherwise(F.col(ROOT)).alias(ROOT),
+        F.when(on, F.col("__depth") + F.col(DEPTH) - 1).otherwise(F.col(DEPTH)).alias(DEPTH),
+        F.when(on, F.concat("__path", F.expr(f"substring({PATH}, {len(sep) + 1})")))
+        .otherwise(F.col(PATH)).alias(PATH),
+        F.when(on, F.concat("__lineage", F.expr(f"slice({LINEAGE}, 2, size({LINEAGE}))")))
+        .otherwise(F.col(LINEAGE)).alias(LINEAGE))
+    return rows, again
 
 
 def unreachable_nodes(nodes: DataFrame, reached: DataFrame, id_col: str,

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -177,9 +178,12 @@ def _point_at(spark: SparkSession, target: str, folder: str, schema: StructType)
     spark.catalog.createTable(target, path=folder, source="parquet", schema=schema)
 
 
-def replace_table(df: DataFrame, target: str) -> DataFrame:
+def replace_table(df: DataFrame, target: str, clustered_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as table ``target``, replacing it only once the new rows are complete.
 
+    With ``clustered_by`` each file holds a range of these columns, in order, so a filter on the
+    first of them skips most files and row groups.
+
     ``df`` is evaluated exactly once, while its rows are written, so a plan that reads
     ``target`` itself is safe to store back into it. A table whose columns change can't be
     switched in one call: it is dropped and created again, and after a stop between the two
@@ -187,8 +191,11 @@ def replace_table(df: DataFrame, target: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = version_folder(spark, target)
+    rows = df
+    if clustered_by:
+        rows = df.repartitionByRange(*clustered_by).sortWithinPartitions(*clustered_by)
     try:
-        df.write.mode("errorifexists").parquet(folder)
+        rows.write.mode("errorifexists").parquet(folder)
     except Exception:
         remove_folder(spark, folder)
         raise

@@ -30,6 +30,8 @@ FORECAST_START = 2023
 FORECAST_YEARS = 8
 DATABASE = "capacity_forecast"
 FORECAST_TABLE = "forecasting"
+# The stored forecast is read by area and year.
+FORECAST_ORDER = ("country", "year")
 
 TUPLE_COLS = ["country", "lmic", "population", "incidence_of_stroke_per_100001",
               "number_of_patients_per_hospital_per_year"]
@@ -285,7 +287,7 @@ def build_forecast_table(history: DataFrame, database: str = DATABASE,
                          table: str = FORECAST_TABLE) -> DataFrame:
     """Store the uncapped forecast, replacing the previous table only on success."""
     ensure_database(history.sparkSession, database)
-    return replace_table(forecast_rows(history), forecast_table_name(database, table))
+    return replace_table(forecast_rows(history), forecast_table_name(database, table), FORECAST_ORDER)
 
 
 def refresh_forecast_cap(spark: SparkSession, database: str = DATABASE,
@@ -297,7 +299,7 @@ def refresh_forecast_cap(spark: SparkSession, database: str = DATABASE,
     """
     name = forecast_table_name(database, table)
     try:
-        return replace_table(cap_forecast(spark.table(name), cap_from), name)
+        return replace_table(cap_forecast(spark.table(name), cap_from), name, FORECAST_ORDER)
     except Exception as err:
         raise RuntimeError(f"Failed:{err}") from err
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from capstan.operators.hierarchy import DEPTH, HierarchyTooDeep, walk_again
 from capstan.operators.keyed_tables import refresh_keys
 from capstan.operators.tables import (
     ensure_database,
@@ -130,6 +131,23 @@ def merge_equipment_changes(spark: SparkSession, target: str, equz: DataFrame,
     return refresh_keys(spark, target, fresh, keys)
 
 
+def merge_hierarchy_changes(spark: SparkSession, target: str, master: DataFrame,
+                            changed: DataFrame) -> DataFrame:
+    """Bring a stored walk of the equipment forest up to date.
+
+    ``master`` is the equipment master as it is now; ``changed`` names the equipment (equnr) whose
+    rows in it are new, gone or other than before. Only these and the subtrees below them are
+    walked again. The table holds ``hierarchy_walk`` and is stored by equnr with
+    ``store_by_key``.
+    """
+    rows, again = walk_again(spark.table(target), EQ.hierarchy_nodes(master), changed, "equnr",
+                             "parent", "node_desc", EQ.SEPARATOR)
+    rows = materialize(rows, "changed paths")
+    if (rows.agg(F.max(DEPTH)).first()[0] or 0) > EQ.MAX_DEPTH:
+        raise HierarchyTooDeep(f"hierarchy walk exceeds {EQ.MAX_DEPTH} levels")
+    return refresh_keys(spark, target, rows, again)
+
+
 def affected_items(stored: DataFrame, tables: dict[str, DataFrame],
                    changes: dict[str, DataFrame]) -> DataFrame:
     """Keys of the BOM items that changes to any of the landing tables can affect.

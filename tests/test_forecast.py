@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capstan.operators.capacity import cap_series
+from capstan.operators.tables import ensure_database, replace_table
 from capstan.plans import forecast
 
 HISTORY = T.StructType([
@@ -129,3 +131,17 @@ def test_area_with_two_income_groups_gets_one_forecast_per_line(spark):
     # Two attribute tuples, each with a forecast from both lines.
     assert len(fc) == 4
     assert sorted(r.hospitals for r in fc) == [8.0, 8.0, 12.0, 12.0]
+
+
+def test_stored_forecast_is_clustered_by_area(spark):
+    """Files of a stored table hold ranges of the leading column that don't overlap."""
+    rows = spark.range(200_000).selectExpr("concat('area ', pmod(xxhash64(id), 1000)) country", "id year", "uuid() v")
+    ensure_database(spark, "clustered")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = replace_table(rows, "clustered.areas", ("country", "year"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ranges = sorted(map(tuple, stored.groupBy(F.input_file_name().alias("file")).agg(
+        F.min("country"), F.max("country")).select("min(country)", "max(country)").collect()))
+    assert len(ranges) > 4 and all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))

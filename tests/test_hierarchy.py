@@ -4,13 +4,18 @@ comparison of the walk with a plain depth-first search."""
 from __future__ import annotations
 
 import random
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from capstan.operators import hierarchy as H
 from capstan.operators.components import connected_components
+from capstan.operators.keyed_tables import store_by_key
+from capstan.operators.tables import ensure_database
 from capstan.plans import equipment as EQ
+from capstan.plans.refresh import merge_hierarchy_changes
+from tests.conftest import rows_of_spark
 
 NODES = "equnr string, parent string, node_desc string"
 
@@ -208,3 +213,43 @@ def test_level_columns_equal_explode_and_pivot(spark):
     a = {r.equnr: tuple(r[f"level{i}"] for i in range(1, 17)) for r in spread.collect()}
     b = {r.equnr: tuple(r[str(i)] for i in range(1, 17)) for r in pivoted.collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_changed_subtrees_walked_again_equal_a_full_walk(spark, seed):
+    """Random moves, new, lost and relabelled nodes, with orphans, cycles and double rows."""
+    draw = random.Random(seed)
+    schema = "equnr string, parent string, node_desc string"
+    ids = [f"n{i}" for i in range(60)]
+    label = lambda n: draw.choice([None, f"{n} a", f"{n} b/c"])
+    forest = {n: [(n, draw.choice([None, *ids[:i], "nowhere"]), label(n))] for i, n in enumerate(ids)}
+    forest["n5"] *= 2
+    forest["n7"].append(("n7", forest["n7"][0][1], "second label"))
+    frame = lambda: spark.createDataFrame([r for rows in forest.values() for r in set(rows)], schema)
+    db = f"walk_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, db)
+    target = f"{db}.walk"
+    store_by_key(EQ.hierarchy_walk(frame()), target, ["equnr"])
+    for _ in range(3):
+        changed = draw.sample([*ids, "new1", "new2"], 4)
+        for n in changed:
+            forest[n] = [] if draw.random() < 0.2 else [(n, draw.choice([None, *ids]), label(n))]
+        merge_hierarchy_changes(spark, target, frame(), spark.createDataFrame([(n,) for n in changed], "equnr string"))
+        wanted = EQ.hierarchy_walk(frame())
+        assert rows_of_spark(spark.table(target).select(*wanted.columns)) == rows_of_spark(wanted)
+
+
+def test_untouched_trees_are_not_walked_again(spark):
+    nodes = spark.range(1000).selectExpr("cast(id as string) equnr", "cast(if(id < 10, null, id % 10) as string) parent",
+                                         "'x' node_desc")
+    moved = nodes.withColumn("parent", F.when(F.col("equnr") == "3", "4").otherwise(F.col("parent")))
+    changed = nodes.filter("equnr = '3'").select("equnr")
+    rows, again = H.walk_again(EQ.hierarchy_walk(nodes), moved, changed, "equnr", "parent", "node_desc")
+    assert again.count() == rows.count() == 100
+    assert {r.root for r in rows.select("root").collect()} == {"4"}
+
+
+def test_descendants_of_a_deep_chain(spark):
+    nodes = spark.range(300).selectExpr("id", "if(id = 0, null, id - 1) parent")
+    found = H.descendant_counts(H.walk_forest(nodes, "id", "parent"), "id").collect()
+    assert {(r.id, r.n_descendants, r.height) for r in found} == {(i, 299 - i, 299 - i) for i in range(300)}
