@@ -111,13 +111,16 @@ def mix_documents(documents: DataFrame) -> DataFrame:
 
 
 def _draw() -> Column:
-    return F.xxhash64("doc_id", F.length("text")).alias("draw")
+    """A random number for each document. Without doc_id it follows from source and text."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("source", "text")).otherwise(
+        F.xxhash64("doc_id", F.length("text"))).alias("draw")
 
 
 def mixed_corpus(documents: DataFrame) -> DataFrame:
     """The documents in training order, each as often as it is used.
 
-    Rows that agree in doc_id and text length are used alike.
+    Rows that agree in doc_id and text length are used alike; without doc_id, those that agree in
+    source and text.
     """
     uses = (mix_documents(documents).filter("taken > 0")
             .groupBy(F.col("doc_id").alias("its_id"), F.col("draw").alias("its_draw"))

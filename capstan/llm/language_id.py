@@ -24,6 +24,7 @@ from capstan.session import materialize
 from capstan.sources.tables import read_tables
 
 CLASSES = 64
+MAX_LANGUAGES = 250
 TRAINING_TEXTS = 5_000
 # A text's characters depend on each other; it counts for so many triples at most.
 EVIDENCE = 60.0
@@ -73,12 +74,14 @@ def train_languages(texts: DataFrame) -> LanguageModel:
 
     About TRAINING_TEXTS texts of each language are used, picked by hash, and all of a
     language that has no more. Texts without a lang take no part; if there are no others, the
-    model has no languages.
+    model has no languages. The MAX_LANGUAGES most frequent values of lang count as languages, so
+    stray values don't add to the model without end.
     """
     known = texts.filter("lang is not null and text != ''").select(
         "lang", "text", (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
                          / F.lit(2.0 ** 63)).alias("draw"))
     sizes = known.groupBy("lang").agg(F.count("*").alias("size"), F.min("draw").alias("first"))
+    sizes = sizes.orderBy(F.desc("size"), "lang").limit(MAX_LANGUAGES)
     # The first draw is always in, so that no language is lost whose texts are all alike.
     chosen = known.join(F.broadcast(sizes), "lang").filter(
         (F.col("draw") * F.col("size") <= TRAINING_TEXTS) | (F.col("draw") == F.col("first")))

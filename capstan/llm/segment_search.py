@@ -142,8 +142,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10,
             first = QueryBlock(ids, matrix, k, levels)
             first.add(sample_ids, sample_matrix)
             blocks.append((ids, matrix, first.floor))
-        search = _searcher(spark.sparkContext.broadcast(blocks), width, k, levels, block_rows)
-        found = found.unionByName(rows.mapInArrow(search, HITS))
+        sent = spark.sparkContext.broadcast(blocks)
+        hits = rows.mapInArrow(_searcher(sent, width, k, levels, block_rows), HITS)
+        # Once the hits are stored, the chunk makes room for the next.
+        found = found.unionByName(materialize(hits, "hits"))
+        sent.unpersist()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

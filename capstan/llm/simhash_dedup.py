@@ -14,7 +14,7 @@ searched for by following only the edges within the radius.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -69,40 +69,68 @@ def fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
         compute, "doc_id long, fingerprint long")
 
 
+class Node:
+    """A value of a BK-tree with its children by distance. ``group`` is one that the whole subtree
+    belongs to, or None if it is mixed or unknown."""
+
+    __slots__ = ("value", "children", "group")
+
+    def __init__(self, value: int, group: int | None = None) -> None:
+        self.value, self.children, self.group = value, {}, group
+
+
 class BKTree:
     """Integers by Hamming distance: a node is a value and its children by distance."""
 
     def __init__(self) -> None:
-        self.root: tuple[int, dict] | None = None
+        self.root: Node | None = None
 
-    def search(self, value: int, radius: int) -> list[int]:
-        """All values within the radius."""
-        found, open_ = [], [self.root] if self.root else []
+    def search(self, value: int, radius: int,
+               joined: Callable[[int | None], bool] = lambda group: False) -> Iterator[int]:
+        """All values within the radius. Subtrees of a group for which ``joined`` holds, asked
+        when their turn comes, are passed over."""
+        open_ = [self.root] if self.root else []
         while open_:
-            own, children = open_.pop()
-            distance = (own ^ value).bit_count()
+            node = open_.pop()
+            if joined(node.group):
+                continue
+            distance = (node.value ^ value).bit_count()
             if distance <= radius:
-                found.append(own)
-            open_ += [child for edge, child in children.items() if abs(edge - distance) <= radius]
-        return found
-
-    def add(self, value: int) -> None:
-        node = (value, {})
-        if self.root is None:
-            self.root = node
+                yield node.value
+            open_ += [child for edge, child in node.children.items() if abs(edge - distance) <= radius]
+
+    def add(self, value: int, joined: Callable[[int | None], bool] = lambda group: False) -> None:
+        """Add a value; ``joined`` tells whether a group is its own."""
+        node = self.root
+        if node is None:
+            self.root = Node(value, value)
             return
-        own, children = self.root
-        while (distance := (own ^ value).bit_count()) and distance in children:
-            own, children = children[distance]
-        if distance:
-            children[distance] = node
+        while distance := (node.value ^ value).bit_count():
+            if not joined(node.group):
+                node.group = None
+            if distance not in node.children:
+                node.children[distance] = Node(value, value)
+                return
+            node = node.children[distance]
+
+    def mark(self, head: Callable[[int], int]) -> None:
+        """Note for every subtree whether it is all of one group; ``head`` names a value's."""
+        order = [self.root] if self.root else []
+        for node in order:
+            order += node.children.values()
+        for node in reversed(order):
+            own = head(node.value)
+            alike = all(c.group is not None and head(c.group) == own for c in node.children.values())
+            node.group = own if alike else None
 
 
 def shard_links(values: list[int], radius: int) -> Iterator[tuple[int, int]]:
     """Pairs within the radius that join the values of a shard as all such pairs would.
 
-    A pair whose ends are joined already is left out, so a shard has fewer pairs than
-    values, however alike they are.
+    A pair whose ends are joined already is left out, so a shard has fewer pairs than values,
+    however alike they are. Nor is it looked for: once a value is joined to a group, subtrees that
+    are all of that group are passed over. As groups grow together, the tree is marked anew each
+    time that it has grown by half.
     """
     tree, group = BKTree(), {}
 
@@ -112,13 +140,18 @@ def shard_links(values: list[int], radius: int) -> Iterator[tuple[int, int]]:
             value = group[value]
         return value
 
-    for value in values:
-        group[value] = value
-        for near in tree.search(value, radius):
+    marked = 16
+    for number, value in enumerate(values):
+        if 2 * number > 3 * marked:
+            tree.mark(head)
+            marked = number
+        group.setdefault(value, value)
+        joined = lambda other, value=value: other is not None and head(other) == head(value)
+        for near in tree.search(value, radius, joined):
             if (one := head(near)) != (other := head(value)):
                 group[one] = other
                 yield near, value
-        tree.add(value)
+        tree.add(value, joined)
 
 
 def shard_keys(value: Column, blocks: int, radius: int) -> Column:

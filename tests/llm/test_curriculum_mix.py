@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from capstan.llm.curriculum_mix import mix_documents, mixed_corpus, source_targets
 
@@ -80,3 +81,12 @@ def test_corpus_is_in_training_order(spark):
     assert once == [k for _, k in sorted((p, k) for k, v in uses.items() if k[0] != 2003 for p in v)]
     assert mixed_corpus(frame.filter("false")).count() == 0
     assert mix_documents(frame.filter("doc_id = 2001")).first().taken == 0
+
+
+def test_documents_without_id_meet_their_targets(spark):
+    """Texts of equal length in two sources, none with a doc_id."""
+    rows = [(None, f"{i:04} " * 4, source) for source, count in (("a", 100), ("b", 300)) for i in range(count)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = {r.source_size: r.target for r in mix_documents(documents).collect()}
+    taken = {r.source: r.n * 4 for r in mixed_corpus(documents).groupBy("source").agg(F.count("*").alias("n")).collect()}
+    assert abs(taken["a"] - targets[400]) <= 4 and abs(taken["b"] - targets[1200]) <= 4

@@ -75,3 +75,10 @@ def test_rare_languages_are_learnt(spark, monkeypatch):
     assert train_languages(corpus).languages == ["de", "en", "fi", "fr", "nl"]
     kept = {(r.doc_id, r.lang) for r in keep_identified(corpus).collect()}
     assert kept == {(i, ["en", "de", "fr"][i % 3]) for i in range(600)} | {(r[0], "nl") for r in rare} | {(None, "fi")}
+
+
+def test_stray_values_of_lang_are_no_languages(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 2)
+    rows = [(i, "some words", "en") for i in range(5)] + [(i, "des mots", "fr") for i in range(5, 8)]
+    rows += [(i, "noise", f"x{i}") for i in range(8, 30)]
+    assert train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).languages == ["en", "fr"]

@@ -1,11 +1,12 @@
 """SimHash groups against all pairs of fingerprints."""
 
 import random
+import time
 
 import xxhash
 
 from capstan.llm.simhash_dedup import (BKTree, drop_near_duplicates, link_fingerprints,
-                                       near_duplicate_groups)
+                                       near_duplicate_groups, shard_links)
 
 SCHEMA = "doc_id long, text string, fingerprint int"
 
@@ -96,3 +97,43 @@ def test_one_row_of_each_group_is_kept(spark):
     rows = [(1, one, 1)] * 3 + [(2, one, 1), (2, two, 1)] + [(None, three, 1)] * 4 + [(None, one, 1)]
     kept = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(3))
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, three), (1, one), (2, two)]
+
+
+def _joined(values, links):
+    label = {v: v for v in values}
+
+    def head(v):
+        while label[v] != v:
+            v = label[v]
+        return v
+    for a, b in links:
+        label[head(a)] = head(b)
+    return {frozenset(g) for g in _by(values, head).values()}
+
+
+def _by(values, key):
+    groups = {}
+    for v in values:
+        groups.setdefault(key(v), set()).add(v)
+    return groups
+
+
+def test_shards_are_joined_as_by_all_pairs():
+    draw = random.Random(6)
+    for bits in (3, 6, 12):
+        centres = [draw.getrandbits(64) for _ in range(4)]
+        values = list({draw.choice(centres) ^ sum({1 << draw.randrange(64) for _ in range(bits)})
+                       for _ in range(400)})
+        pairs = [(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 4]
+        links = list(shard_links(values, 4))
+        assert len(links) < len(values) and all((a ^ b).bit_count() <= 4 for a, b in links)
+        assert _joined(values, links) == _joined(values, pairs)
+
+
+def test_dense_groups_take_no_quadratic_time():
+    draw = random.Random(7)
+    centre = draw.getrandbits(64)
+    values = list({centre ^ sum({1 << draw.randrange(64) for _ in range(4)}) for _ in range(50_000)})
+    began = time.process_time()
+    assert len(list(shard_links(values, 4))) == len(values) - 1
+    assert time.process_time() - began < 60
