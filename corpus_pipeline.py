@@ -2,7 +2,11 @@
 
 Each stage takes the documents that the stage before it kept and returns documents with
 the same columns; the last returns encoded texts. What a stage returns is written as
-Parquet to the shared checkpoint folder and read again as the next stage's input.
+Parquet to the shared checkpoint folder and read again as the next stage's input; once that is
+written, it is removed.
+
+Stages take null and empty texts, repeated rows and rows without doc_id, lang or source: a null
+text counts as an empty one and repeated rows as near duplicates. Each function says what it drops.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from capstan.llm.language_id import keep_identified
 from capstan.llm.piece_encoding import default_model_file, encode_texts
 from capstan.llm.secret_scan import redact_secrets
 from capstan.llm.simhash_dedup import drop_near_duplicates
+from capstan.operators.tables import remove_folder
 from capstan.session import checkpoint_root
 from capstan.sources.tables import read_table
 
@@ -53,9 +58,12 @@ STAGES = [("language_id", keep_known_languages), ("near_duplicates", keep_one_of
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of a folder."""
     docs = read_table(spark, sf_dir, "documents")
-    folder = f"{checkpoint_root(spark).rstrip('/')}/corpus-{uuid.uuid4()}"
+    folder, before = f"{checkpoint_root(spark).rstrip('/')}/corpus-{uuid.uuid4()}", None
     for number, (name, stage) in enumerate(STAGES):
         path = f"{folder}/{number}-{name}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            remove_folder(spark, before)
+        before = path
     return docs
