@@ -27,6 +27,7 @@ word is found by searching a successor from the start of its context's range.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +44,7 @@ UNKNOWN_SHARE = 0.1
 LEVELS = 1 << 16
 MOST_FREQUENT = 1_000_000
 HALF = np.uint64(32)
+BATCH = 1 << 17
 SUMS = {"n_tokens": np.uint32, "n_known": np.uint32, "base": np.float64, "score": np.float32}
 PACKED = ("shard int, words binary, before binary, second binary, opens binary, "
           "places binary, docs binary, training binary")
@@ -68,8 +70,8 @@ class Level:
         """Each id's place within the range of its parent, or -1, and the values of those found.
         A parent of -1 has no range."""
         places = np.full(len(ids), -1)
-        asked = np.flatnonzero(parents >= 0)
-        if self.entries.size and len(asked):
+        for at in range(0, len(ids) if self.entries.size else 0, BATCH):
+            asked = at + np.flatnonzero(parents[at:at + BATCH] >= 0)
             start, stop = self.pointers[parents[asked]], self.pointers[parents[asked] + 1]
             start, stop = start.astype(np.int64), stop.astype(np.int64)
             base = np.where(start > 0, self.entries[np.maximum(start - 1, 0)], 0)
@@ -238,28 +240,23 @@ def _joined(shard: pa.Table, column: str, kind: type) -> tuple[np.ndarray, np.nd
     return np.concatenate(blocks), np.array([len(x) for x in blocks])
 
 
-def _merged_counts(grams: Grams, seen: tuple[np.ndarray, ...], single: np.ndarray,
-                   unknown: float, pair_weight: float) -> np.ndarray:
+def _merged_counts(grams: Grams, seen: tuple[np.ndarray, ...], weights: tuple[float, ...],
+                   unknown: float) -> np.ndarray:
     """The logarithm of each triple's merged count, looked up in a trie of the n-grams seen.
-    ``single`` has what each word counts for by itself, ``unknown`` what any other word does."""
-    word_of, pair_of = (x.astype(np.int64) >> 32 for x in (grams.pairs, grams.triples))
-    ids = [grams.words >> np.uint64(1), *(x & np.uint64(0xFFFFFFFF) for x in (grams.pairs, grams.triples))]
-    pair = pair_weight * seen[1] + single[word_of]
-    merged = [single, pair, seen[2] + pair[pair_of]]
-    above = [np.zeros(len(grams.words), np.int64), word_of, pair_of]
-
-    levels, place = [], np.zeros(1, np.int64)
-    for n, up, entry, count in zip(seen, above, ids, merged, strict=True):
-        known = n > 0
-        levels.append(Level(place[up[known]], int(place.max(initial=-1)) + 1, entry[known],
-                            np.log10(count[known])))
-        place = np.cumsum(known) - 1
-
+    ``weights`` says what a word, pair and triple count for, ``unknown`` what an unknown word does."""
     place, value = np.zeros(1, np.int64), np.full(1, np.log10(unknown))
-    for level, up, entry in zip(levels, above, ids, strict=True):
-        value = value[up]
-        place, found = level.find(place[up], entry)
+    merged, size = np.full(1, -weights[0] * UNKNOWN_SHARE), 1
+    for depth, (numbers, n, weight) in enumerate(zip(grams, seen, weights, strict=True)):
+        if depth:
+            above, ids = (numbers >> HALF).astype(np.int32), numbers.astype(np.uint32)
+        else:
+            above, ids = np.zeros(len(numbers), np.int32), numbers >> np.uint64(1)
+        merged, value, parents = weight * n + merged[above], value[above], place[above]
+        known = n > 0
+        level = Level(parents[known], size, ids[known], np.log10(merged[known]))
+        place, found = level.find(parents, ids)
         value[place >= 0] = found
+        size = int(known.sum())
     return value
 
 
@@ -279,26 +276,28 @@ def _score_shard(shard: pa.Table, total: int, distinct: int, pair_weight: float,
         _joined(shard, "second", np.uint32)[0],
         np.cumsum(new_word)[new_pair] - 1, np.cumsum(new_pair)[new_triple] - 1)
     triple = place[np.cumsum(new_triple) - 1]
+    text, triple = text.astype(np.int32), triple.astype(np.int32)
     del opens, new_word, new_pair, new_triple, place, places
 
-    word_of, pair_of = (x.astype(np.int64) >> 32 for x in (grams.pairs, grams.triples))
+    word_of, pair_of = ((x >> HALF).astype(np.int32) for x in (grams.pairs, grams.triples))
     triples = np.bincount(triple[training[text]], minlength=len(grams.triples))
     pairs = np.bincount(pair_of, triples, len(grams.pairs))
     words = np.bincount(word_of, pairs, len(grams.words))
-    words, pairs, triples = (frequent.put_in(keys, n) for keys, n in
-                             zip(grams.keys(), (words, pairs, triples), strict=True))
+    if len(frequent.keys):
+        words, pairs, triples = (frequent.put_in(keys, n) for keys, n in
+                                 zip(grams.keys(), (words, pairs, triples), strict=True))
 
     # Unknown words share the mass taken off the known ones, as one further word.
     scale = pair_weight * word_weight / max(total, 1)
-    value = _merged_counts(grams, (words, pairs, triples), scale * (words - UNKNOWN_SHARE),
-                           scale * UNKNOWN_SHARE * max(distinct, 1), pair_weight)
+    value = _merged_counts(grams, (words, pairs, triples), (scale, pair_weight, 1.0),
+                           scale * UNKNOWN_SHARE * max(distinct, 1))
     after = np.log10(pairs + pair_weight * (words[word_of] + word_weight))
     value -= np.where(grams.words[word_of] == TEXT_END, 0.0, after)[pair_of]
 
     ids, text_of = np.unique(docs, return_inverse=True)
     text, last = text_of[text], word_of[pair_of]
-    per_triple = [np.ones(len(last)), (words > 0)[last], np.log10(words + 0.1)[last], value]
-    return ids, [np.bincount(text, x[triple], len(ids)) for x in per_triple]
+    per_triple = (x[last] for x in (np.ones(len(words)), words > 0, np.log10(words + 0.1)))
+    return ids, [np.bincount(text, x[triple], len(ids)) for x in chain(per_triple, [value])]
 
 
 def _add_up(parts: pa.Table) -> pa.Table:
