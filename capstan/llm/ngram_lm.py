@@ -189,7 +189,8 @@ def frequent_grams(texts: DataFrame, words: Frequent, least: int) -> DataFrame:
             .groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") > least))
 
 
-def _grams(words: np.ndarray, before: np.ndarray, second: np.ndarray, pair_word: np.ndarray | None = None,
+def _grams(words: np.ndarray, before: np.ndarray, second: np.ndarray,
+           pair_word: np.ndarray | None = None,
            triple_pair: np.ndarray | None = None) -> tuple[Grams, np.ndarray]:
     """The distinct n-grams of words and the 32-bit ids of the words before them, and the place
     of each triple. ``pair_word`` and ``triple_pair`` say what each id stands before, if the
@@ -213,7 +214,8 @@ def _pack(part: pa.RecordBatch, shards: int, frequent: Frequent) -> Iterator[dic
     training = part.column("training").to_numpy(zero_copy_only=False)
     shard = (dealt_by % np.uint64(shards)).astype(np.int64)[triple]
     spread = frequent.has(triple_keys)[triple]
-    shard[spread] = mix(doc_ids.view(np.uint64)[row[spread]] + triple_keys[triple[spread]]) % np.uint64(shards)
+    by_text = mix(doc_ids.view(np.uint64)[row[spread]] + triple_keys[triple[spread]])
+    shard[spread] = by_text % np.uint64(shards)
 
     order = np.argsort(triple)
     order = order[np.argsort(shard[order], kind="stable")]
@@ -367,7 +369,8 @@ def score_texts(texts: DataFrame, pair_weight: float = 0.002, word_weight: float
     n_tokens, n_known, base, score_sum = (F.col(name) / F.col("copies") for name in SUMS)
     return (per_key.join(rows, "row_key")
             .select("doc_id", F.round(n_tokens).cast("long").alias("n_tokens"),
-                    F.round(n_known).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                    F.round(n_known).cast("long").alias("n_known"),
+                    F.lit(total).cast("long").alias("train_tokens"),
                     (base - n_tokens * F.lit(normal)).alias("base_score"),
                     (score_sum - F.lit(start)).alias("score"),
                     F.explode(F.expr("sequence(1, copies)")).alias("copy")).drop("copy"))
