@@ -81,6 +81,15 @@ def live_bom_status(stas: DataFrame) -> DataFrame:
                         "stas_deletion_indicator").distinct()
 
 
+def linked_items_and_status(links: DataFrame, stpo: DataFrame,
+                            stas: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Latest items and live statuses of the linked BOMs alone. Both keys hold the BOM,
+    so the other BOMs' rows can go before the latest ones are found."""
+    boms = links.select("stlnr").distinct()
+    return (latest_bom_items(stpo.join(boms, "stlnr", "left_semi")),
+            live_bom_status(stas.join(boms, "stlnr", "left_semi")))
+
+
 def current_prices(a909: DataFrame, konp: DataFrame, sales_org: str | None = SALES_ORG
                    ) -> tuple[DataFrame, DataFrame]:
     """Open-ended PR00 conditions (optionally of one sales organisation) and the
@@ -471,11 +480,7 @@ class SpareParts:
         return latest_bom_items(self.stpo)
 
     def linked(self, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Latest items and live statuses of the linked BOMs alone. Both keys hold the BOM,
-        so the other BOMs' rows can go before the latest ones are found."""
-        boms = links.select("stlnr").distinct()
-        return (latest_bom_items(self.stpo.join(boms, "stlnr", "left_semi")),
-                live_bom_status(self.stas.join(boms, "stlnr", "left_semi")))
+        return linked_items_and_status(links, self.stpo, self.stas)
 
     def items(self, valued: bool = True) -> DataFrame:
         """BOM items; ``valued=False`` leaves out the per-plant valuation join, for

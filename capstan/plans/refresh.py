@@ -37,6 +37,8 @@ EXPORT_COLUMNS = ["equnr", "bill_of_material", "bom_item_node_number", "material
 MASTER_UPSERT_COLUMNS = ["equnr", "iloa_key", "hg_kks", "parent", "node_desc",
                          "planning_plant", "model"]
 BOM_UPSERT_KEYS = ["bill_of_material", "bom_item_node_number"]
+# So many item keys take a few MB in each task.
+FEW_ITEMS = 100_000
 
 
 def class_type_seed(spark: SparkSession) -> DataFrame:
@@ -190,11 +192,24 @@ def merge_bom_changes(spark: SparkSession, target: str, structure: DataFrame,
     new, changed or gone (see :func:`affected_items`). Only items that these can affect are
     recomputed; their stored rows are replaced, and items that stopped being live are deleted.
     The table has all columns of the BOM items and is stored by ``BOM_UPSERT_KEYS`` with
-    ``store_by_key``.
+    ``store_by_key``. It stays as it is if nothing in it can change.
+
+    Items whose BOM is neither linked nor stored have no rows before or after, so they are left
+    out. Few affected items are sent to every task, and the landing tables, which are much
+    larger, needn't be shuffled to find their rows.
     """
-    affected = materialize(affected_items(spark.table(target), tables, changes), "affected items")
+    stored = spark.table(target)
+    links = materialize(B.bom_links(tables["eqst"], structure), "links")
+    shown = links.select("stlnr").union(stored.select("bill_of_material")).distinct()
+    affected = materialize(affected_items(stored, tables, changes)
+                           .join(shown, "stlnr", "left_semi"), "affected items")
+    n_affected = affected.count()
+    if n_affected == 0:
+        return stored
+    if n_affected <= FEW_ITEMS:
+        affected = F.broadcast(affected)
     item = ["stlnr", "stlkn"]
-    fresh = B.bom_items(B.bom_links(tables["eqst"], structure),
+    fresh = B.bom_items(links,
                         B.latest_bom_items(tables["stpo"].join(affected, item, "left_semi")),
                         B.live_bom_status(tables["stas"].join(affected, item, "left_semi")),
                         *(tables[t] for t in ("a909", "konp", "inob", "ausp", "mbew")))

@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from capstan.operators import keyed_tables
-from capstan.operators.keyed_tables import refresh_keys, store_by_key
+from capstan.operators.keyed_tables import refresh_keys, store_by_key, stored_layers
 from capstan.operators.tables import RETENTION, ensure_database
 from capstan.plans import bom as B
 from capstan.plans import equipment as EQ
+from capstan.plans import refresh
 from capstan.plans.refresh import (
     BOM_UPSERT_KEYS,
     MASTER_UPSERT_COLUMNS,
@@ -23,17 +24,18 @@ from capstan.plans.refresh import (
     merge_bom_changes,
     merge_equipment_changes,
 )
+from capstan.sources.tables import DECLARED_SCHEMAS
 from tests.conftest import data_dir, rows_of_spark
 
 CUT = "2025-07-01 00:00:00"
 
 
-def _before(df):
-    return df.filter(F.col("recordstamp") < F.lit(CUT).cast("timestamp_ntz"))
+def _before(df, cut=CUT):
+    return df.filter(F.col("recordstamp") < F.lit(cut).cast("timestamp_ntz"))
 
 
-def _after(df):
-    return df.filter(F.col("recordstamp") >= F.lit(CUT).cast("timestamp_ntz"))
+def _after(df, cut=CUT):
+    return df.filter(F.col("recordstamp") >= F.lit(cut).cast("timestamp_ntz"))
 
 
 def test_equipment_merge_equals_rebuild_and_is_idempotent(spark):
@@ -53,6 +55,15 @@ def test_equipment_merge_equals_rebuild_and_is_idempotent(spark):
 
 
 def test_bom_merge_equals_rebuild_and_is_idempotent(spark):
+    _merge_boms_twice(spark, CUT)
+
+
+def test_bom_merge_of_many_late_changes_equals_rebuild(spark):
+    late = _merge_boms_twice(spark, "2024-10-01 00:00:00")
+    assert all(rows.count() > 1000 for rows in late)
+
+
+def _merge_boms_twice(spark, cut):
     sp = B.SpareParts(spark, data_dir("odd"))
     structure = sp.structure()
     tables = {n: getattr(sp, n) for n in ("eqst", "a909", "konp", "inob", "ausp", "mbew", "stpo", "stas")}
@@ -64,8 +75,8 @@ def test_bom_merge_equals_rebuild_and_is_idempotent(spark):
         return B.bom_items(B.bom_links(tables["eqst"], structure), B.latest_bom_items(stpo),
                            B.live_bom_status(stas), tables["a909"], tables["konp"],
                            tables["inob"], tables["ausp"], tables["mbew"])
-    early = [_before(tables[t]) for t in ("stpo", "stas")]
-    late = [_after(tables[t]) for t in ("stpo", "stas")]
+    early = [_before(tables[t], cut) for t in ("stpo", "stas")]
+    late = [_after(tables[t], cut) for t in ("stpo", "stas")]
     store_by_key(items(*early), target, BOM_UPSERT_KEYS)
     changes = dict(zip(("stpo", "stas"), late, strict=True))
     merge_bom_changes(spark, target, structure, tables, changes)
@@ -73,6 +84,7 @@ def test_bom_merge_equals_rebuild_and_is_idempotent(spark):
     merge_bom_changes(spark, target, structure, tables, changes)
     assert rows_of_spark(spark.table(target)) == once
     assert once == rows_of_spark(items(tables["stpo"], tables["stas"]))
+    return late
 
 
 @pytest.mark.parametrize("name, column", [("a909", "datab"), ("konp", "kbetr"), ("inob", "cuobj"),
@@ -103,6 +115,52 @@ def test_changes_to_lookups_reach_the_stored_items(spark, name, column):
     assert now == rows_of_spark(items(after)) and now != old
 
 
+@pytest.mark.parametrize("few", [0, 100])
+def test_only_items_of_linked_boms_are_merged(spark, monkeypatch, few):
+    """Changes to a BOM without links store nothing; those to a linked one come with its rows,
+    whether the affected items are few or many."""
+    monkeypatch.setattr(refresh, "FEW_ITEMS", few)
+
+    def table(name, *rows):
+        schema = DECLARED_SCHEMAS[name]
+        return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+
+    def item(bom, node, version, material):
+        return {"stlty": "E", "stlnr": bom, "stlkn": node, "stpoz": version, "postp": "L",
+                "idnrk": material, "clszu": ""}
+
+    def status(bom, node, version, flag):
+        return {"stlty": "E", "stlnr": bom, "stlal": "01", "stlkn": node, "stasz": version,
+                "lkenz": flag}
+    structure = spark.createDataFrame([("Q1", "tree")], "equip_limiter string, level1 string")
+    tables = {n: table(n) for n in ("a909", "konp", "inob", "ausp", "mbew")} | {
+        "eqst": table("eqst", {"equnr": "Q1", "stlan": "4", "stlnr": "linked"},
+                      {"equnr": "Q2", "stlan": "4", "stlnr": "other"}),
+        "stpo": table("stpo", *(item(b, n, "1", "old") for b in ("linked", "other") for n in "123")),
+        "stas": table("stas", *(status(b, n, "1", "") for b in ("linked", "other") for n in "123"))}
+    links = B.bom_links(tables["eqst"], structure)
+    db = f"merge_{uuid.uuid4().hex[:8]}"
+    ensure_database(spark, db)
+    target = f"{db}.bom_items"
+    latest, live = B.linked_items_and_status(links, tables["stpo"], tables["stas"])
+    store_by_key(B.bom_items(links, latest, live, *(
+        tables[t] for t in ("a909", "konp", "inob", "ausp", "mbew"))), target, BOM_UPSERT_KEYS)
+
+    def merge(**changes):
+        tables.update({name: tables[name].unionByName(rows) for name, rows in changes.items()})
+        merge_bom_changes(spark, target, structure, tables, changes)
+        return sorted(map(tuple, spark.table(target).select("bom_item_node_number", "material").collect()))
+    before = stored_layers(spark, target)
+    assert merge(stpo=table("stpo", item("other", "1", "2", "new"))) == [
+        ("1", "old"), ("2", "old"), ("3", "old")]
+    assert stored_layers(spark, target) == before
+    assert merge(stpo=table("stpo", *(item(b, "1", "3", "new") for b in ("linked", "other"))),
+                 stas=table("stas", *(status(b, "2", "2", "X") for b in ("linked", "other")))) == [
+        ("1", "new"), ("3", "old")]
+    keys = spark.table(f"{before.name}_keys").select("bill_of_material", "bom_item_node_number")
+    assert sorted(map(tuple, keys.collect())) == [("linked", "1"), ("linked", "2")]
+
+
 def test_export_replaces_rows_and_keeps_plant_codes(spark, tmp_path):
     db = f"export_{uuid.uuid4().hex[:8]}"
     ensure_database(spark, db)
