@@ -178,7 +178,8 @@ def test_export_replaces_rows_and_keeps_plant_codes(spark, tmp_path):
         export_partitioned(results[1], str(root), f"{db}.items", "plant")
     finally:
         spark.conf.unset(RETENTION)
-    tables = [t.name for t in spark.catalog.listTables(db) if t.tableType != "VIEW"]
+    tables = [t.name for t in spark.catalog.listTables(db)
+              if t.tableType != "VIEW" and not t.isTemporary]
     assert len([p for p in root.iterdir() if p.is_dir()]) == len(tables) == 2
 
 

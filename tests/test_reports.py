@@ -134,6 +134,17 @@ def test_versions_stay_for_their_readers_and_then_go(spark, db):
     assert len(versions()) == 3  # the last version before had no time to stay
 
 
+def test_session_views_do_not_hide_unused_folders(spark, db):
+    spark.range(1).createOrReplaceTempView("seen_in_every_database")
+    try:
+        for k in range(2):
+            replace_table(spark.createDataFrame([(k,)], "k int"), f"{db}.beside_views")
+        listed = [os.path.basename(r.folder) for r in unused_folders(spark, db).collect()]
+    finally:
+        spark.catalog.dropTempView("seen_in_every_database")
+    assert len([n for n in listed if n.startswith("beside_views-")]) == 1
+
+
 def test_table_made_elsewhere_and_changed_columns(spark, db):
     target = f"{db}.managed"
     spark.createDataFrame([(1, "a")], "k int, v string").write.partitionBy("v").saveAsTable(target)
